@@ -43,7 +43,9 @@ def describe_amounts(transactions: DataFrame) -> DataFrame:
     return amounts.agg(stacked(descriptions)).fillna(0)
 
 
-def box_plots(transactions: DataFrame, dimensions: tuple[str, ...] = (LABEL, "category")) -> DataFrame:
+def box_plots(
+    transactions: DataFrame, dimensions: tuple[str, ...] = (LABEL, "category")
+) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the amount, from one pass over the rows."""
     group = ["dimension", "group_value"]
     groups = stacked(

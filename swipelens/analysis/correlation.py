@@ -25,7 +25,9 @@ def correlate(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     enough for columns that vary little around a large mean.
     """
     names = sorted(columns)
-    numbers = table.select(*(F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(names)))
+    numbers = table.select(
+        *(F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(names))
+    )
     slots = numbers.columns
     means = table_statistics(numbers, {slot: F.avg(slot) for slot in slots})
     centred = numbers.withColumns({slot: F.col(slot) - means[slot] for slot in slots})

@@ -69,7 +69,8 @@ def rates_by_time(labelled: DataFrame) -> DataFrame:
 
 def rates_by_holder(labelled: DataFrame, jobs: int = 10) -> DataFrame:
     dimensions = {name: F.col(name) for name in ("gender", "state", "job")}
-    rates = fraud_rate_by(with_age(labelled), dimensions | {"age_group": band(F.col(AGE), AGE_GROUPS)})
+    dimensions["age_group"] = band(F.col(AGE), AGE_GROUPS)
+    rates = fraud_rate_by(with_age(labelled), dimensions)
     dimension = F.col("dimension")
     reported = rates.where((dimension != "state") | (F.col("transaction_count") >= MIN_STATE_ROWS))
     # Jobs compete with each other for their places; every other group competes with nobody.
@@ -79,10 +80,11 @@ def rates_by_holder(labelled: DataFrame, jobs: int = 10) -> DataFrame:
 
 def rank_categories(labelled: DataFrame) -> DataFrame:
     known = labelled.where(F.col("category").isNotNull())
+    medians = group_quantiles(known, ["category"], "amt", {"median_amount": 0.5})
     categories = materialize(
         known.groupBy("category")
         .agg(*fraud_figures(), F.avg("amt").alias("avg_amount"))
-        .join(group_quantiles(known, ["category"], "amt", {"median_amount": 0.5}), "category", "left")
+        .join(medians, "category", "left")
     )
     ranked = number_rows(
         categories.withColumn("safety", -F.col("fraud_rate")), "risk_rank", ["safety", "category"]

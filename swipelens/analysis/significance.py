@@ -45,11 +45,12 @@ def mann_whitney(labelled: DataFrame, value: str) -> DataFrame:
 def chi_square(labelled: DataFrame, column: str) -> DataFrame:
     """The test of independence between a column and the class; Yates-corrected for two by two."""
     cells = materialize(contingency_table(labelled, column))
+    both_classes = flag((F.sum("frauds") > 0) & (F.sum("legits") > 0))
     margins = cells.agg(
         F.struct(
             F.sum("frauds").alias("frauds"),
             F.sum("legits").alias("legits"),
-            ((F.count("*") - 1) * flag((F.sum("frauds") > 0) & (F.sum("legits") > 0))).alias("freedom"),
+            ((F.count("*") - 1) * both_classes).alias("freedom"),
         )
     )
     margin, rows = F.col("margins"), F.col("frauds") + F.col("legits")

@@ -15,3 +15,7 @@ def sql_definition(name: str) -> str:
     statement = Template(_FILES[name].read_text(encoding="utf-8").strip())
     parts = {part: sql_definition(part) for part in statement.get_identifiers()}
     return statement.safe_substitute(parts)
+
+
+def has_definition(name: str) -> bool:
+    return name in _FILES

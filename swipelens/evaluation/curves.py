@@ -75,9 +75,8 @@ def estimate_auc(
     """
     p = F.col(PROBABILITY).cast("double")
     log_odds = F.when(p <= 0, -800).when(p >= 1, 800).otherwise(F.log(p) - F.log1p(-p))
-    buckets = scores.groupBy(*by, (-F.floor(log_odds * BUCKETS_PER_LOG_ODDS)).alias("leniency")).agg(
-        *_classes(), (F.min(p) < F.max(p)).alias("mixed")
-    )
+    bucket = (-F.floor(log_odds * BUCKETS_PER_LOG_ODDS)).alias("leniency")
+    buckets = scores.groupBy(*by, bucket).agg(*_classes(), (F.min(p) < F.max(p)).alias("mixed"))
     figures = [
         F.max("all_frauds").alias("fraud_count"),
         F.max("all_legits").alias("legit_count"),

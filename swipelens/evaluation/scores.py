@@ -10,7 +10,10 @@ PROBABILITY = "fraud_probability"
 BY_MODEL = (MODEL,)
 
 
-def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out scores that have both a label and a probability."""
-    scores = read_table(spark, data_dir, "holdout_scores")
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """The rows that have both a label and a probability."""
     return scores.where(is_labelled() & F.col(PROBABILITY).isNotNull())
+
+
+def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_scores(read_table(spark, data_dir, "holdout_scores"))

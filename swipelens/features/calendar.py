@@ -63,9 +63,10 @@ def calendar_columns() -> dict[str, Column]:
 
 
 def request_time_columns() -> dict[str, Column]:
-    """Time and age features of decoded requests; the age is that on the day of receipt."""
+    """Time features of decoded requests, null for a junk time, and the age at receipt."""
+    clock = {name: F.when(F.col(TIME).isNotNull(), c) for name, c in clock_columns().items()}
     years = completed_years(parse_date(F.col("dob")), F.col("received_at").cast("date"))
-    return clock_columns() | {"age": F.coalesce(clamp(years, 0, MAX_AGE), F.lit(DEFAULT_AGE))}
+    return clock | {"age": F.coalesce(clamp(years, 0, MAX_AGE), F.lit(DEFAULT_AGE))}
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +78,4 @@ def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive time and age features from raw requests, whose times may carry a zone."""
     requests = decode_requests(read_table(spark, data_dir, "stream_messages"))
     features = named(request_time_columns())
-    return requests.where("has_transaction").select("message_id", *features).distinct()
+    return requests.dropna(subset="sent").select("message_id", *features).distinct()

@@ -1,4 +1,4 @@
-"""Strict JSON parsing, canonical JSON and JSON-built literals."""
+"""Spelling numbers in JSON one way, and literals built from JSON."""
 
 import json
 from collections.abc import Iterable, Mapping
@@ -6,33 +6,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "\\u0003end"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|\d[\d.E-]*+|[^"\d]++'
 _FLOAT_SPELLING = r"\d(?:\.0|E-?\d+)[,\]}]"
 
 
-def parse_document(text: Column) -> Column:
-    """Parse JSON text for ``document_value``.
-
-    Spark stops reading at the end of the first value and would accept ``{} junk``. The text is
-    therefore parsed inside an array that ends with a mark, which is only reached if it is sound.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-
-def document_value(document: Column, path: str, data_type: str) -> Column:
-    """The value at ``path`` (``""`` or ``".member"``); null if absent or of another shape."""
-    complete = F.try_variant_get(document, "$[1]", "string") == json.loads(f'"{_END_MARK}"')
-    return F.when(complete, F.try_variant_get(document, f"$[0]{path}", data_type))
-
-
-def canonical_json(value: Column) -> Column:
-    """One spelling for all equal variants: sorted members, fixed escapes, plain numbers.
-
-    Spark's own rendering does all of that except for numbers that were sent with an exponent,
-    so only texts that hold such a number are taken apart.
-    """
-    text = F.to_json(value)
+def with_plain_numbers(text: Column) -> Column:
+    """JSON as Spark writes it, with ``100.0`` and ``1.0E2`` both spelled ``100``."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     respelled = F.array_join(F.transform(tokens, _without_exponent), "")
     return F.when(text.rlike(_FLOAT_SPELLING), respelled).otherwise(text)

@@ -23,7 +23,7 @@ from swipelens.operators.sampling import SAMPLE_NO, SEED, repeated_samples
 from swipelens.operators.selection import named, small_frame
 from swipelens.operators.statistics import Quantile, table_statistics
 from swipelens.scratch import materialize
-from swipelens.sources.tables import LABEL, ROW_ID, read_transactions
+from swipelens.sources.tables import LABEL, ROW_ID, TIME, read_transactions
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,9 @@ def fit_isolation_score(
         rows = np.stack(sample.sort_values(ROW_ID)[FEATURES])
         return pd.DataFrame([grow(rows, np.random.default_rng([seed, *key]))])
 
-    samples = repeated_samples(training.select(ROW_ID, FEATURES), [], trees, rows_per_tree, ROW_ID, seed)
+    samples = repeated_samples(
+        training.select(ROW_ID, FEATURES), [], trees, rows_per_tree, ROW_ID, seed
+    )
     grown = samples.groupBy(SAMPLE_NO).applyInPandas(
         grow_tree, "feature array<int>, cut array<double>, length array<double>"
     )
@@ -68,7 +70,9 @@ def fit_isolation_score(
 def flag_anomalies(dataset: Dataset) -> Dataset:
     """Add ``anomaly_score`` and ``is_anomaly``, flagging as many training rows as are frauds."""
     sizes = dataset.training_sizes
-    scored = materialize(dataset.rows.withColumn("anomaly_score", fit_isolation_score(dataset.training)))
+    scored = materialize(
+        dataset.rows.withColumn("anomaly_score", fit_isolation_score(dataset.training))
+    )
     ordinary_share = Quantile("anomaly_score", 1 - sizes[FRAUD] / sizes.total())
     cut_off = table_statistics(scored.where(IN_TRAINING), {"cut_off": ordinary_share})["cut_off"]
     flagged = scored.withColumn("is_anomaly", F.col("anomaly_score") > cut_off)
@@ -82,31 +86,27 @@ def screen_then_classify(dataset: Dataset, classifier: Classifier) -> tuple[Data
         model = classifier.fit(vectors, sizes)
     later, is_anomaly = flag_anomalies(dataset).later, F.col("is_anomaly")
     kept = (ROW_ID, LABEL, "is_anomaly")
-    judged = with_probability(later.where(is_anomaly), model, PROBABILITY).select(*kept, PROBABILITY)
-    combined = materialize(
-        judged.union(later.where(~is_anomaly).select(*kept, F.lit(ORDINARY_SCORE)))
-    ).withColumn("predicted_fraud", F.col(PROBABILITY) > DECISION_THRESHOLD)
+    judged = with_probability(later.where(is_anomaly), model, PROBABILITY)
+    passed = later.where(~is_anomaly).select(*kept, F.lit(ORDINARY_SCORE))
+    combined = materialize(judged.select(*kept, PROBABILITY).union(passed))
 
-    predicted = F.col("predicted_fraud")
+    predicted = F.col(PROBABILITY) > DECISION_THRESHOLD
     report = combined.agg(
         F.struct(*named(confusion_counts(F.when(is_anomaly, predicted)))).alias("anomalies"),
         F.struct(*named(confusion_counts(predicted))).alias("all_rows"),
     ).withColumn("auc_score", areas(combined, []).select("auc_score").scalar())
-    scores = combined.withColumnRenamed(PROBABILITY, "combined_score")
+    decided = combined.withColumn("predicted_fraud", predicted)
+    scores = decided.withColumnRenamed(PROBABILITY, "combined_score")
     return scores, report.first().asDict(recursive=True)
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unusual transactions with an isolation forest and flag the most anomalous."""
     dataset = HISTORY_CONTEST.dataset(read_transactions(spark, data_dir))
-    nothing = small_frame(
-        spark,
-        [],
-        f"{ROW_ID} bigint, {LABEL} int, {IN_TRAINING} boolean, anomaly_score double, is_anomaly boolean",
-    )
     if not dataset.training_sizes:
-        return nothing
-    return flag_anomalies(dataset).rows.select(*nothing.columns)
+        outcome = f"{IN_TRAINING} boolean, anomaly_score double, is_anomaly boolean"
+        return small_frame(spark, [], f"{ROW_ID} bigint, {LABEL} int, {outcome}")
+    return flag_anomalies(dataset).rows.drop(TIME, FEATURES)
 
 
 def two_stage_scores(spark: SparkSession, data_dir: str) -> DataFrame:

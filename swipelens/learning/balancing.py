@@ -14,6 +14,8 @@ from swipelens.sources.tables import LABEL, ROW_ID, is_fraud, is_labelled, read_
 SPLIT = "split_name"
 LEGITIMATE, FRAUD = 0, 1
 LEGITIMATE_PER_FRAUD = 5
+# Where frauds are very rare, their copies are made in blocks of this size by different tasks.
+COPY_BLOCK = 1024
 
 
 def class_sizes(labelled: DataFrame) -> Counter:
@@ -42,26 +44,25 @@ def undersample(
     return labelled.where(survives_undersampling(labelled, per_fraud, seed))
 
 
-def oversampling_copies(labelled: DataFrame, seed: int = SEED) -> Column:
-    """How often each row must occur for the frauds to equal the legitimate rows in number.
+def oversample(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, Column]:
+    """The rows with frauds repeated to match the legitimate ones, and each row's copies.
 
     All frauds get the same whole number of copies, and a random few of them one more.
     """
     sizes = class_sizes(labelled)
-    each, left_over = divmod(max(sizes.values(), default=0), sizes[FRAUD] or 1)
+    each, left_over = divmod(max(sizes.values()), sizes[FRAUD]) if sizes[FRAUD] else (1, 0)
     part = stratified_parts(
         labelled, LABEL, draw(ROW_ID, "oversample", seed), lambda _: {FRAUD: [left_over]}
     )
-    return F.when(is_fraud(), each + 1 - part).otherwise(1).cast("long")
+    copies = F.when(is_fraud(), each + 1 - part).otherwise(1).cast("long")
 
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column ``copies`` says."""
-    block = 1024
-    starts = F.explode(F.sequence(F.lit(1), F.col(copies), F.lit(block)))
-    # Counting up in blocks keeps the arrays small even for millions of copies of one row.
-    within = F.explode(F.sequence("_start", F.least(F.col("_start") + block - 1, F.col(copies))))
-    return rows.withColumn("_start", starts).withColumn("_copy", within).drop("_start", "_copy", copies)
+    blocks = labelled.withColumn(
+        "_from", F.explode(F.sequence(F.lit(1), copies, F.lit(COPY_BLOCK)))
+    )
+    if each >= COPY_BLOCK:
+        blocks = blocks.repartition(ROW_ID, "_from")
+    in_block = F.sequence("_from", F.least(F.col("_from") + COPY_BLOCK - 1, copies))
+    return blocks.withColumn("_copy", F.explode(in_block)).drop("_from", "_copy"), copies
 
 
 def stratified_split(rows: DataFrame, shares: Mapping[str, float], seed: int = SEED) -> DataFrame:
@@ -74,7 +75,9 @@ def stratified_split(rows: DataFrame, shares: Mapping[str, float], seed: int = S
         rows.where(is_labelled()),
         LABEL,
         draw(ROW_ID, "split", seed),
-        lambda sizes: {label: [round(n * share) for share in leading] for label, n in sizes.items()},
+        lambda sizes: {
+            label: [round(n * share) for share in leading] for label, n in sizes.items()
+        },
     )
     return rows.withColumn(SPLIT, F.get(F.lit(list(shares)), part))
 
@@ -102,6 +105,6 @@ def undersample_legitimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def oversample_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows with frauds repeated until the classes match; show each row's copies."""
     labelled = read_labelled(spark, data_dir)
-    planned = labelled.withColumn("copies", oversampling_copies(labelled))
-    export(repeat_rows(planned, "copies"), new_folder(spark, "oversampled"))
-    return planned.select(ROW_ID, LABEL, "copies")
+    balanced, copies = oversample(labelled)
+    export(balanced, new_folder(spark, "oversampled"))
+    return labelled.select(ROW_ID, LABEL, copies.alias("copies"))

@@ -21,10 +21,13 @@ from swipelens.sources.tables import LABEL, ROW_ID, is_labelled, read_transactio
 log = logging.getLogger(__name__)
 
 BASELINE_FEATURES = ("amt", "lat", "long", *HISTORY_FEATURES)
-BASELINE = Logistic(balanced=True, standardize=False, tolerance=1e-12)
+# Run until the loss no longer moves in double precision, so the fit is the optimum itself.
+BASELINE = Logistic(balanced=True, standardize=False, tolerance=1e-15)
 
 
-def fit_baseline(transactions: DataFrame, training_end: date = TRAINING_END) -> tuple[DataFrame, dict]:
+def fit_baseline(
+    transactions: DataFrame, training_end: date = TRAINING_END
+) -> tuple[DataFrame, dict]:
     """The baseline's scores on the later rows, and a report of its weights and AUCs."""
     usable = materialize(
         add_card_history(transactions)

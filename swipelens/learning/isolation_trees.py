@@ -31,9 +31,11 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarra
             chosen = feature[node] = random.choice(varying)
             cut[node] = random.uniform(lowest[chosen], highest[chosen])
             right = rows[:, chosen] > cut[node]
-            open_nodes += [(2 * node, depth + 1, rows[~right]), (2 * node + 1, depth + 1, rows[right])]
+            open_nodes.append((2 * node, depth + 1, rows[~right]))
+            open_nodes.append((2 * node + 1, depth + 1, rows[right]))
         elif usual:
-            length[(node << (height - depth)) - leaves] = (depth + expected_depth(len(rows))) / usual
+            leftmost_leaf = (node << (height - depth)) - leaves
+            length[leftmost_leaf] = (depth + expected_depth(len(rows))) / usual
     return {"feature": feature, "cut": cut, "length": length}
 
 

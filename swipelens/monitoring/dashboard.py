@@ -12,7 +12,7 @@ from swipelens.monitoring.periods import SCORED_AT, last_hours, report_time
 from swipelens.operators.running import number_rows
 from swipelens.operators.selection import named, stacked, top_k
 from swipelens.scratch import materialize
-from swipelens.sources.messages import member, with_document
+from swipelens.sources.messages import with_json_object
 from swipelens.sources.tables import read_predictions
 
 GRAINS = ("minute", "hour", "day")
@@ -25,7 +25,9 @@ def exact_mean(column: str) -> Column:
 
 
 def risk_counts(levels: Sequence[str] = ("HIGH", "MEDIUM", "LOW")) -> dict[str, Column]:
-    return {f"{level.lower()}_risk_count": F.count_if(F.col("risk_level") == level) for level in levels}
+    return {
+        f"{level.lower()}_risk_count": F.count_if(F.col("risk_level") == level) for level in levels
+    }
 
 
 def bucket_figures() -> list[Column]:
@@ -87,7 +89,9 @@ def find_hotspots(predictions: DataFrame) -> DataFrame:
     )
 
 
-def break_down_risk(predictions: DataFrame, period: int = 1, now: datetime | None = None) -> DataFrame:
+def break_down_risk(
+    predictions: DataFrame, period: int = 1, now: datetime | None = None
+) -> DataFrame:
     levels = materialize(
         last_hours(predictions, period, now)
         .groupBy("risk_level")
@@ -154,6 +158,7 @@ def prediction_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_coordinates(predictions: DataFrame) -> DataFrame:
-    return with_document(predictions, "transaction_data").withColumns(
-        {name: parse_double(member(f".{name}", "string")) for name in ("lat", "long")}
+    data = F.col("transaction_data")
+    return with_json_object(predictions, "sent", data, "lat string, long string").withColumns(
+        {name: parse_double(F.col("sent")[name]) for name in ("lat", "long")}
     )

@@ -62,7 +62,8 @@ def _keep_only(spark: SparkSession, table: str, day: date, stays: Column) -> Non
     root = details.where(F.col("col_name") == "Location").first().data_type
     # The underscore hides the folder from anyone who lists the table's root directly.
     folder = f"{root}/_trimmed/{day}-{uuid.uuid4().hex}"
-    spark.table(table).where((F.col(PARTITION) == day) & stays).drop(PARTITION).write.parquet(folder)
+    remaining = spark.table(table).where((F.col(PARTITION) == day) & stays)
+    remaining.drop(PARTITION).write.parquet(folder)
     _alter(spark, table, f"{_partition(day)} SET LOCATION {sql_string(folder)}")
 
 

@@ -13,13 +13,20 @@ _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 32
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    table_bytes: int | None = None,
+) -> DataFrame:
     """Left-join a stored table that has one row per key.
 
-    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, with
-    the rows of each busy key spread over several tasks by the hash of ``spread_by``.
+    The table is measured, unless that has been done already, and broadcast if it is small.
+    Otherwise both sides are shuffled, with the rows of each busy key spread over several tasks
+    by the hash of ``spread_by``.
     """
-    if measured_bytes(table) <= broadcast_bytes(rows.sparkSession):
+    if _is_small(table, table_bytes):
         joined = rows.join(F.broadcast(table), list(keys), "left")
     else:
         pieces = Slices.fit(rows, keys).pieces()
@@ -27,13 +34,27 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         joined = salted.join(repeated.hint("merge"), [*keys, _SALT], "left")
     added = [name for name in table.columns if name not in keys]
-    return joined.select(*(f"`{name}`" for name in (*rows.columns, *added)))
+    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """About how much memory the rows take once loaded, measured by one scan."""
-    row_bytes = sum(map(_field_bytes, table.schema.fields), F.lit(_ROW_OVERHEAD_BYTES))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def matching(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose key occurs in a stored batch.
+
+    While the batch's keys fit in a broadcast, the history is only scanned and never shuffled.
+    """
+    keys = batch.select(key)
+    return history.join(F.broadcast(keys) if _is_small(keys) else keys, key, "left_semi")
+
+
+def total_bytes(table: DataFrame) -> Column:
+    """The aggregate for about how much memory rows of the table take once loaded."""
+    return F.sum(sum(map(_field_bytes, table.schema.fields), F.lit(_ROW_OVERHEAD_BYTES)))
+
+
+def _is_small(table: DataFrame, size: int | None = None) -> bool:
+    if size is None:
+        size = table.agg(total_bytes(table)).first()[0] or 0
+    return size <= broadcast_bytes(table.sparkSession)
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -7,8 +7,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipelens.concurrency import concurrently
 from swipelens.operators.lookup import attach
 from swipelens.operators.quantiles import VALUE, quantile, ranked_values, value_counts, with_ranks
+from swipelens.operators.selection import named
 from swipelens.operators.slices import Slices
 from swipelens.scratch import materialize
 from swipelens.session import min_slice_rows
@@ -47,20 +49,13 @@ def fit_statistics(frame: DataFrame, wanted: Wanted) -> dict[str, Any]:
     Quantiles take two scans and next to no shuffle: a sketch brackets each one, and then only
     the values inside the brackets are told apart and counted.
     """
-    quantiles, modes = _of_kind(wanted, Quantile), _of_kind(wanted, Mode)
-    probabilities: dict[str, list[float]] = {}
-    for spec in sorted(quantiles.values(), key=lambda spec: spec.probability):
-        probabilities.setdefault(spec.column, []).append(spec.probability)
-
-    first_pass = [aggregate.alias(name) for name, aggregate in _of_kind(wanted, Column).items()]
-    first_pass += [_sketch(name, ps).alias(f"_sketch_{name}") for name, ps in probabilities.items()]
-    values = frame.agg(*first_pass).first().asDict() if first_pass else {}
-    if quantiles:
-        sketches = {name: values.pop(f"_sketch_{name}") for name in probabilities}
-        values |= _read_quantiles(_rank_brackets(frame, sketches), quantiles, ()).first().asDict()
-    if modes:
-        values |= _modes(frame, modes, ()).first().asDict()
-    return values
+    modes = _of_kind(wanted, Mode)
+    if not modes:
+        return _fit_numbers(frame, wanted)
+    numbers, commonest = concurrently(
+        frame.sparkSession, lambda: _fit_numbers(frame, wanted), _modes(frame, modes, ()).first
+    )
+    return numbers | commonest.asDict()
 
 
 def as_columns(values: Mapping[str, Any]) -> Statistics:
@@ -86,10 +81,25 @@ def with_statistics(
     return attach(frame, table, by, spread_by), {name: F.col(name) for name in wanted}
 
 
+def _fit_numbers(frame: DataFrame, wanted: Wanted) -> dict[str, Any]:
+    quantiles = _of_kind(wanted, Quantile)
+    probabilities: dict[str, list[float]] = {}
+    for spec in sorted(quantiles.values(), key=lambda spec: spec.probability):
+        probabilities.setdefault(spec.column, []).append(spec.probability)
+
+    first_pass = named(_of_kind(wanted, Column))
+    first_pass += [_sketch(name, ps).alias(f"_sketch_{name}") for name, ps in probabilities.items()]
+    values = frame.agg(*first_pass).first().asDict() if first_pass else {}
+    if quantiles:
+        sketches = {name: values.pop(f"_sketch_{name}") for name in probabilities}
+        values |= _read_quantiles(_rank_brackets(frame, sketches), quantiles, ()).first().asDict()
+    return values
+
+
 def _group_statistics(frame: DataFrame, wanted: Wanted, by: Sequence[str]) -> DataFrame:
     parts = []
     if aggregates := _of_kind(wanted, Column):
-        parts.append(frame.groupBy(*by).agg(*(a.alias(name) for name, a in aggregates.items())))
+        parts.append(frame.groupBy(*by).agg(*named(aggregates)))
     if quantiles := _of_kind(wanted, Quantile):
         columns = {spec.column: F.col(spec.column).cast("double") for spec in quantiles.values()}
         ranked = ranked_values(_long_form(frame, columns, by), [*by, _COLUMN], VALUE)

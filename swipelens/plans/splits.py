@@ -8,7 +8,7 @@ from swipelens.features.location import distance_km
 from swipelens.learning.balancing import SPLIT, stratified_split
 from swipelens.quality.profile import numeric_columns
 from swipelens.scratch import new_folder
-from swipelens.sources.files import export, write_json
+from swipelens.sources.files import export, export_all, write_json
 from swipelens.sources.tables import LABEL, ROW_ID, TIME, is_labelled, read_transactions
 
 SHARES = {"test": 0.2, "validation": 0.2, "train": 0.6}
@@ -20,9 +20,8 @@ def export_with_splits(transactions: DataFrame, output: str) -> DataFrame:
     available = {"distance_km": distance_km(), **clock_columns()}
     analysed = transactions.withColumns({name: available[name] for name in _ADDED})
     stored = export(stratified_split(analysed, SHARES), f"{output}/transactions.parquet")
-    export(stored, f"{output}/transactions.csv")
-    for name in SHARES:
-        export(stored.where(F.col(SPLIT) == name).drop(SPLIT), f"{output}/{name}.parquet")
+    splits = {f"{name}.parquet": stored.where(F.col(SPLIT) == name).drop(SPLIT) for name in SHARES}
+    export_all({"transactions.csv": stored, **splits}, output)
     write_json(stored.sparkSession, _summarize(stored.drop(SPLIT)), f"{output}/summary.json")
     return stored
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelens.functions.numbers import or_zero, percentage, ratio
+from swipelens.concurrency import concurrently
+from swipelens.functions.numbers import percentage, ratio
 from swipelens.functions.text import names_where
+from swipelens.operators.selection import named
 from swipelens.quality.profile import data_columns, describe_numbers, profile_columns
 from swipelens.quality.rules import TRANSACTION_RULES, Rule, count_violations
 from swipelens.quality.validation import out_of_range
@@ -58,7 +60,9 @@ def score_dimensions(transactions: DataFrame) -> DataFrame:
         return ratio(sum(map(F.count_if, conditions)), len(conditions) * F.count("*"))
 
     amount = F.col("amt")
-    valid = [(amount > 0) & (amount < MAX_VALID_AMOUNT), ~out_of_range("lat"), ~out_of_range("long")]
+    valid = [
+        (amount > 0) & (amount < MAX_VALID_AMOUNT), ~out_of_range("lat"), ~out_of_range("long")
+    ]
     any_null = F.greatest(*(column.isNull() for column in data_columns(transactions).values()))
     values = transactions.agg(
         F.struct(
@@ -95,26 +99,30 @@ def assess_quality(
     The details are the tables ``columns`` (types and gaps), ``outliers``, ``duplicates`` and
     ``violations``. Returns the one-row ``summary``, which is empty for an empty table.
     """
-    columns = export(profile_columns(table), f"{output}/columns")
-    outliers = export(describe_numbers(table), f"{output}/outliers")
-    duplicates = export(count_duplicates(table), f"{output}/duplicates")
-    violations = export(count_violations(table, rules), f"{output}/violations")
+    columns, outliers, duplicates, violations = concurrently(
+        table.sparkSession,
+        lambda: export(profile_columns(table), f"{output}/columns"),
+        lambda: export(describe_numbers(table), f"{output}/outliers"),
+        lambda: export(count_duplicates(table), f"{output}/duplicates"),
+        lambda: export(count_violations(table, rules), f"{output}/violations"),
+    )
 
     rows = F.col("total_records")
+    cells = rows * len(data_columns(table))
     missing_cells = columns.agg(F.sum("missing_count")).scalar()
-    outlier_counts = outliers.agg(F.collect_list("outlier_count")).scalar()
     outlier_pcts = F.transform("outlier_counts", lambda count: percentage(count, rows))
+    figures = {
+        "total_rows": rows,
+        "missing_pct": percentage(missing_cells, cells).cast("double"),
+        "duplicate_pct": percentage(F.col("duplicate_records"), rows).cast("double"),
+        "violating_columns": violations.agg(F.count_distinct("column_name").cast("int")).scalar(),
+        "outlier_columns": F.size(F.filter(outlier_pcts, lambda pct: pct > OUTLIER_COLUMN_PCT)),
+        "worst_outlier_pct": F.array_max(outlier_pcts),
+    }
     findings = (
         duplicates.where(rows > 0)
-        .withColumn("outlier_counts", outlier_counts)
-        .select(
-            rows.alias("total_rows"),
-            percentage(missing_cells, rows * len(data_columns(table))).cast("double").alias("missing_pct"),
-            percentage(F.col("duplicate_records"), rows).cast("double").alias("duplicate_pct"),
-            violations.agg(F.count_distinct("column_name").cast("int")).scalar().alias("violating_columns"),
-            F.size(F.filter(outlier_pcts, lambda pct: pct > OUTLIER_COLUMN_PCT)).alias("outlier_columns"),
-            F.array_max(outlier_pcts).alias("worst_outlier_pct"),
-        )
+        .withColumn("outlier_counts", outliers.agg(F.collect_list("outlier_count")).scalar())
+        .select(*named(figures))
     )
     lost = sum(F.least(F.col(name) * each, F.lit(most)) for name, (each, most) in PENALTIES.items())
     summary = (

@@ -39,7 +39,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
     blank = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
     cells = stacked(
-        {"column_name": F.lit(name), "present": column.isNotNull(), **blank, slots[types[name]]: column}
+        {
+            "column_name": F.lit(name),
+            "present": column.isNotNull(),
+            **blank,
+            slots[types[name]]: column,
+        }
         for name, column in columns.items()
     )
     present, rows = F.col("present"), F.col("count")
@@ -57,11 +62,16 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
     as_text = [column.cast("string") for column in columns.values()]
-    first_rows = table.orderBy(ROW_ID).limit(FIRST_VALUES).select(*as_text).collect()
+    in_order = table.orderBy(ROW_ID) if ROW_ID in types else table
+    first_rows = in_order.limit(FIRST_VALUES).select(*as_text).collect()
     described = small_frame(
         table.sparkSession,
         (
-            {"column_name": name, "data_type": types[name], "first_values": [r[i] for r in first_rows]}
+            {
+                "column_name": name,
+                "data_type": types[name],
+                "first_values": [r[i] for r in first_rows],
+            }
             for i, name in enumerate(columns)
         ),
         "column_name string, data_type string, first_values array<string>",
@@ -94,7 +104,9 @@ def estimate_profile(table: DataFrame) -> DataFrame:
         return {
             "column_name": F.lit(name),
             "non_null_count": F.count(column),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)),
+            "distinct_estimate": F.hll_sketch_estimate(
+                F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+            ),
             **{quartile: quartiles[index] for index, quartile in enumerate(QUARTILES)},
         }
 

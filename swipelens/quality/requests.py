@@ -1,9 +1,9 @@
 """Validating scoring requests and recognising repeated ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelens.functions.json_text import canonical_json
+from swipelens.functions.json_text import with_plain_numbers
 from swipelens.functions.numbers import holds, is_whole
 from swipelens.functions.text import names_where
 from swipelens.operators.lookup import attach
@@ -14,47 +14,45 @@ from swipelens.sources.messages import (
     NUMERIC_FIELDS,
     TEXT_FIELDS,
     decode_requests,
-    member,
-    with_document,
+    with_json_object,
 )
 from swipelens.sources.tables import read_table
 
 
-def fields_at_fault() -> Column:
-    """The sorted names of the fields that a decoded request lacks or gets wrong."""
+def check_requests(messages: DataFrame) -> DataFrame:
+    """Decode messages and add ``accepted`` and ``bad_fields``, which is null if unreadable."""
     sound = {field: F.col(field).isNotNull() for field in sorted(NUMERIC_FIELDS + TEXT_FIELDS)}
     sound |= {"amt": holds(F.col("amt") > 0), "city_pop": holds(is_whole(F.col("city_pop")))}
-    return names_where({field: ~is_sound for field, is_sound in sound.items()})
+    faults = names_where({field: ~is_sound for field, is_sound in sound.items()})
+    checked = computed_once(
+        decode_requests(messages), "bad_fields", F.when(F.col("readable"), faults)
+    )
+    return checked.withColumn("accepted", holds(F.array_size("bad_fields") == 0))
 
 
 def validate_requests(messages: DataFrame, quarantine: str) -> DataFrame:
-    """One verdict per message. Refused messages are written to ``quarantine`` with their payload."""
-    checked = decode_requests(messages).select(
-        "message_id",
-        "readable",
-        F.when(F.col("readable"), fields_at_fault()).alias("bad_fields"),
-        "payload",
-    )
-    accepted = holds(F.array_size("bad_fields") == 0)
+    """One verdict per message. Refused messages go to ``quarantine`` with their payload."""
+    refused_payload = F.when(~F.col("accepted"), F.col("payload")).alias("payload")
     verdicts = materialize(
-        checked.withColumns(
-            {"accepted": accepted, "payload": F.when(~accepted, F.col("payload"))}
-        ).distinct()
+        check_requests(messages)
+        .select("message_id", "readable", "bad_fields", "accepted", refused_payload)
+        .distinct()
     )
     export(verdicts.where(~F.col("accepted")).drop("accepted"), quarantine)
     return verdicts.drop("payload")
 
 
 def fingerprint_requests(messages: DataFrame) -> DataFrame:
-    """A content key per message, with the first and the number of messages that share it."""
-    content = computed_once(
-        with_document(messages, "payload"),
-        "content",
-        canonical_json(member(".transaction", "variant")),
-    )
+    """A content key per message, with the first and the number of messages that share it.
+
+    Spark writes a variant with sorted members and fixed escapes, which leaves only the spelling
+    of numbers to be settled before hashing.
+    """
+    parsed = with_json_object(messages, "request", F.col("payload"), "transaction variant")
+    content = computed_once(parsed, "content", F.to_json("request.transaction"))
     keyed = materialize(
         content.where(F.col("content").startswith("{"))
-        .select("message_id", F.md5("content").alias("fingerprint"))
+        .select("message_id", F.md5(with_plain_numbers(F.col("content"))).alias("fingerprint"))
         .distinct()
     )
     repeats = keyed.groupBy("fingerprint").agg(

@@ -54,5 +54,7 @@ def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_unscorable() -> Column:
-    requested = [name for name, field in FIELD_NAMES.items() if field in NUMERIC_FIELDS + TEXT_FIELDS]
+    requested = [
+        name for name, field in FIELD_NAMES.items() if field in NUMERIC_FIELDS + TEXT_FIELDS
+    ]
     return F.greatest(F.col("amt") <= 0, *(F.col(name).isNull() for name in requested))

@@ -50,7 +50,9 @@ def linear_probability(model: Column, time: Column) -> Column:
         "hour": F.hour(time),
         "is_night": flag(is_night(time)),
     }
-    terms = (model["weights"][i] * or_zero(values[name]) for i, name in enumerate(REGISTRY_FEATURES))
+    terms = (
+        model["weights"][i] * or_zero(values[name]) for i, name in enumerate(REGISTRY_FEATURES)
+    )
     return sigmoid(sum(terms, model["intercept"]))
 
 
@@ -83,7 +85,9 @@ def _coefficients(registry: DataFrame) -> DataFrame:
 
     def weight(feature: Column) -> Column:
         terms = F.array_sort(F.filter("terms", lambda term: term["feature"] == feature))
-        return or_zero(F.aggregate(terms, F.lit(0.0), lambda total, t: total + or_zero(t["weight"])))
+        return or_zero(
+            F.aggregate(terms, F.lit(0.0), lambda total, t: total + or_zero(t["weight"]))
+        )
 
     return registry.select(
         MODEL,

@@ -22,13 +22,13 @@ _tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", d
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swipelens-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        # Spark ML cuts the lineage of its own iterations in the context's folder.
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="swipelens-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -16,7 +16,7 @@ from swipelens.operators.running import Sum, running
 from swipelens.operators.selection import computed_once, named
 from swipelens.operators.slices import Slices
 from swipelens.scratch import materialize, new_folder
-from swipelens.sources.files import export, extension
+from swipelens.sources.files import export_all, extension
 from swipelens.sources.tables import FIELD_NAMES, SCHEMAS, TRANSACTION_TYPES, read_table
 
 
@@ -67,7 +67,9 @@ class Delivery:
         )
         body = attach(lines, layouts, ["file_name"], "line_id").where("line_id != header_id")
         line = F.col("line_text")
-        self._body = computed_once(body, "fields", F.when(quotes_are_closed(line), csv_fields(line)))
+        self._body = computed_once(
+            body, "fields", F.when(quotes_are_closed(line), csv_fields(line))
+        )
 
     def records(self) -> DataFrame:
         """The well-formed lines as typed transactions, with ``line_id`` and ``file_name``."""
@@ -78,8 +80,8 @@ class Delivery:
         return (
             self._body.where(_fault().isNull())
             .select("line_id", "file_name", *named(fields))
-            .withColumns({column: csv_value(F.col(column)) for column in fields})
-            .withColumns({column: _typed(F.col(column), TRANSACTION_TYPES[column]) for column in fields})
+            .withColumns({name: csv_value(F.col(name)) for name in fields})
+            .withColumns({name: _typed(F.col(name), TRANSACTION_TYPES[name]) for name in fields})
         )
 
     def malformed(self) -> DataFrame:
@@ -91,8 +93,8 @@ class Delivery:
 def ingest(lines: DataFrame, output: str) -> DataFrame:
     """Write a delivery's ``transactions`` and its ``quarantine`` under ``output``."""
     delivery = Delivery(lines)
-    export(delivery.malformed(), f"{output}/quarantine")
-    return export(delivery.records(), f"{output}/transactions")
+    tables = {"transactions": delivery.records(), "quarantine": delivery.malformed()}
+    return export_all(tables, output)[0]
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
+from swipelens.concurrency import concurrently
 from swipelens.functions.numbers import finite, parse_double, parse_whole
 from swipelens.functions.times import from_epoch_micros, parse_clock_time
 from swipelens.operators.selection import small_frame
@@ -72,7 +74,7 @@ def conform(raw: DataFrame) -> DataFrame:
         {
             field.name: _convert(field.name, field.dataType, wanted[field.name])
             for field in renamed.schema
-            if field.name in wanted and field.dataType.simpleString() != wanted[field.name]
+            if field.name in wanted
         }
     )
 
@@ -107,6 +109,12 @@ def export(frame: DataFrame, path: str) -> DataFrame:
     return reader.format(file_format).load(path)
 
 
+def export_all(frames: Mapping[str, DataFrame], output: str) -> list[DataFrame]:
+    """Export several frames at once, each under its name in the folder ``output``."""
+    exports = [partial(export, frame, f"{output}/{name}") for name, frame in frames.items()]
+    return concurrently(next(iter(frames.values())).sparkSession, *exports)
+
+
 def write_json(spark: SparkSession, document: Mapping, path: str) -> None:
     """Write one small JSON document to any file system that Spark can reach."""
     text = small_frame(spark, [{"value": json.dumps(document, default=str)}], "value string")
@@ -119,6 +127,10 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def _convert(name: str, found: DataType, wanted: str) -> Column:
     value, text = F.col(name), F.col(name).cast("string")
+    if wanted == "double":
+        return finite(value.cast(wanted)) if isinstance(found, NumericType) else parse_double(text)
+    if found.simpleString() == wanted:
+        return value
     if wanted == "timestamp_ntz":
         if isinstance(found, TimestampType):
             return from_epoch_micros(F.unix_micros(value))
@@ -129,7 +141,5 @@ def _convert(name: str, found: DataType, wanted: str) -> Column:
         digits = value.try_cast("decimal(38,0)").cast("string")
         width = F.greatest(F.length(digits), F.lit(5 if name in ZIP_COLUMNS else 0))
         return F.lpad(digits, width, "0")
-    if wanted == "double":
-        return finite(value.cast(wanted)) if isinstance(found, NumericType) else parse_double(text)
     whole = parse_whole(text, wanted)
     return F.coalesce(whole, text.try_cast("boolean").cast(wanted)) if name == LABEL else whole

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelens.functions.json_text import document_value, parse_document
 from swipelens.functions.numbers import parse_double
 from swipelens.functions.times import parse_clock_time
-from swipelens.operators.selection import computed_once
+from swipelens.operators.selection import computed_once, named
 from swipelens.sources.tables import TIME
 
 # The 19 fields of a scoring request.
@@ -28,42 +27,51 @@ TEXT_FIELDS = (
 )
 
 # Members are read as text, because senders write numbers both bare and in quotes.
-_MEMBERS = ", ".join(f"`{field}`: string" for field in (*NUMERIC_FIELDS, *TEXT_FIELDS, TIME))
-MESSAGE_SCHEMA = f"struct<transaction_id: string, transaction: struct<{_MEMBERS}>>"
+_MEMBERS = ", ".join(f"`{field}` string" for field in (*NUMERIC_FIELDS, *TEXT_FIELDS, TIME))
+MESSAGE_FIELDS = f"transaction_id string, transaction struct<{_MEMBERS}>"
 
-DOCUMENT = "_document"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
-def with_document(frame: DataFrame, text: str) -> DataFrame:
-    """Parse a JSON column once into ``DOCUMENT``. Of a repeated member, the last value counts."""
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return computed_once(frame, DOCUMENT, parse_document(F.col(text)))
+def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add a struct that is null unless the text is one complete JSON object of that shape.
 
-
-def member(path: str, data_type: str) -> Column:
-    """A value of the document that ``with_document`` added."""
-    return document_value(F.col(DOCUMENT), path, data_type)
+    Spark stops reading at the end of the first value and would accept ``{} junk``. The text is
+    therefore parsed inside a wrapper whose last member is only reached if the text is sound.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
+    schema = f"values array<struct<{fields}>>, reached_end boolean, unparsed string"
+    parsed = F.col(name)
+    sound = parsed["reached_end"] & parsed["unparsed"].isNull() & (F.size(parsed["values"]) == 1)
+    with_wrapper = computed_once(frame, name, F.from_json(wrapped, schema, _STRICT_JSON))
+    return with_wrapper.withColumn(name, F.when(sound, parsed["values"][0]))
 
 
 def decode_requests(messages: DataFrame) -> DataFrame:
     """Add the request's fields to each message, null where absent or unusable.
 
-    ``readable`` says that the payload is a complete JSON object, and ``has_transaction`` that it
-    holds a transaction object. A request that states no time gets the time it was received.
+    ``readable`` says that the payload is a complete JSON object. ``sent`` holds the members of
+    its transaction as text and is null without a transaction object. A request that states no
+    time gets the time it was received.
     """
-    decoded = computed_once(
-        with_document(messages, "payload"), "_request", member("", MESSAGE_SCHEMA)
-    )
-    request = F.col("_request")
-    sent = request["transaction"]
-    return decoded.select(
+    payload, request, envelope = F.col("payload"), F.col("_request"), F.col("_envelope")
+    parsed = with_json_object(messages, "_request", payload, MESSAGE_FIELDS)
+    # The few payloads that don't fit are read again, in case only their transaction is amiss.
+    misfit = F.when(request.isNull(), payload)
+    parsed = with_json_object(parsed, "_envelope", misfit, "transaction_id string")
+    opened = parsed.select(
         *messages.columns,
-        request.isNotNull().alias("readable"),
-        sent.isNotNull().alias("has_transaction"),
-        request["transaction_id"].alias("transaction_id"),
-        *(parse_double(sent[field]).alias(field) for field in NUMERIC_FIELDS),
-        *(sent[field].alias(field) for field in TEXT_FIELDS),
-        F.when(sent[TIME].isNull(), F.col("received_at"))
-        .otherwise(parse_clock_time(sent[TIME]))
-        .alias(TIME),
+        (request.isNotNull() | envelope.isNotNull()).alias("readable"),
+        F.coalesce(request["transaction_id"], envelope["transaction_id"]).alias("transaction_id"),
+        request["transaction"].alias("sent"),
+    )
+    sent = F.col("sent")
+    time = F.when(sent[TIME].isNull(), F.col("received_at")).otherwise(parse_clock_time(sent[TIME]))
+    typed = {field: parse_double(sent[field]) for field in NUMERIC_FIELDS} | {TIME: time}
+    return computed_once(opened, "_typed", F.struct(*named(typed))).select(
+        *opened.columns, "_typed.*", *(sent[field].alias(field) for field in TEXT_FIELDS)
     )

@@ -14,7 +14,8 @@ from swipelens.streaming.runner import run_stream, stream_table
 CELLS = {"tp": (True, True), "fp": (True, False), "tn": (False, False), "fn": (False, True)}
 
 _CELL_FIELDS = ", ".join(f"{cell} bigint" for cell in CELLS)
-TOTALS_SCHEMA = f"{MODEL} string, {_CELL_FIELDS}, sample_size bigint, accuracy double, degraded boolean"
+TOTALS_SCHEMA = f"""{MODEL} string, {_CELL_FIELDS}, sample_size bigint, accuracy double,
+    degraded boolean"""
 CHANGES_SCHEMA = f"""transaction_id string, prediction struct<{MODEL}: string, is_fraud: boolean>,
     verdict struct<reported_at: timestamp_ntz, feedback_id: bigint, actual_fraud: boolean>,
     {_CELL_FIELDS}"""
@@ -70,7 +71,9 @@ def _changes(batch: DataFrame, history: DataFrame) -> DataFrame:
 
     def is_in(cell: str, state: dict[str, Column]) -> Column:
         said, true = CELLS[cell]
-        return flag((state["prediction"]["is_fraud"] == said) & (state["verdict"]["actual_fraud"] == true))
+        return flag(
+            (state["prediction"]["is_fraud"] == said) & (state["verdict"]["actual_fraud"] == true)
+        )
 
     moves = {cell: is_in(cell, after) - is_in(cell, before) for cell in CELLS}
     return arrived.join(known, "transaction_id", "left").withColumns(after | moves)
@@ -83,5 +86,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
         counts.groupBy(MODEL)
         .agg(*(F.sum(cell).alias(cell) for cell in CELLS))
         .where(size > 0)
-        .withColumns({"sample_size": size, "accuracy": accuracy, "degraded": is_degraded(size, accuracy)})
+        .withColumns(
+            {"sample_size": size, "accuracy": accuracy, "degraded": is_degraded(size, accuracy)}
+        )
     )

@@ -47,7 +47,9 @@ def keep_counters(predictions: DataFrame, output: str, interval: str | None = No
 
     def process(totals: DataFrame, batch_id: int) -> None:
         values = (
-            totals.select(stacked({"counter_name": name, "by": F.col(by)} for name, by in increments))
+            totals.select(
+                stacked({"counter_name": name, "by": F.col(by)} for name, by in increments)
+            )
             .groupBy("counter_name")
             .agg(F.sum("by").alias("counter_value"))
         )
@@ -57,7 +59,9 @@ def keep_counters(predictions: DataFrame, output: str, interval: str | None = No
     return counters.read()
 
 
-def keep_minute_series(predictions: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def keep_minute_series(
+    predictions: DataFrame, output: str, interval: str | None = None
+) -> DataFrame:
     """Keep the per-minute series, replacing the minutes that each batch changes."""
     series = Snapshots(predictions.sparkSession, f"{output}/series", MINUTES_SCHEMA)
     minute = truncate(F.col(SCORED_AT), "minute").alias("bucket_start")
@@ -72,7 +76,9 @@ def keep_minute_series(predictions: DataFrame, output: str, interval: str | None
     return series.read()
 
 
-def keep_rolling_figures(predictions: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def keep_rolling_figures(
+    predictions: DataFrame, output: str, interval: str | None = None
+) -> DataFrame:
     """Keep the trailing 24-hour and last-hour figures as of every full hour.
 
     Each prediction is added to its own hour only. The overlapping windows are summed from the
@@ -126,7 +132,8 @@ def _trailing_windows(hourly: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(hours_later == 0, F.col(column))))
 
     def mean(column: str) -> Column:
-        return or_zero(decimal_ratio(F.sum(f"{column}_sum"), F.sum(f"{column}_count"))).cast("double")
+        exact = decimal_ratio(F.sum(f"{column}_sum"), F.sum(f"{column}_count"))
+        return or_zero(exact).cast("double")
 
     return (
         hourly.withColumn("hours_later", F.explode(F.lit(list(range(WINDOW_HOURS)))))

@@ -1,8 +1,8 @@
 """The dashboard feed: validated, scored transactions with masked card numbers."""
 
-import time
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelens.evaluation.scores import PROBABILITY
@@ -11,11 +11,10 @@ from swipelens.learning.model import FraudModel
 from swipelens.learning.training import serving_model_for
 from swipelens.monitoring.dashboard import headline_figures
 from swipelens.monitoring.periods import SCORED_AT, last_hours
-from swipelens.quality.requests import fields_at_fault
-from swipelens.scratch import materialize, new_folder
-from swipelens.sources.messages import decode_requests
+from swipelens.quality.requests import check_requests
+from swipelens.scratch import new_folder
 from swipelens.sources.stores import BatchLog, Snapshots
-from swipelens.streaming.predictions import MAX_AMOUNT, first_unstored
+from swipelens.streaming.predictions import MAX_AMOUNT, score_unstored
 from swipelens.streaming.runner import run_stream, stream_table
 
 NEWEST_KEPT = 100
@@ -31,28 +30,26 @@ FIGURES_SCHEMA = """total_predictions bigint, total_frauds bigint, fraud_rate de
     high_risk_count bigint, medium_risk_count bigint, low_risk_count bigint"""
 
 
-def mask(scored: DataFrame) -> DataFrame:
-    """What the dashboard may see of scored requests. The payload and card number stay behind."""
+def masked_columns() -> dict[str, Column]:
+    """What the dashboard may see of a scored request. The payload and card number stay behind."""
     probability = F.col(PROBABILITY).cast("decimal(8,6)")
-    return scored.select(
-        "transaction_id",
-        "received_at",
-        F.right("cc_num", F.lit(CARD_DIGITS_SHOWN)).alias("card_suffix"),
-        F.concat_ws(" ", "first", "last").alias("customer_name"),
-        *("merchant", "category", "gender", "city", "state"),
-        F.col("amt").cast("decimal(10,2)").alias("amount"),
-        probability.alias(PROBABILITY),
-        (probability > DECISION_THRESHOLD).alias("is_fraud"),
-        risk_level(probability).alias("risk_level"),
-        display_status(probability).alias("display_status"),
-        F.col("received_at").cast("date").alias("received_date"),
-    )
+    as_sent = ("received_at", "merchant", "category", "gender", "city", "state")
+    return {name: F.col(name) for name in as_sent} | {
+        "card_suffix": F.right("cc_num", F.lit(CARD_DIGITS_SHOWN)),
+        "customer_name": F.concat_ws(" ", "first", "last"),
+        "amount": F.col("amt").cast("decimal(10,2)"),
+        PROBABILITY: probability,
+        "is_fraud": probability > DECISION_THRESHOLD,
+        "risk_level": risk_level(probability),
+        "display_status": display_status(probability),
+        "received_date": F.col("received_at").cast("date"),
+    }
 
 
 def feed_dashboard(
     messages: DataFrame, model_folder: str, output: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``transactions``, the ``newest`` hundred and the 24-hour ``figures`` under ``output``."""
+    """Keep ``transactions``, the ``newest`` 100 and the 24-hour ``figures`` under ``output``."""
     spark = messages.sparkSession
     model = FraudModel.load(spark, model_folder)
     stored = BatchLog(spark, f"{output}/transactions", MASKED_SCHEMA, ["received_date"])
@@ -61,18 +58,15 @@ def feed_dashboard(
     stored.create_if_absent()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        acceptable = (F.size(fields_at_fault()) == 0) & (F.col("amt") <= MAX_AMOUNT)
-        requests = first_unstored(decode_requests(batch).where(acceptable), stored.read(batch_id))
-        started = time.monotonic()
-        masked = materialize(mask(model.score(requests, "message_id")))
-        elapsed_ms = round(1000 * (time.monotonic() - started))
-        added = stored.write(masked.withColumn("processing_time_ms", F.lit(elapsed_ms)), batch_id)
+        accepted = check_requests(batch).where(F.col("accepted") & (F.col("amt") <= MAX_AMOUNT))
+        masked = score_unstored(accepted, model, masked_columns(), stored.read(before=batch_id))
+        added = stored.write(masked, batch_id)
 
         candidates = newest.read(before=batch_id).unionByName(added)
         latest = candidates.orderBy(F.desc("received_at"), "transaction_id").limit(NEWEST_KEPT)
         now = newest.write(latest, batch_id).agg(F.max("received_at")).first()[0]
         if now is not None:
-            two_days = stored.read().where(F.col("received_date") >= F.date_sub(F.lit(now.date()), 1))
+            two_days = stored.read().where(F.col("received_date") >= now.date() - timedelta(days=1))
             last_day = last_hours(two_days.withColumnRenamed("received_at", SCORED_AT), 24, now)
             figures.write(headline_figures(last_day, now), batch_id)
 

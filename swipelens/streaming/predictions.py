@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from swipelens.functions.risk import confidence, risk_level
 from swipelens.functions.times import utc_now
 from swipelens.learning.model import FraudModel
 from swipelens.learning.training import serving_model_for
+from swipelens.operators.lookup import matching
 from swipelens.operators.running import number_rows
 from swipelens.operators.selection import first_per_key, named, small_frame
 from swipelens.scratch import materialize, new_folder
@@ -33,11 +35,22 @@ PROGRESS_SCHEMA = """total_predictions bigint, total_frauds bigint, last_id bigi
     batch_avg_amount double"""
 
 
-def first_unstored(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """The earliest request of each transaction id that is not stored yet."""
-    identified = requests.where(F.col("transaction_id").isNotNull())
-    earliest = first_per_key(identified, ["transaction_id"], ["message_id"])
-    return earliest.join(stored.select("transaction_id"), "transaction_id", "left_anti")
+def score_unstored(
+    requests: DataFrame, model: FraudModel, columns: Mapping[str, Column], stored: DataFrame
+) -> DataFrame:
+    """Score the earliest request of each transaction id that is not stored yet.
+
+    Only the ids and ``columns`` are kept. All requests of a batch wait for it to be scored, so
+    that is the ``processing_time_ms`` of each.
+    """
+    key, started = "transaction_id", time.monotonic()
+    scored = model.score(requests.dropna(subset=key), "message_id")
+    earliest = materialize(
+        first_per_key(scored.select("message_id", key, *named(columns)), [key], ["message_id"])
+    )
+    elapsed_ms = round(1000 * (time.monotonic() - started))
+    unstored = earliest.join(matching(stored, earliest, key), key, "left_anti")
+    return unstored.withColumn("processing_time_ms", F.lit(elapsed_ms))
 
 
 def store_predictions(
@@ -64,7 +77,8 @@ def store_predictions(
         session.catalog.refreshTable(table)
         before = progress.read(before=batch_id).first()
         requests = decode_requests(batch).where(F.col("amt").between(MIN_AMOUNT, MAX_AMOUNT))
-        _append_scored(first_unstored(requests, session.table(table)), model, table, before.last_id)
+        scored = score_unstored(requests, model, _prediction_columns(), session.table(table))
+        _append_with_ids(scored.withColumn(MODEL, F.lit(model.version)), table, before.last_id)
 
         added = session.table(table).where(F.col("id") > before.last_id)
         count, frauds = F.count("*"), F.count_if("is_fraud")
@@ -96,31 +110,16 @@ def store_stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(added.select("transaction_id", *_prediction_columns()))
 
 
-def _append_scored(requests: DataFrame, model: FraudModel, table: str, known_id: int) -> None:
-    started = time.monotonic()
-    scored = materialize(
-        model.score(requests, "message_id").select(
-            "message_id", "transaction_id", *named(_prediction_columns())
-        )
-    )
-    elapsed_ms, now = round(1000 * (time.monotonic() - started)), utc_now()
-    newer = requests.sparkSession.table(table).where(F.col("id") > known_id)
+def _append_with_ids(scored: DataFrame, table: str, known_id: int) -> None:
+    newer = scored.sparkSession.table(table).where(F.col("id") > known_id)
     last_id = newer.agg(F.coalesce(F.max("id"), F.lit(known_id))).first()[0]
-    bookkeeping = {
-        MODEL: F.lit(model.version),
-        "processing_time_ms": F.lit(elapsed_ms),
-        "created_at": now,
-        "updated_at": now,
-    }
-    numbered = number_rows(scored, "id", ["message_id"], start=last_id + 1)
-    append_predictions(numbered.withColumns(bookkeeping), table)
+    numbered = number_rows(materialize(scored), "id", ["message_id"], start=last_id + 1)
+    now = utc_now()
+    append_predictions(numbered.withColumns({"created_at": now, "updated_at": now}), table)
 
 
 def _prediction_columns() -> dict[str, Column]:
-    def as_sent(path: str) -> Column:
-        return F.get_json_object("payload", f"$.transaction{path}")
-
-    def joined(first: Column, second: Column) -> Column:
+    def joined(first: str, second: str) -> Column:
         return F.concat(first, F.lit(", "), second)
 
     # Decisions are taken on the stored digits, so that a stored row never contradicts itself.
@@ -130,9 +129,9 @@ def _prediction_columns() -> dict[str, Column]:
         "amount": F.col("amt").cast("decimal(10,2)"),
         "merchant_name": F.col("merchant"),
         "category": F.col("category"),
-        "customer_location": joined(F.col("city"), F.col("state")),
-        "merchant_location": joined(as_sent(".merch_lat"), as_sent(".merch_long")),
-        "transaction_data": as_sent(""),
+        "customer_location": joined("city", "state"),
+        "merchant_location": joined("sent.merch_lat", "sent.merch_long"),
+        "transaction_data": F.get_json_object("payload", "$.transaction"),
         PROBABILITY: probability,
         "is_fraud": probability > LIVE_THRESHOLD,
         "risk_level": risk_level(probability),

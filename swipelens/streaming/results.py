@@ -31,7 +31,7 @@ def unanswered(batch: DataFrame, answers: BatchLog, batch_id: int) -> DataFrame:
     """
     lowest = batch.agg(F.min("message_id")).first()[0]
     answered = answers.read(before=batch_id).where(F.col("message_id") >= F.lit(lowest))
-    return batch.distinct().join(answered, "message_id", "left_anti")
+    return batch.dropDuplicates(["message_id"]).join(answered, "message_id", "left_anti")
 
 
 def answer_messages(messages: DataFrame, model: FraudModel) -> DataFrame:
@@ -39,11 +39,13 @@ def answer_messages(messages: DataFrame, model: FraudModel) -> DataFrame:
     checked = decode_requests(messages).withColumn("errors", transaction_errors())
     unreadable, scored = ~F.col("readable"), F.size("errors") == 0
     probability = F.when(scored, F.col(PROBABILITY))
+    outcome = F.when(unreadable, "unreadable").when(scored, "scored").otherwise("rejected")
+    reason = F.when(unreadable, "not_a_json_object").when(~scored, F.array_join("errors", ", "))
     return model.score(checked, "message_id").withColumns(
         {
             "result_channel": F.concat("channel_name", F.lit("_results")),
-            "outcome": F.when(unreadable, "unreadable").when(scored, "scored").otherwise("rejected"),
-            "reason": F.when(unreadable, "not_a_json_object").when(~scored, F.array_join("errors", ", ")),
+            "outcome": outcome,
+            "reason": reason,
             PROBABILITY: probability,
             "is_fraud": probability > DECISION_THRESHOLD,
             "risk_level": risk_level(probability),
@@ -98,7 +100,9 @@ def score_with_promoted_models(
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled history, then publish a result or an error for every message."""
     messages = stream_table(spark, data_dir, "stream_messages")
-    results = publish_results(messages, serving_model_for(spark, data_dir), new_folder(spark, "results"))
+    results = publish_results(
+        messages, serving_model_for(spark, data_dir), new_folder(spark, "results")
+    )
     return results.select(
         "message_id",
         "result_channel",

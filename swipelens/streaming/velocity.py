@@ -5,9 +5,10 @@ is kept in two tables instead, and each batch is worked through with sliced runn
 summary row per card, and the times of each card's last day of activity.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelens.concurrency import concurrently
 from swipelens.features.velocity import AGES, FIRST_GAP_HOURS, trailing_counts
 from swipelens.functions.numbers import holds, or_zero
 from swipelens.functions.times import MICROS_PER_HOUR, epoch_micros
@@ -23,7 +24,7 @@ from swipelens.streaming.runner import run_stream, stream_table
 FEATURES_SCHEMA = """row_id bigint, prior_count bigint, prior_amt_mean double,
     prior_amt_std double, is_late boolean, time_since_last_transaction double,
     transactions_last_hour bigint, transactions_last_day bigint"""
-CARDS_SCHEMA = f"cc_num string, rows bigint, amounts {Moments.TYPE}, latest bigint"
+CARDS_SCHEMA = f"cc_num string, rows bigint, amounts {Moments.TYPE}, latest bigint, active boolean"
 RECENT_SCHEMA = "cc_num string, time bigint, rows bigint"
 
 _CARD = ["cc_num"]
@@ -42,10 +43,18 @@ def track_velocity(transactions: DataFrame, output: str, interval: str | None =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         known_cards, known_times = cards.read(before=batch_id), recent.read(before=batch_id)
-        placed = materialize(_with_history(batch, known_cards))
-        features.write(_features(_with_trailing_counts(placed, known_times)), batch_id)
-        updated = cards.write(_updated_cards(batch, known_cards), batch_id)
-        recent.write(_still_recent(batch, known_times, updated), batch_id)
+        updated, placed = concurrently(
+            spark,
+            lambda: cards.write(_updated_cards(batch, known_cards), batch_id),
+            lambda: materialize(_with_history(batch, known_cards)),
+        )
+        times = _times_with_cards(batch, known_times, updated)
+        counted = _with_trailing_counts(placed, times.where(F.col("active") & ~F.col("is_new")))
+        concurrently(
+            spark,
+            lambda: features.write(_features(counted), batch_id),
+            lambda: recent.write(times.where(_is_still_recent()), batch_id),
+        )
 
     run_stream(arrivals, process, output, interval)
     return features.read()
@@ -62,7 +71,9 @@ def _summary() -> dict[str, Sum | Moments | Max]:
 
 
 def _merge_known(rows: DataFrame) -> DataFrame:
-    merged = {name: part.merge(F.col("known")[name], F.col(name)) for name, part in _summary().items()}
+    merged = {
+        name: part.merge(F.col("known")[name], F.col(name)) for name, part in _summary().items()
+    }
     return rows.withColumns(merged).drop("known")
 
 
@@ -77,15 +88,21 @@ def _with_history(batch: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def _updated_cards(batch: DataFrame, cards: DataFrame) -> DataFrame:
+    """Every card's summary after the batch; ``active`` marks the cards that are in it."""
     added = batch.groupBy(*_CARD).agg(*named({n: part.of_rows() for n, part in _summary().items()}))
-    return _merge_known(added.join(_as_known(cards), _CARD, "full"))
+    both = added.join(_as_known(cards), _CARD, "full")
+    return _merge_known(both.withColumn("active", F.col("rows").isNotNull()))
+
+
+def _times_with_cards(batch: DataFrame, recent: DataFrame, cards: DataFrame) -> DataFrame:
+    new = batch.groupBy(*_CARD, "time").count().withColumn("is_new", F.lit(True))
+    times = recent.withColumn("is_new", F.lit(False)).union(new)
+    return attach(times, cards.select(*_CARD, "latest", "active"), _CARD, "time")
 
 
-def _still_recent(batch: DataFrame, recent: DataFrame, cards: DataFrame) -> DataFrame:
-    """The times that can still fall into the trailing periods of a row that is not late."""
-    times = recent.union(batch.groupBy(*_CARD, "time").count())
-    dated = attach(times, cards.select(*_CARD, "latest"), _CARD, "time")
-    return dated.where(F.col("time") + max(AGES.values()) > F.col("latest"))
+def _is_still_recent() -> Column:
+    """Whether a time can still fall into a trailing period of a row that is not late."""
+    return F.col("time") + max(AGES.values()) > F.col("latest")
 
 
 def _with_trailing_counts(placed: DataFrame, recent: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def _with_trailing_counts(placed: DataFrame, recent: DataFrame) -> DataFrame:
     """
     time, clock, age = F.col("time"), F.col("clock"), F.col("age")
     arrived = placed.withColumns({"clock": F.greatest(time, "latest"), "weight": F.lit(1)})
-    earlier = recent.join(placed.select(*_CARD).distinct(), _CARD, "left_semi").select(
+    earlier = recent.select(
         *_CARD,
         time,
         time.alias("clock"),
