@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swipelens.evaluation.metrics import HEADLINE_METRICS, evaluate
 from swipelens.evaluation.scores import BY_MODEL, MODEL, read_holdout
+from swipelens.functions.numbers import deviation
 from swipelens.operators.sampling import SAMPLE_NO, repeated_samples
 from swipelens.operators.selection import stacked
 from swipelens.sources.tables import LABEL
@@ -26,11 +27,11 @@ def measure_stability(
         {
             "metric": F.lit(metric),
             "mean_value": F.avg(column),
-            "std_value": F.stddev_pop(column),
+            "std_value": deviation(column, population=True),
             "min_value": F.min(column),
             "max_value": F.max(column),
             "variation": F.when(F.avg(column) == 0, 0.0).otherwise(
-                F.stddev_pop(column) / F.avg(column)
+                deviation(column, population=True) / F.avg(column)
             ),
         }
         for metric, column in HEADLINE_METRICS.items()

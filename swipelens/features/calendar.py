@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelens.functions.json_text import literal
 from swipelens.functions.numbers import clamp, flag
 from swipelens.functions.times import (
     completed_years,
@@ -58,7 +59,7 @@ def calendar_columns() -> dict[str, Column]:
         for wave in (math.sin, math.cos):
             # So few values occur that looking them up beats computing and rounding each row's.
             table = [round(wave(math.tau * step / period), 9) + 0.0 for step in range(period + 1)]
-            columns[f"{field}_{wave.__name__}"] = F.get(F.lit(table), columns[field])
+            columns[f"{field}_{wave.__name__}"] = literal(table, "array<double>")[columns[field]]
     return columns
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelens.functions.numbers import flag, is_whole, or_zero
+from swipelens.functions.json_text import literal
+from swipelens.functions.numbers import deviation, flag, is_whole, or_zero
 from swipelens.operators.lookup import attach
 from swipelens.operators.quantiles import VALUE, WEIGHT, with_ranks
 from swipelens.operators.selection import named, stacked
@@ -34,17 +35,17 @@ def core_statistics() -> Wanted:
     """The table statistics that ``core_columns`` needs."""
     return {
         "amt_mean": F.avg("amt"),
-        "amt_std": F.stddev_samp("amt"),
+        "amt_std": deviation("amt"),
         "amt_p90": Quantile("amt", 0.9),
         "city_pop_mean": F.avg("city_pop"),
-        "city_pop_std": F.stddev_samp("city_pop"),
+        "city_pop_std": deviation("city_pop"),
         "city_pop_p80": Quantile("city_pop", 0.8),
     }
 
 
 def core_columns(stats: Statistics) -> dict[str, Column]:
     amount, population = F.col("amt"), F.col("city_pop")
-    risks = F.map_from_arrays(F.lit(list(CATEGORY_RISK)), F.lit(list(CATEGORY_RISK.values())))
+    risks = literal(CATEGORY_RISK, "map<string, int>")
     return {
         "amt_log": F.log1p(amount),
         "amt_sqrt": F.when(amount >= 0, F.sqrt(amount)),

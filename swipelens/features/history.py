@@ -33,8 +33,7 @@ _TIMELINE = ("_time", ROW_ID)
 
 def add_card_history(transactions: DataFrame, year: int = AS_OF.year) -> DataFrame:
     """Add the gap to the card's previous payment, its spending level, age and calendar fields."""
-    timed = _with_sortable_time(transactions)
-    time = F.when(F.col(TIME).isNotNull(), F.col("_time"))
+    timed, time = _with_micros(transactions), F.col("_time")
     slices = Slices.fit(timed, ["cc_num"], _TIMELINE)
     placed = running(timed, slices, {"_previous": Max(time)}, {"_amounts": Moments("amt")})
 
@@ -56,7 +55,7 @@ def add_past_only(transactions: DataFrame) -> DataFrame:
 
     A model trained on these sees neither the future nor the label it is asked to predict.
     """
-    rows = timed = _with_sortable_time(transactions)
+    rows = timed = _with_micros(transactions)
     for entity, (key, figures) in PAST_ONLY.items():
         in_history = F.col(key).isNotNull() & F.col(TIME).isNotNull()
         amount, label = F.when(in_history, F.col("amt")), F.when(in_history, F.col(LABEL))
@@ -86,8 +85,8 @@ def past_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_past_only(read_transactions(spark, data_dir)).select(ROW_ID, *PAST_ONLY_FEATURES)
 
 
-def _with_sortable_time(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("_time", F.coalesce(epoch_micros(F.col(TIME)), F.lit(0)))
+def _with_micros(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("_time", epoch_micros(F.col(TIME)))
 
 
 def _prior_figures(in_history: Column) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def _without_exponent(token: Column) -> Column:
     )
 
 
+def literal(value: Any, data_type: str) -> Column:
+    """A constant array or map, handed to Spark in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def literal_rows(rows: Iterable[Mapping], fields: str) -> Column:
     """A constant array of structs with the given fields, such as ``"name string, size int"``."""
-    return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
+    return literal(list(rows), f"array<struct<{fields}>>")

@@ -55,6 +55,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return or_zero(F.try_divide(numerator, denominator))
 
 
+def deviation(column: str, population: bool = False) -> Column:
+    """The standard deviation, made exactly 0 for a constant so that it is safe to divide by."""
+    spread = F.stddev_pop(column) if population else F.stddev_samp(column)
+    return spread * flag(F.min(column) < F.max(column))
+
+
 def decimal_ratio(total: Column, count: Column) -> Column:
     """The quotient in decimal arithmetic, so that rounding it treats exact halves correctly."""
     return F.try_divide(total.cast("decimal(26,6)"), count)

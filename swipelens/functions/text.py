@@ -32,7 +32,8 @@ def percent(share: Column, decimals: int = 2) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+    names = (F.when(test, name).otherwise("") for name, test in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def quotes_are_closed(line: Column) -> Column:

@@ -14,6 +14,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
@@ -51,11 +52,11 @@ def parse_clock_time(text: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    return ((time - moment(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", time - moment(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_epoch_micros(micros: Column) -> Column:
-    return moment(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return moment(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def truncate(time: Column, grain: str) -> Column:

@@ -32,12 +32,15 @@ class Scaler:
 
     def scaled(self, column: str, method: str) -> Column:
         """The scaled value, unclipped. A column that was constant is shifted but not divided."""
-        fitted = {name: F.lit(v).cast("double") for name, v in self.statistics[column].items()}
-        origin, unit = {
-            MIN_MAX: (fitted["min"], fitted["max"] - fitted["min"]),
-            STANDARD: (fitted["mean"], fitted["std"]),
-        }[method]
-        return (F.col(column) - origin) / F.when(unit == 0, 1.0).otherwise(unit)
+        origin = self.statistics[column]["min" if method == MIN_MAX else "mean"]
+        return (F.col(column) - F.lit(origin)) / self.unit(column, method)
+
+    def unit(self, column: str, method: str | None) -> float:
+        """How much of the column makes one scaled unit."""
+        fitted = self.statistics[column]
+        if method is None or fitted["min"] == fitted["max"]:
+            return 1.0
+        return float(fitted["max"] - fitted["min"]) if method == MIN_MAX else fitted["std"]
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

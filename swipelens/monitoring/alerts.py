@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from swipelens.evaluation.ledger import current_entries
 from swipelens.evaluation.scores import MODEL
+from swipelens.functions.json_text import literal
 from swipelens.functions.numbers import decimal_ratio, holds
 from swipelens.functions.times import utc_now
 from swipelens.monitoring.health import SLOW_MS
@@ -52,8 +53,7 @@ METRIC_LIMITS = (
 
 
 def severity(alert_type: Column) -> Column:
-    known = F.map_from_arrays(F.lit(list(SEVERITIES)), F.lit(list(SEVERITIES.values())))
-    return F.coalesce(known[alert_type], F.lit("low"))
+    return F.coalesce(literal(SEVERITIES, "map<string, string>")[alert_type], F.lit("low"))
 
 
 def verdict() -> Column:

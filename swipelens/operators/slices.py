@@ -28,7 +28,7 @@ _KEY, _POSITION = "_key", "_position"
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the groups named by ``keys`` are cut along the non-null ``order`` columns.
+    """Where the groups named by ``keys`` are cut along the ``order`` columns.
 
     Each cut is the hash of a key followed by values of the order columns, which must be whole
     numbers, doubles or text. There are at most ``MAX_SLICES`` cuts.
@@ -52,7 +52,7 @@ class Slices:
         positions = frame.select(_key_hash(keys).alias(_KEY), *order)
         sample = positions.sample(min(1.0, SAMPLES_PER_SLICE * slices / rows), seed=0).collect()
         step = len(sample) // slices + 1
-        groups = groupby(sorted(sample), key=itemgetter(0))
+        groups = groupby(sorted(sample, key=_nulls_first), key=itemgetter(0))
         return cls(keys, order, [cut for _, group in groups for cut in list(group)[step::step]])
 
     def is_split(self) -> Column:
@@ -96,5 +96,9 @@ class Slices:
         return Window.partitionBy(*self.keys, SLICE)
 
 
+def _nulls_first(position: Row) -> list[tuple]:
+    return [(value is not None, value) for value in position]
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)

@@ -25,6 +25,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path`` besides the parts, partitions and markers of a write."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.isDirectory(location):
+        return file_system.exists(location)
+    written = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*,*=*}")
+    return len(file_system.listStatus(location, written)) < len(file_system.listStatus(location))
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that is the source, holds it or lies inside it."""
     read, written = (

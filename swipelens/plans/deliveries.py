@@ -16,7 +16,7 @@ from swipelens.operators.selection import stacked
 from swipelens.quality.cleaning import clean
 from swipelens.quality.validation import InvalidInput, validate_files
 from swipelens.scratch import materialize, new_folder, temporary_tables
-from swipelens.sources.deliveries import Delivery
+from swipelens.sources.deliveries import Delivery, with_types
 from swipelens.sources.files import export
 from swipelens.sources.tables import ROW_ID, read_table
 
@@ -31,14 +31,14 @@ def prepare_delivery(lines: DataFrame, output: str) -> DataFrame:
     Returns one row per file and stage reached, with the rows that left the stage.
     """
     delivery = Delivery(lines)
-    records = materialize(delivery.records().withColumnRenamed("line_id", ROW_ID))
-    verdicts = materialize(validate_files(delivery.headers, records))
+    fields = materialize(delivery.fields().withColumnRenamed("line_id", ROW_ID))
+    verdicts = materialize(validate_files(delivery.headers, fields))
     found, passed = verdicts.agg(F.count("*"), F.count_if("passed")).first()
     if not passed:
         raise InvalidInput(f"None of the {found} delivered files passed validation")
 
     with temporary_tables(lines.sparkSession):
-        judged = attach(records, verdicts.select(*_FILE, "passed"), _FILE, ROW_ID)
+        judged = attach(with_types(fields), verdicts.select(*_FILE, "passed"), _FILE, ROW_ID)
         cleaned = clean(judged.where("passed").drop("passed"), by=_FILE).rows
         exported = export(add_features(materialize(cleaned), by=_FILE), output)
     log.info("Found %d files, processed %d and wrote %d rows", found, passed, exported.count())

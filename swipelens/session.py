@@ -1,10 +1,17 @@
-"""Session creation and the two settings that tune the library."""
+"""Session creation and the settings that tune the library."""
 
 from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.swipelens.minSliceRows"
 BROADCAST_BYTES = "spark.swipelens.broadcastBytes"
 
+_PREFERRED_SETTINGS = {
+    # The JVM never compiles longer methods, which halves the speed of wide feature projections.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Otherwise JSON that names a member twice cannot be read as a variant.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 
 def build_session(app_name: str = "swipelens", **config: str) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from spark-submit."""
@@ -13,7 +20,15 @@ def build_session(app_name: str = "swipelens", **config: str) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(app_name).config(map=defaults | config).getOrCreate()
+    return tuned(SparkSession.builder.appName(app_name).config(map=defaults | config).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with the library's preferred settings wherever its owner has chosen none."""
+    for name, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def min_slice_rows(spark: SparkSession) -> int:

@@ -5,6 +5,8 @@ A delivery is a table of lines: ``line_id``, ``file_name`` and ``line_text``, wh
 matched to each file's own header here. Lines are parsed where they lie, however large a file is.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +73,8 @@ class Delivery:
             body, "fields", F.when(quotes_are_closed(line), csv_fields(line))
         )
 
-    def records(self) -> DataFrame:
-        """The well-formed lines as typed transactions, with ``line_id`` and ``file_name``."""
+    def fields(self) -> DataFrame:
+        """The well-formed lines with one text column per transaction column, null if empty."""
         fields = {
             column: F.get("fields", F.col("positions")[index])
             for index, column in enumerate(FIELD_NAMES)
@@ -81,15 +83,30 @@ class Delivery:
             self._body.where(_fault().isNull())
             .select("line_id", "file_name", *named(fields))
             .withColumns({name: csv_value(F.col(name)) for name in fields})
-            .withColumns({name: _typed(F.col(name), TRANSACTION_TYPES[name]) for name in fields})
         )
 
+    def records(self) -> DataFrame:
+        """The well-formed lines as typed transactions, with ``line_id`` and ``file_name``."""
+        return with_types(self.fields())
+
     def malformed(self) -> DataFrame:
         """The lines that are not records, each with the reason."""
         faults = self._body.select("line_id", "file_name", "line_text", _fault().alias("reason"))
         return faults.where(F.col("reason").isNotNull())
 
 
+def with_types(fields: DataFrame) -> DataFrame:
+    """Give the text fields of records their declared types; what does not fit becomes null."""
+    parsers = {
+        "timestamp_ntz": parse_time,
+        "double": parse_double,
+        "int": partial(parse_whole, data_type="int"),
+        "bigint": partial(parse_whole, data_type="bigint"),
+    }
+    typed = {name: kind for name, kind in TRANSACTION_TYPES.items() if kind in parsers}
+    return fields.withColumns({name: parsers[kind](F.col(name)) for name, kind in typed.items()})
+
+
 def ingest(lines: DataFrame, output: str) -> DataFrame:
     """Write a delivery's ``transactions`` and its ``quarantine`` under ``output``."""
     delivery = Delivery(lines)
@@ -109,14 +126,3 @@ def _fault() -> Column:
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
-
-
-def _typed(text: Column, data_type: str) -> Column:
-    match data_type:
-        case "timestamp_ntz":
-            return parse_time(text)
-        case "double":
-            return parse_double(text)
-        case "int" | "bigint":
-            return parse_whole(text, data_type)
-    return text

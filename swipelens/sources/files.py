@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
@@ -13,8 +13,9 @@ from swipelens.concurrency import concurrently
 from swipelens.functions.numbers import finite, parse_double, parse_whole
 from swipelens.functions.times import from_epoch_micros, parse_clock_time
 from swipelens.operators.selection import small_frame
-from swipelens.paths import exists
+from swipelens.paths import exists, holds_other_files
 from swipelens.scratch import materialize
+from swipelens.session import tuned
 from swipelens.sources.tables import FIELD_NAMES, LABEL, ROW_ID, TRANSACTION_TYPES
 
 FORMATS = ("csv", "json", "parquet")
@@ -46,8 +47,7 @@ def load_transactions(spark: SparkSession, path: str, **options: str) -> DataFra
     if not exists(spark, path):
         raise FileNotFoundError(f"Cannot load {path}: it does not exist")
     defaults = {"csv": CSV_OPTIONS, "json": {"primitivesAsString": True}, "parquet": {}}
-    raw = spark.read.options(**defaults[file_format] | options).format(file_format).load(path)
-    typed = conform(raw)
+    typed = conform(tuned(spark).read.load(path, file_format, **defaults[file_format] | options))
     if file_format == "parquet" and ROW_ID in typed.columns:
         return typed
     return store_with_row_ids(typed)
@@ -98,13 +98,13 @@ def with_absent_columns(transactions: DataFrame) -> DataFrame:
     )
 
 
-def export(frame: DataFrame, path: str) -> DataFrame:
+def export(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV if the path ends in ``.csv`` and Parquet otherwise, replacing an earlier export.
 
     Returns the exported rows as read back.
     """
     file_format, options = ("csv", CSV_OPTIONS) if extension(path) == "csv" else ("parquet", {})
-    frame.write.mode("overwrite").options(**options).format(file_format).save(path)
+    _replacing(frame, path).options(**options).save(path, file_format, partitionBy=[*partition_by])
     reader = frame.sparkSession.read.schema(frame.schema).options(**options, multiLine=True)
     return reader.format(file_format).load(path)
 
@@ -118,13 +118,20 @@ def export_all(frames: Mapping[str, DataFrame], output: str) -> list[DataFrame]:
 def write_json(spark: SparkSession, document: Mapping, path: str) -> None:
     """Write one small JSON document to any file system that Spark can reach."""
     text = small_frame(spark, [{"value": json.dumps(document, default=str)}], "value string")
-    text.write.mode("overwrite").text(path)
+    _replacing(text, path).text(path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first().value)
 
 
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace earlier output at ``path``, but nothing else that lies there."""
+    if holds_other_files(frame.sparkSession, path):
+        raise FileExistsError(f"Cannot write to {path}: it holds files that are not an export")
+    return frame.write.mode("overwrite")
+
+
 def _convert(name: str, found: DataType, wanted: str) -> Column:
     value, text = F.col(name), F.col(name).cast("string")
     if wanted == "double":

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelens.session import tuned
+
 ROW_ID = "row_id"
 TIME = "trans_date_trans_time"
 LABEL = "is_fraud"
@@ -82,7 +84,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return tuned(spark).read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

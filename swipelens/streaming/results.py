@@ -20,7 +20,9 @@ from swipelens.streaming.runner import run_stream, stream_table
 
 RESULTS_SCHEMA = """message_id bigint, transaction_id string, outcome string, reason string,
     fraud_probability double, is_fraud boolean, risk_level string, model_version string,
-    scored_at timestamp_ntz, payload string, result_channel string"""
+    scored_at timestamp_ntz, payload string, result_channel string, channel string"""
+# Senders name their channels freely, so a channel's folder gets a plain name of limited length.
+MAX_FOLDER_NAME = 100
 SWAP_SCHEMA = "message_id bigint, model_version string, fraud_probability double, is_fraud boolean"
 
 
@@ -39,11 +41,13 @@ def answer_messages(messages: DataFrame, model: FraudModel) -> DataFrame:
     checked = decode_requests(messages).withColumn("errors", transaction_errors())
     unreadable, scored = ~F.col("readable"), F.size("errors") == 0
     probability = F.when(scored, F.col(PROBABILITY))
+    channel = F.concat("channel_name", F.lit("_results"))
     outcome = F.when(unreadable, "unreadable").when(scored, "scored").otherwise("rejected")
     reason = F.when(unreadable, "not_a_json_object").when(~scored, F.array_join("errors", ", "))
     return model.score(checked, "message_id").withColumns(
         {
-            "result_channel": F.concat("channel_name", F.lit("_results")),
+            "result_channel": channel,
+            "channel": F.left(F.regexp_replace(channel, r"[^\w.-]", "_"), F.lit(MAX_FOLDER_NAME)),
             "outcome": outcome,
             "reason": reason,
             PROBABILITY: probability,
@@ -61,7 +65,7 @@ def publish_results(
     """Answer a stream of messages with a saved model, filing each under its result channel."""
     spark = messages.sparkSession
     model = FraudModel.load(spark, model_folder)
-    results = BatchLog(spark, f"{output}/results", RESULTS_SCHEMA, ["result_channel"])
+    results = BatchLog(spark, f"{output}/results", RESULTS_SCHEMA, ["channel"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         results.write(answer_messages(unanswered(batch, results, batch_id), model), batch_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelens.paths import is_file
 from swipelens.scratch import temporary_tables
+from swipelens.session import tuned
 from swipelens.sources.tables import SCHEMAS, table_path
 
 
@@ -22,7 +23,7 @@ def read_stream(
         # The file source follows folders and patterns only, so a file is named by a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(path)
+    return tuned(spark).readStream.schema(SCHEMAS[table]).options(**limit).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

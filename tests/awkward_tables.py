@@ -156,7 +156,8 @@ def _files(rng, transactions):
     lines = [(name, _csv_line(header)) for name, header in headers.items()]
     for row in transactions:
         name = rng.choice(["indexed.csv", *list(headers)[:-1]])
-        values = row | {"gender": None} if name == "sparse.csv" else row
+        unusable = {"gender": None, "long": "N/A", TIME: "soon", "is_fraud": "?", "city_pop": 1.5}
+        values = row | unusable if name == "sparse.csv" else row
         fields = [values.get(column_of.get(field), "1") for field in headers[name]]
         line = _csv_line(rng.choice(junk) if rng.random() < 0.03 else field for field in fields)
         broken = (

@@ -6,10 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 
 from swipelens.features.builder import NAMED_FEATURES, add_features
+from swipelens.features.core import core_columns, core_statistics
 from swipelens.features.entities import CARD
 from swipelens.features.history import card_history_features
 from swipelens.features.location import geo_features
 from swipelens.features.velocity import add_velocity, card_velocity_features
+from swipelens.learning.scaling import STANDARD, Scaler
+from swipelens.operators.statistics import table_statistics
 from tests.support import by_key, frame_of, payments, physical_plan
 
 
@@ -39,6 +42,14 @@ def test_features_of_two_known_payments(spark):
     assert len(NAMED_FEATURES) == 42 and set(NAMED_FEATURES) <= first.keys()
 
 
+def test_a_constant_has_no_z_score_however_it_is_partitioned(spark):
+    rows = frame_of(spark, "card_transactions", payments(*[{"amt": 0.1}] * 100)).repartition(7)
+    stats = table_statistics(rows, core_statistics())
+    assert rows.select(core_columns(stats)["amt_zscore"]).distinct().collect() == [(None,)]
+    scaled = Scaler.fit(rows, ["amt"]).scaled("amt", STANDARD)
+    assert rows.select(scaled).first()[0] == pytest.approx(0)
+
+
 def test_trailing_periods_include_their_start_but_not_the_same_instant(spark):
     start = datetime(2024, 1, 1)
     times = [start + timedelta(seconds=seconds) for seconds in (0, 0, 3600, 3600.000001, 86_400)]

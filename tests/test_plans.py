@@ -114,7 +114,7 @@ def test_each_delivered_file_is_prepared_as_if_it_were_alone(spark, awkward_dir,
     assert {row.file_name: row.message for row in report if not row.success} == {
         "bare.csv": "no records",
         "short.csv": "missing columns: is_fraud, lat",
-        "sparse.csv": "mostly empty columns: gender",
+        "sparse.csv": "mostly empty columns: gender, long",
     }
 
 

@@ -93,7 +93,7 @@ def test_refused_requests_are_quarantined_with_their_payload(spark, awkward_dir,
 def test_fingerprints_ignore_spelling_but_not_content(spark):
     groups = [
         ['{"a":100,"b":"é"}', '{ "b" : "\\u00e9", "a": 100.00 }', '{"\\u0061":1e2,"b":"é"}'],
-        ['{"a":"100","b":"é"}'],
+        ['{"a":"100","b":"é"}', '{"a":"1","a":"100","b":"é"}'],
         ['{"a":100,"b":"é","c":null}'],
         ['{"n":{"x":1,"y":[0.0000001,0]}}', '{"n":{"y":[1e-7,-0.0],"x":1.0}}'],
         ['{"n":12345678901234567890}'],

@@ -25,6 +25,15 @@ def test_an_export_loads_back_unchanged(spark, awkward_dir, tmp_path, name):
     assert_same_rows(rows_of(load_transactions(spark, path)), rows_of(transactions), tolerance=0)
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            export(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_foreign_files_get_standard_names_and_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",first,amt,zip,is_fraud,note\n0,Ada,N/A,00123,1.0,hi\n")
     record = {"first": "Ada", "amt": "x", "zip": "00123", "is_fraud": True, "note": "hi"}
