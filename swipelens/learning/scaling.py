@@ -30,10 +30,11 @@ class Scaler:
         }
         return cls(training.agg(*named(summaries)).first().asDict(recursive=True))
 
-    def scaled(self, column: str, method: str) -> Column:
+    def scaled(self, column: str, method: str, value: Column | None = None) -> Column:
         """The scaled value, unclipped. A column that was constant is shifted but not divided."""
         origin = self.statistics[column]["min" if method == MIN_MAX else "mean"]
-        return (F.col(column) - F.lit(origin)) / self.unit(column, method)
+        value = F.col(column).cast("double") if value is None else value
+        return (value - F.lit(origin)) / self.unit(column, method)
 
     def unit(self, column: str, method: str | None) -> float:
         """How much of the column makes one scaled unit."""

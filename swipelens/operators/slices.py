@@ -20,7 +20,7 @@ from swipelens.session import min_slice_rows, shuffle_partitions
 
 SLICE = "_slice"
 MAX_SLICES = 16_384
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 SAMPLES_PER_SLICE = 20
 
 _KEY, _POSITION = "_key", "_position"

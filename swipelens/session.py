@@ -1,5 +1,8 @@
 """Session creation and the settings that tune the library."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.swipelens.minSliceRows"
@@ -31,6 +34,22 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """Groups smaller than this are not worth splitting over several tasks."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))

@@ -119,6 +119,11 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(read_table(spark, data_dir, "transaction_files"), new_folder(spark, "ingested"))
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered lines that are not records, so that the sender can correct them."""
+    return Delivery(read_table(spark, data_dir, "transaction_files")).malformed()
+
+
 def _fault() -> Column:
     found, expected = F.size("fields"), F.col("field_count")
     return (

@@ -51,7 +51,7 @@ def feed_dashboard(
 ) -> DataFrame:
     """Keep ``transactions``, the ``newest`` 100 and the 24-hour ``figures`` under ``output``."""
     spark = messages.sparkSession
-    model = FraudModel.load(spark, model_folder)
+    model = FraudModel.load_for_stream(spark, model_folder)
     stored = BatchLog(spark, f"{output}/transactions", MASKED_SCHEMA, ["received_date"])
     newest = Snapshots(spark, f"{output}/newest", MASKED_SCHEMA)
     figures = Snapshots(spark, f"{output}/figures", FIGURES_SCHEMA)

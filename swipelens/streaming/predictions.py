@@ -62,7 +62,7 @@ def store_predictions(
     ids above those of the last finished batch, so the totals count them exactly once too.
     """
     spark = messages.sparkSession
-    model = FraudModel.load(spark, model_folder)
+    model = FraudModel.load_for_stream(spark, model_folder)
     create_if_absent(spark, table, f"{output}/predictions")
     progress = Snapshots(spark, f"{output}/progress", PROGRESS_SCHEMA)
     if progress.latest_version() is None:

@@ -64,7 +64,7 @@ def publish_results(
 ) -> DataFrame:
     """Answer a stream of messages with a saved model, filing each under its result channel."""
     spark = messages.sparkSession
-    model = FraudModel.load(spark, model_folder)
+    model = FraudModel.load_for_stream(spark, model_folder)
     results = BatchLog(spark, f"{output}/results", RESULTS_SCHEMA, ["channel"])
 
     def process(batch: DataFrame, batch_id: int) -> None:

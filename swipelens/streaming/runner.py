@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelens.paths import is_file
 from swipelens.scratch import temporary_tables
-from swipelens.session import tuned
+from swipelens.session import settings, tuned
 from swipelens.sources.tables import SCHEMAS, table_path
 
+# The aggregating streams hold a row per risk level, minute or hour. Spreading those over a large
+# cluster's shuffle partitions would commit thousands of nearly empty state stores per batch.
+STATE_PARTITIONS = 4
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -48,13 +52,16 @@ def run_stream(
             process(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(process_and_tidy)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the settings that it starts with.
+    state_layout = {} if mode == "append" else {"spark.sql.shuffle.partitions": STATE_PARTITIONS}
+    with settings(stream.sparkSession, state_layout):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -3,9 +3,9 @@ import os
 import pytest
 
 from swipelens.learning.training import serving_model_for
-from swipelens.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from swipelens.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session, settings
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

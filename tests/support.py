@@ -3,7 +3,7 @@
 import io
 import json
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -156,17 +156,6 @@ def auc_of(rows, score="fraud_probability"):
     return pairwise_auc([row["is_fraud"] for row in rows], [row[score] for row in rows])
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def _types(table):
     return {
         field.name: f"list of {field.type.value_type}" if pa.types.is_list(

@@ -113,6 +113,15 @@ def test_a_saved_model_scores_raw_transactions_as_in_training(
     assert model.metadata["candidates"]["random_forest"]["test"]["auc_score"] > 0.85
 
 
+def test_a_saved_history_model_is_neither_replaced_nor_streamed(
+    spark, training, transactions, model_folder
+):
+    with pytest.raises(FileExistsError):
+        train(transactions, HISTORY_CONTEST, model_folder)
+    with pytest.raises(ValueError, match="card histories"):
+        FraudModel.load_for_stream(spark, model_folder)
+
+
 def test_later_labels_and_row_order_change_no_probability(training, transactions):
     label = F.col("is_fraud")
     flipped = transactions.withColumn(

@@ -7,12 +7,13 @@ from collections import defaultdict
 
 import pytest
 
+from swipelens.definitions import sql_definition
 from swipelens.quality.assessment import assess_quality
-from swipelens.quality.cleaning import clean
+from swipelens.quality.cleaning import clean, cleaning_report
 from swipelens.quality.profile import approx_column_profile, column_profile
 from swipelens.quality.requests import fingerprint_requests, request_fingerprints, validate_requests
 from swipelens.sources.tables import TRANSACTION_TYPES, read_table
-from tests.support import by_key, frame_of, payments, requests_in, stored_rows, table_of
+from tests.support import by_key, frame_of, payments, requests_in, run_sql, stored_rows, table_of
 
 
 def test_cleaning_reports_what_it_did_and_carries_other_columns(spark):
@@ -20,7 +21,7 @@ def test_cleaning_reports_what_it_did_and_carries_other_columns(spark):
     flawed = [{"trans_num": "t0"}, {"lat": 95.0}, {"amt": None}, {"amt": -12.0}, {"amt": 900.0}]
     rows = frame_of(spark, "card_transactions", payments(*ordinary, *flawed))
     cleaning = clean(rows.selectExpr("*", "'kept' AS `odd.name`"))
-    assert cleaning.report() == {
+    assert cleaning.report().first().asDict() == {
         "duplicates_removed": 1,
         "bad_coordinates_removed": 1,
         "rows_filled": 1,
@@ -31,6 +32,13 @@ def test_cleaning_reports_what_it_did_and_carries_other_columns(spark):
     assert cleaning.rows.columns == [*rows.columns, "odd.name"]
 
 
+def test_the_cleaning_report_accounts_for_every_row(spark, awkward_dir):
+    report = cleaning_report(spark, awkward_dir).first()
+    removed = report.duplicates_removed + report.bad_coordinates_removed
+    assert report.rows_kept == run_sql(sql_definition("cleaned_rows"), awkward_dir).num_rows
+    assert report.rows_kept + removed == len(stored_rows(awkward_dir, "card_transactions"))
+
+
 @pytest.mark.parametrize(("rows", "filled"), [(10, None), (11, 40.7128)])
 def test_coordinates_are_filled_only_below_a_tenth_missing(spark, rows, filled):
     transactions = frame_of(spark, "card_transactions", payments({"lat": None}, *[{}] * (rows - 1)))

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelens.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
+from swipelens.session import settings
 from swipelens.sources.database import load_query
-from swipelens.sources.deliveries import ingest, read_lines
+from swipelens.sources.deliveries import ingest, quarantined_lines, read_lines
 from swipelens.sources.files import conform, export, load_first_available, load_transactions
 from swipelens.sources.stores import AppendOnlyTable, BatchLog, Snapshots
 from swipelens.sources.tables import read_table, read_transactions
-from tests.support import assert_same_rows, by_key, rows_of, settings, stored_rows, table_of
+from tests.support import assert_same_rows, by_key, rows_of, stored_rows, table_of
 
 
 @pytest.mark.parametrize("name", ["out.csv", "out.parquet"])
@@ -85,6 +86,7 @@ def test_every_line_is_a_header_a_record_or_quarantined(spark, awkward_dir, tmp_
     }
     accounted = [*headers.values(), *by_key(records, "line_id"), *quarantined]
     assert sorted(accounted) == sorted(line["line_id"] for line in lines)
+    assert by_key(quarantined_lines(spark, awkward_dir), "line_id") == quarantined
     reasons = {line["reason"] for line in quarantined.values()}
     assert reasons == {"unclosed_quote", "too_few_fields", "too_many_fields"}
 
