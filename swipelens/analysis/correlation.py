@@ -1,59 +1,67 @@
 """Pearson correlations in which each pair uses all rows where both of its values are known."""
 
-from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelens.features.age import AGE, with_age
 from swipelens.features.location import distance_km
-from swipelens.functions.json_text import literal_rows
-from swipelens.functions.numbers import clamp, holds, or_zero
+from swipelens.functions.numbers import clamp, holds
 from swipelens.operators.selection import named, small_frame
-from swipelens.operators.statistics import table_statistics
 from swipelens.sources.tables import LABEL, TIME, read_transactions
 
 STRONG_CORRELATION = 0.7
 
+_PAIR = "column_a string, column_b string"
+_PAIR_SUMS = f"""{_PAIR}, rows double, product double,
+    a_sum double, a_squares double, a_min double, a_max double,
+    b_sum double, b_squares double, b_min double, b_max double"""
+
 
 def correlate(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair of columns; the correlation is null if either is constant on the pair.
 
-    Rows are summed once per pattern of missing values, and each pair then adds up the patterns
-    that have both of its values. Values are centred first, to keep the sums of products exact
-    enough for columns that vary little around a large mean.
+    Every task reduces its rows to a few sums per pair with matrix products. Values are centred
+    first, to keep those sums exact enough for columns that vary little around a large mean.
     """
     names = sorted(columns)
-    numbers = table.select(
-        *(F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(names))
-    )
-    slots = numbers.columns
-    means = table_statistics(numbers, {slot: F.avg(slot) for slot in slots})
-    centred = numbers.withColumns({slot: F.col(slot) - means[slot] for slot in slots})
-
-    products = list(combinations_with_replacement(range(len(names)), 2))
-    patterns = centred.groupBy(*(F.col(slot).isNull() for slot in slots)).agg(
-        F.count("*").alias("rows"),
-        *(F.array(*map(total, slots)).alias(total.__name__) for total in (F.sum, F.min, F.max)),
-        F.array(*(F.expr(f"sum(x{a} * x{b})") for a, b in products)).alias("product"),
-    )
-    pairs = [
-        {"column_a": names[a], "column_b": names[b], "a": a, "b": b}
-        | {"aa": products.index((a, a)), "ab": products.index((a, b)), "bb": products.index((b, b))}
-        for a, b in combinations(range(len(names)), 2)
-    ]
-    pair_names = "column_a string, column_b string"
-    indexed = literal_rows(pairs, f"{pair_names}, a int, b int, aa int, ab int, bb int")
+    numbers = table.select(*(F.col(name).cast("double") for name in names))
+    means = np.array(numbers.agg(*map(F.avg, names)).first(), dtype=float)
+    a, b = np.triu_indices(len(names), 1)
+    pairs = {"column_a": [names[i] for i in a], "column_b": [names[i] for i in b]}
+
+    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centred = np.column_stack(batch.columns) - means
+            known = ~np.isnan(centred)
+            x, present = np.where(known, centred, 0.0), known.astype(float)
+            shared = {"rows": present.T @ present, "product": x.T @ x}
+            # Entry [i, j] describes column j on the rows where column i is known.
+            one_sided = {
+                "sum": present.T @ x,
+                "squares": present.T @ x**2,
+                "min": np.array([np.fmin.reduce(centred[k], initial=np.inf) for k in known.T]),
+                "max": np.array([np.fmax.reduce(centred[k], initial=-np.inf) for k in known.T]),
+            }
+            yield pa.record_batch(
+                pairs
+                | {name: matrix[a, b] for name, matrix in shared.items()}
+                | {f"a_{name}": matrix[b, a] for name, matrix in one_sided.items()}
+                | {f"b_{name}": matrix[a, b] for name, matrix in one_sided.items()}
+            )
+
     found = (
-        patterns.select("rows", "sum", "min", "max", "product", F.inline(indexed))
-        .where(F.get("sum", "a").isNotNull() & F.get("sum", "b").isNotNull())
-        .groupBy("column_a", "column_b")
-        .agg(F.sum("rows").alias("pair_count"), _pearson().alias("correlation"))
+        numbers.mapInArrow(pair_sums, _PAIR_SUMS)
+        .groupBy(*pairs)
+        .agg(F.sum("rows").cast("long").alias("pair_count"), _pearson().alias("correlation"))
     )
-    every_pair = small_frame(table.sparkSession, pairs, pair_names)
-    complete = every_pair.join(found, every_pair.columns, "left")
-    return complete.withColumn("pair_count", or_zero(F.col("pair_count")))
+    every_pair = (dict(zip(pairs, pair)) for pair in combinations(names, 2))
+    listed = small_frame(table.sparkSession, every_pair, _PAIR)
+    return listed.join(found, list(pairs), "left").fillna({"pair_count": 0})
 
 
 def rank_against(correlations: DataFrame, target: str, rank: str) -> DataFrame:
@@ -82,12 +90,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pearson() -> Column:
-    def co_moment(first: str, second: str) -> Column:
-        sums = F.sum(F.get("sum", first)) * F.sum(F.get("sum", second))
-        return F.sum(F.get("product", first + second)) - sums / F.sum("rows")
+    rows = F.sum("rows")
 
-    def varies(side: str) -> Column:
-        return F.min(F.get("min", side)) < F.max(F.get("max", side))
+    def variation(side: str) -> Column:
+        squared_deviations = F.sum(f"{side}_squares") - F.try_divide(
+            F.sum(f"{side}_sum") ** 2, rows
+        )
+        return F.when(F.min(f"{side}_min") < F.max(f"{side}_max"), squared_deviations)
 
-    scale = F.sqrt(co_moment("a", "a") * co_moment("b", "b"))
-    return F.when(varies("a") & varies("b"), clamp(F.try_divide(co_moment("a", "b"), scale), -1, 1))
+    covariation = F.sum("product") - F.try_divide(F.sum("a_sum") * F.sum("b_sum"), rows)
+    return clamp(F.try_divide(covariation, F.sqrt(variation("a") * variation("b"))), -1, 1)

@@ -27,6 +27,12 @@ def balanced_weights(sizes: Counter) -> dict[int, float]:
     return {label: sizes.total() / (2 * sizes[label]) for label in (LEGITIMATE, FRAUD)}
 
 
+def row_weight(class_weights: Mapping[int, float]) -> Column:
+    """The weight of the row's class; 1 for a class that has none."""
+    fraud, legitimate = (float(class_weights.get(label, 1)) for label in (FRAUD, LEGITIMATE))
+    return F.when(is_fraud(), fraud).otherwise(legitimate)
+
+
 def survives_undersampling(
     labelled: DataFrame, per_fraud: int = LEGITIMATE_PER_FRAUD, seed: int = SEED
 ) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from swipelens.evaluation.curves import areas
 from swipelens.evaluation.scores import PROBABILITY
 from swipelens.features.history import HISTORY_FEATURES, add_card_history
-from swipelens.learning.balancing import balanced_weights, class_sizes
-from swipelens.learning.classifiers import Logistic, with_probability
-from swipelens.learning.dataset import FEATURES, IN_TRAINING, fitting_input
+from swipelens.functions.risk import sigmoid
+from swipelens.learning.balancing import balanced_weights, class_sizes, row_weight
+from swipelens.learning.dataset import IN_TRAINING
+from swipelens.learning.newton import fit_logistic
 from swipelens.learning.periods import TRAINING_END, is_before
 from swipelens.learning.scaling import MIN_MAX, Scaler
 from swipelens.operators.selection import small_frame
@@ -21,8 +22,6 @@ from swipelens.sources.tables import LABEL, ROW_ID, is_labelled, read_transactio
 log = logging.getLogger(__name__)
 
 BASELINE_FEATURES = ("amt", "lat", "long", *HISTORY_FEATURES)
-# Run until the loss no longer moves in double precision, so the fit is the optimum itself.
-BASELINE = Logistic(balanced=True, standardize=False, tolerance=1e-15)
 
 
 def fit_baseline(
@@ -35,23 +34,23 @@ def fit_baseline(
         .select(ROW_ID, LABEL, is_before(training_end).alias(IN_TRAINING), *BASELINE_FEATURES)
         .dropna()
     )
-    sizes = class_sizes(usable.where(IN_TRAINING))
+    training = usable.where(IN_TRAINING)
+    sizes = class_sizes(training)
     if len(sizes) < 2:
         fields = f"{ROW_ID} bigint, {LABEL} int, {PROBABILITY} double"
         return small_frame(transactions.sparkSession, [], fields), {}
 
-    scaler = Scaler.fit(usable.where(IN_TRAINING), BASELINE_FEATURES)
-    features = F.array(*(scaler.scaled(name, MIN_MAX) for name in BASELINE_FEATURES))
-    rows = usable.select(ROW_ID, LABEL, IN_TRAINING, features.alias(FEATURES))
-    with fitting_input(rows.where(IN_TRAINING), sizes.total()) as vectors:
-        model = BASELINE.fit(vectors, sizes)
+    scaler, weights = Scaler.fit(training, BASELINE_FEATURES), balanced_weights(sizes)
+    features = [scaler.scaled(name, MIN_MAX) for name in BASELINE_FEATURES]
+    intercept, *coefficients = fit_logistic(training, F.col(LABEL), row_weight(weights), features)
 
-    scored = with_probability(rows, model, PROBABILITY)
+    log_odds = sum((c * feature for c, feature in zip(coefficients, features)), F.lit(intercept))
+    scored = usable.withColumn(PROBABILITY, sigmoid(log_odds))
     aucs = dict(areas(scored, [IN_TRAINING]).select(IN_TRAINING, "auc_score").collect())
     report = {
-        "class_weights": balanced_weights(sizes),
-        "intercept": model.intercept,
-        "coefficients": dict(zip(BASELINE_FEATURES, model.coefficients.toArray().tolist())),
+        "class_weights": weights,
+        "intercept": intercept,
+        "coefficients": dict(zip(BASELINE_FEATURES, coefficients)),
         "training_auc": aucs[True],
         "test_auc": aucs.get(False),
     }

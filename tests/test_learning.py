@@ -6,6 +6,8 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from swipelens.definitions import sql_definition
@@ -19,6 +21,7 @@ from swipelens.learning.baseline import BASELINE_FEATURES, fit_baseline, fit_log
 from swipelens.learning.importance import feature_importance_review, rank_importances
 from swipelens.learning.isolation_trees import grow, path_lengths
 from swipelens.learning.model import FraudModel
+from swipelens.learning.newton import fit_logistic
 from swipelens.learning.periods import TRAINING_END, is_before
 from swipelens.learning.recipes import HISTORY
 from swipelens.learning.training import (
@@ -161,7 +164,7 @@ def test_the_best_validation_auc_wins_the_comparison(spark, medium_dir, history_
     assert auc_of(test) > 0.85
 
 
-def test_the_baseline_reaches_the_optimum_that_newton_finds(transactions, history_rows):
+def test_the_baseline_reaches_the_optimum_found_in_memory(transactions, history_rows):
     usable = history_rows.dropna(subset=list(BASELINE_FEATURES))
     early, raw = (usable[TIME] < CUT_OFF).to_numpy(), usable[
         list(BASELINE_FEATURES)
@@ -181,6 +184,15 @@ def test_the_baseline_reaches_the_optimum_that_newton_finds(transactions, histor
     assert report["test_auc"] == pytest.approx(auc_of(rows_of(scores)))
 
 
+def test_newtons_method_agrees_with_spark_ml(spark):
+    rows = spark.range(2000, numPartitions=3).select(F.randn(1).alias("x"), F.rand(2).alias("y"))
+    rows = rows.withColumn("label", (F.col("x") + F.randn(3) > 1).cast("int"))
+    fitted = fit_logistic(rows, F.col("label"), F.lit(1), [F.col("x"), F.col("y")])
+    estimator = LogisticRegression(regParam=1 / 2000, standardization=False, tol=1e-12)
+    model = estimator.fit(rows.withColumn("features", array_to_vector(F.array("x", "y"))))
+    assert fitted == pytest.approx([model.intercept, *model.coefficients], abs=1e-5)
+
+
 @pytest.mark.parametrize("search", [FOREST_SEARCH, BOOSTING_SEARCH])
 def test_random_search_marks_and_refits_the_best_setting(dataset, search):
     assert len(set(search.draw())) == 6 and search.draw() == search.draw()

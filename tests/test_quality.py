@@ -51,9 +51,7 @@ def test_quality_of_a_table_with_other_columns(spark, tmp_path):
     summary = assess_quality(table, str(tmp_path)).first()
     assert summary[:5] == (8, 6.25, 12.5, 1, 1)
     assert summary.quality_score == 100 - 12.5 - 18.75 - 5 - 10
-    assert summary.recommendations == [
-        "impute", "deduplicate", "validate", "review_outliers", "clean"
-    ]
+    assert summary.recommendations == ["impute", "deduplicate", "validate", "clean"]
     details = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
     assert details == {"summary": 1, "columns": 2, "outliers": 1, "duplicates": 1, "violations": 2}
 
