@@ -10,6 +10,10 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    return hadoop_path(spark, path)[1].toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
@@ -36,8 +40,6 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that is the source, holds it or lies inside it."""
-    read, written = (
-        hadoop_path(spark, path)[1].toString().rstrip("/") + "/" for path in (source, output)
-    )
+    read, written = (qualified(spark, path).rstrip("/") + "/" for path in (source, output))
     if read.startswith(written) or written.startswith(read):
         raise ValueError(f"The output {output} overlaps the source {source}")

@@ -7,7 +7,7 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
+from pyspark.sql.types import AtomicType, DataType, NumericType, StringType, TimestampType
 
 from swipelens.concurrency import concurrently
 from swipelens.functions.numbers import finite, parse_double, parse_whole
@@ -101,9 +101,14 @@ def with_absent_columns(transactions: DataFrame) -> DataFrame:
 def export(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV if the path ends in ``.csv`` and Parquet otherwise, replacing an earlier export.
 
-    Returns the exported rows as read back.
+    In CSV, arrays and structs are written as JSON. Returns the exported rows as read back.
     """
     file_format, options = ("csv", CSV_OPTIONS) if extension(path) == "csv" else ("parquet", {})
+    if file_format == "csv":
+        nested = (
+            field.name for field in frame.schema if not isinstance(field.dataType, AtomicType)
+        )
+        frame = frame.withColumns({name: F.to_json(f"`{name}`") for name in nested})
     _replacing(frame, path).options(**options).save(path, file_format, partitionBy=[*partition_by])
     reader = frame.sparkSession.read.schema(frame.schema).options(**options, multiLine=True)
     return reader.format(file_format).load(path)

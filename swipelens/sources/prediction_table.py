@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelens.paths import exists
+from swipelens.paths import exists, qualified
 from swipelens.sources.tables import SCHEMAS
 
 PARTITION = "prediction_date"
@@ -26,7 +26,7 @@ def create_if_absent(spark: SparkSession, table: str, location: str) -> None:
         return
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:table) ({SCHEMA}) USING parquet"
-        f" PARTITIONED BY ({PARTITION}) LOCATION {sql_string(location)}",
+        f" PARTITIONED BY ({PARTITION}) LOCATION {sql_string(qualified(spark, location))}",
         {"table": table},
     )
     if exists(spark, location):

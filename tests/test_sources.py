@@ -26,6 +26,11 @@ def test_an_export_loads_back_unchanged(spark, awkward_dir, tmp_path, name):
     assert_same_rows(rows_of(load_transactions(spark, path)), rows_of(transactions), tolerance=0)
 
 
+def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
+    exported = export(table_of(spark, [{"names": ["a", "b"]}]), str(tmp_path / "out.csv"))
+    assert exported.first().names == '["a","b"]'
+
+
 def test_an_export_never_replaces_other_files(spark, tmp_path):
     notes = tmp_path / "notes.csv"
     notes.write_text("keep me")
@@ -72,8 +77,11 @@ def test_a_database_query_is_loaded_whole(spark, small_dir, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url, transactions = "jdbc:derby:memory:loading;create=true", read_transactions(spark, small_dir)
     transactions.write.jdbc(url, "payments")
-    loaded = load_query(spark, url, 'SELECT * FROM payments WHERE "amt" > 20', '"unix_time"', 3)
-    assert_same_rows(rows_of(loaded), rows_of(transactions.where("amt > 20")), tolerance=0)
+    expected = rows_of(transactions.where("amt > 20"))
+    for split_by, connections in (("unix_time", 3), ("trans_date_trans_time", 5), ("amt", 1)):
+        query = 'SELECT * FROM payments WHERE "amt" > 20'
+        loaded = load_query(spark, url, query, f'"{split_by}"', connections)
+        assert_same_rows(rows_of(loaded), expected, tolerance=0)
     assert load_query(spark, url, "SELECT * FROM payments WHERE 1 = 0", '"row_id"').isEmpty()
 
 
@@ -123,6 +131,13 @@ def test_repeated_writes_add_nothing_twice(spark, tmp_path):
     assert (log.read().count(), log.read(before=1).count(), table.read().count()) == (5, 2, 5)
 
 
+def test_an_append_does_not_commit_what_a_killed_job_left(spark, tmp_path):
+    spark.range(100, 103).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0_m_0"))
+    table = AppendOnlyTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(2))
+    assert table.read().count() == 2
+
+
 def test_working_tables_lie_in_the_checkpoint_folder_and_are_freed(spark):
     def is_stored(frame):
         return all(Path(name.removeprefix("file:")).exists() for name in frame.inputFiles())
