@@ -63,14 +63,15 @@ def core_columns(stats: Statistics) -> dict[str, Column]:
 
 
 def add_amount_ranks(
-    transactions: DataFrame, by: Sequence[str] = (), among: DataFrame | None = None
+    transactions: DataFrame, by: Sequence[str] = (), source: DataFrame | None = None
 ) -> DataFrame:
     """Add each amount's percentile rank overall and within its category; ties share the mean.
 
     Only the distinct amounts are ranked. The transactions are never sorted, and they are not
-    shuffled either while the distinct amounts fit in a broadcast. ``among`` may name a cheaper
-    source of the same rows.
+    shuffled either while the distinct amounts fit in a broadcast. ``source`` may name a cheaper
+    frame of the same rows.
     """
+    source = transactions if source is None else source
     category, amount = F.col("category"), F.col("amt")
     rankings = stacked(
         {"in_category": F.lit(inside), "category": F.when(F.lit(inside), category)}
@@ -79,8 +80,7 @@ def add_amount_ranks(
     group = [*by, "in_category", "category"]
     # Rows without an amount have no rank, but they keep a category from being a single row.
     counts = materialize(
-        (transactions if among is None else among)
-        .select(*by, "amt", rankings)
+        source.select(*by, "amt", rankings)
         .groupBy(*group, or_zero(amount).alias(VALUE))
         .agg(F.count(amount).alias(WEIGHT), F.count("*").alias("rows"))
     )
@@ -94,7 +94,7 @@ def add_amount_ranks(
 
     def with_rank(rows: DataFrame, name: str, inside: bool, keys: list[str]) -> DataFrame:
         table = ranks.where(F.col("in_category") == inside).select(*keys, F.col("rank").alias(name))
-        return attach(rows, table, keys, ROW_ID)
+        return attach(rows, table, keys, ROW_ID, source=source)
 
     rows = with_rank(transactions, "amt_percentile", False, [*by, "amt"])
     rows = with_rank(rows, "amt_percentile_in_category", True, [*by, "category", "amt"])

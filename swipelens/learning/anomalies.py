@@ -1,6 +1,7 @@
 """Anomaly detection with an isolation forest, alone and as a screen before boosted trees."""
 
 import logging
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelens.concurrency import concurrently
 from swipelens.evaluation.curves import areas
 from swipelens.evaluation.metrics import confusion_counts
 from swipelens.evaluation.scores import PROBABILITY
@@ -16,7 +18,7 @@ from swipelens.functions.risk import DECISION_THRESHOLD
 from swipelens.learning import isolation_trees
 from swipelens.learning.balancing import FRAUD
 from swipelens.learning.classifiers import Classifier, with_probability
-from swipelens.learning.dataset import FEATURES, IN_TRAINING, Dataset, fitting_input
+from swipelens.learning.dataset import FEATURES, IN_TRAINING, Dataset
 from swipelens.learning.isolation_trees import grow, path_lengths
 from swipelens.learning.training import HISTORY_CONTEST
 from swipelens.operators.sampling import SAMPLE_NO, SEED, repeated_samples
@@ -81,10 +83,12 @@ def flag_anomalies(dataset: Dataset) -> Dataset:
 
 def screen_then_classify(dataset: Dataset, classifier: Classifier) -> tuple[DataFrame, dict]:
     """Scores of the later rows, of which only anomalies reach the classifier, and a report."""
-    sizes = dataset.training_sizes
-    with fitting_input(dataset.training, sizes.total()) as vectors:
-        model = classifier.fit(vectors, sizes)
-    later, is_anomaly = flag_anomalies(dataset).later, F.col("is_anomaly")
+    model, screened = concurrently(
+        dataset.rows.sparkSession,
+        partial(classifier.fit, dataset.vectors, dataset.training_sizes),
+        partial(flag_anomalies, dataset),
+    )
+    later, is_anomaly = screened.later, F.col("is_anomaly")
     kept = (ROW_ID, LABEL, "is_anomaly")
     judged = with_probability(later.where(is_anomaly), model, PROBABILITY)
     passed = later.where(~is_anomaly).select(*kept, F.lit(ORDINARY_SCORE))

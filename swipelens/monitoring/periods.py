@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelens.functions.times import hours, moment
+from swipelens.sources.prediction_table import PARTITION
 
 SCORED_AT = "prediction_timestamp"
 
@@ -18,8 +19,11 @@ def report_time(table: DataFrame, now: datetime | None, time: str = SCORED_AT) -
 def last_hours(
     table: DataFrame, count: int, now: datetime | None = None, time: str = SCORED_AT
 ) -> DataFrame:
-    """The rows whose time lies strictly after ``count`` hours ago."""
-    return table.where(F.col(time) > report_time(table, now, time) - hours(count))
+    """The rows whose time lies strictly after ``count`` hours ago. Older days are not read."""
+    start = report_time(table, now, time) - hours(count)
+    if PARTITION in table.columns:
+        table = table.where(F.col(PARTITION) >= start.cast("date"))
+    return table.where(F.col(time) > start)
 
 
 def by_date(predictions: DataFrame, name: str) -> DataFrame:

@@ -19,17 +19,19 @@ def attach(
     keys: Sequence[str],
     spread_by: str,
     table_bytes: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a stored table that has one row per key.
 
     The table is measured, unless that has been done already, and broadcast if it is small.
     Otherwise both sides are shuffled, with the rows of each busy key spread over several tasks
-    by the hash of ``spread_by``.
+    by the hash of ``spread_by``. If ``rows`` is costly to compute, the busy keys can be looked
+    for in the ``source`` that it was derived from.
     """
     if _is_small(table, table_bytes):
         joined = rows.join(F.broadcast(table), list(keys), "left")
     else:
-        pieces = Slices.fit(rows, keys).pieces()
+        pieces = Slices.fit(rows if source is None else source, keys).pieces()
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), pieces))
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         joined = salted.join(repeated.hint("merge"), [*keys, _SALT], "left")

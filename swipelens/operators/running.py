@@ -129,7 +129,7 @@ def running(
     other = _frames(Window.partitionBy(*slices.keys).orderBy(SLICE), before, overall)
     # At most two rows per cut, so this table is small whatever the input.
     carried = (
-        sliced.where(slices.is_split())
+        sliced.where(slices.is_split)
         .groupBy(*slices.keys, SLICE)
         .agg(*(aggregate.of_rows().alias(name) for name, aggregate in aggregates.items()))
         .select(

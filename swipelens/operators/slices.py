@@ -9,6 +9,7 @@ how work is divided, never a result.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
@@ -55,6 +56,7 @@ class Slices:
         groups = groupby(sorted(sample, key=_nulls_first), key=itemgetter(0))
         return cls(keys, order, [cut for _, group in groups for cut in list(group)[step::step]])
 
+    @cached_property
     def is_split(self) -> Column:
         """Whether the row's key is cut at all."""
         return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
@@ -66,7 +68,7 @@ class Slices:
             return F.lit(1)
         entries = [{"hash": key, "pieces": cuts + 1} for key, cuts in cuts_per_key.items()]
         by_key = F.map_from_entries(literal_rows(entries, "hash bigint, pieces int"))
-        return F.when(self.is_split(), by_key[_key_hash(self.keys)]).otherwise(1)
+        return F.when(self.is_split, by_key[_key_hash(self.keys)]).otherwise(1)
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, which rises with the order inside each key."""

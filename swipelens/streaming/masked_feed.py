@@ -1,7 +1,5 @@
 """The dashboard feed: validated, scored transactions with masked card numbers."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from swipelens.monitoring.dashboard import headline_figures
 from swipelens.monitoring.periods import SCORED_AT, last_hours
 from swipelens.quality.requests import check_requests
 from swipelens.scratch import new_folder
+from swipelens.sources.prediction_table import PARTITION
 from swipelens.sources.stores import BatchLog, Snapshots
 from swipelens.streaming.predictions import MAX_AMOUNT, score_unstored
 from swipelens.streaming.runner import run_stream, stream_table
@@ -66,8 +65,8 @@ def feed_dashboard(
         latest = candidates.orderBy(F.desc("received_at"), "transaction_id").limit(NEWEST_KEPT)
         now = newest.write(latest, batch_id).agg(F.max("received_at")).first()[0]
         if now is not None:
-            two_days = stored.read().where(F.col("received_date") >= now.date() - timedelta(days=1))
-            last_day = last_hours(two_days.withColumnRenamed("received_at", SCORED_AT), 24, now)
+            names = {"received_at": SCORED_AT, "received_date": PARTITION}
+            last_day = last_hours(stored.read().withColumnsRenamed(names), 24, now)
             figures.write(headline_figures(last_day, now), batch_id)
 
     run_stream(messages, process, output, interval)
