@@ -73,6 +73,7 @@ def box_plots(
 
 
 def measure_impact(transactions: DataFrame) -> DataFrame:
+    """One row of volumes and mean amounts. Unlabelled rows count in the totals only."""
     fraud_amount = F.when(is_fraud(), F.col("amt"))
     volume, fraud_volume = or_zero(F.sum("amt")), or_zero(F.sum(fraud_amount))
     return transactions.agg(

@@ -74,6 +74,7 @@ def rank_values(table: DataFrame, shown: Mapping[str, int | None]) -> DataFrame:
 
 
 def count_by_hour(transactions: DataFrame) -> DataFrame:
+    """One row per UTC clock hour that has transactions, labelled or not."""
     seconds = F.col("unix_time")
     start = from_epoch_micros(F.col("hour_second") * 1_000_000)
     return (

@@ -50,6 +50,7 @@ def fraud_rate_by(
 
 
 def rates_by_time(labelled: DataFrame) -> DataFrame:
+    """Figures per calendar group. A row without a time counts in ``overall`` only."""
     parts = {"hour": F.hour(TIME), "weekday": F.weekday(TIME), "month": F.month(TIME)}
     cells = labelled.withColumns(parts).groupBy(*parts, LABEL).count()
     dimensions = {name: F.col(name) for name in parts} | {
@@ -68,6 +69,7 @@ def rates_by_time(labelled: DataFrame) -> DataFrame:
 
 
 def rates_by_holder(labelled: DataFrame, jobs: int = 10) -> DataFrame:
+    """Figures per holder group, leaving out thin states and all but the riskiest ``jobs``."""
     dimensions = {name: F.col(name) for name in ("gender", "state", "job")}
     dimensions["age_group"] = band(F.col(AGE), AGE_GROUPS)
     rates = fraud_rate_by(with_age(labelled), dimensions)
@@ -79,6 +81,7 @@ def rates_by_holder(labelled: DataFrame, jobs: int = 10) -> DataFrame:
 
 
 def rank_categories(labelled: DataFrame) -> DataFrame:
+    """All categories, spelled as stored, from the highest fraud rate down."""
     known = labelled.where(F.col("category").isNotNull())
     medians = group_quantiles(known, ["category"], "amt", {"median_amount": 0.5})
     categories = materialize(
@@ -102,6 +105,7 @@ def rank_categories(labelled: DataFrame) -> DataFrame:
 
 
 def rank_merchants(labelled: DataFrame, shown: int = 20) -> DataFrame:
+    """The riskiest merchants, each beside the figures of all merchants with enough rows."""
     eligible = materialize(
         labelled.where(F.col("merchant").isNotNull())
         .groupBy("merchant")
@@ -120,6 +124,7 @@ def rank_merchants(labelled: DataFrame, shown: int = 20) -> DataFrame:
 
 
 def rank_cards(labelled: DataFrame, shown: int = 20) -> DataFrame:
+    """The riskiest cards, however few transactions they have."""
     cards = labelled.where(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(*fraud_figures())
     return _riskiest(cards, "cc_num", shown)
 

@@ -52,6 +52,7 @@ def areas(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
 
 def curve_points(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """One point per distinct probability, for flagging everything at or above it."""
     frauds, legits = F.col("all_frauds"), F.col("all_legits")
     return cumulative_counts(scores, by).select(
         *by,

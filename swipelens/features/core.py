@@ -44,6 +44,7 @@ def core_statistics() -> Wanted:
 
 
 def core_columns(stats: Statistics) -> dict[str, Column]:
+    """Transforms are null where undefined; flags and the category risk are 0 there."""
     amount, population = F.col("amt"), F.col("city_pop")
     risks = literal(CATEGORY_RISK, "map<string, int>")
     return {

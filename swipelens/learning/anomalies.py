@@ -42,8 +42,8 @@ def fit_isolation_score(
 ) -> Column:
     """Grow a forest and return the expression that scores a row's ``FEATURES`` with it.
 
-    Each tree is grown by a task of its own. The forest has ``trees * rows_per_tree`` nodes
-    whatever the size of the data, so it travels with the scoring function.
+    Trees are grown on the executors, each from its own sample. The forest has about ``trees *
+    rows_per_tree`` leaves whatever the size of the data, so it travels with the scoring function.
     """
 
     def grow_tree(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
@@ -90,9 +90,9 @@ def screen_then_classify(dataset: Dataset, classifier: Classifier) -> tuple[Data
     )
     later, is_anomaly = screened.later, F.col("is_anomaly")
     kept = (ROW_ID, LABEL, "is_anomaly")
-    judged = with_probability(later.where(is_anomaly), model, PROBABILITY)
+    classified = with_probability(later.where(is_anomaly), model, PROBABILITY)
     passed = later.where(~is_anomaly).select(*kept, F.lit(ORDINARY_SCORE))
-    combined = materialize(judged.select(*kept, PROBABILITY).union(passed))
+    combined = materialize(classified.select(*kept, PROBABILITY).union(passed))
 
     predicted = F.col(PROBABILITY) > DECISION_THRESHOLD
     report = combined.agg(
@@ -114,7 +114,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_stage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen later transactions for anomalies and let boosted trees judge only those."""
+    """Screen later transactions for anomalies and let boosted trees score only those."""
     dataset = HISTORY_CONTEST.dataset(read_transactions(spark, data_dir))
     if not dataset.smallest_class:
         outcome = "is_anomaly boolean, combined_score double, predicted_fraud boolean"

@@ -37,6 +37,8 @@ MIN_ACCURACY, MIN_VERDICTS = 0.85, 50
 
 @dataclass(frozen=True)
 class MetricLimit:
+    """A floor, or a ceiling, on one of a model version's figures."""
+
     metric: str
     column: str
     threshold: float
@@ -156,6 +158,7 @@ def check_metrics(
 
 
 def list_alerts(alerts: DataFrame, period: int = 24, now: datetime | None = None) -> DataFrame:
+    """The alerts of the last ``period`` hours; one that was sent twice appears once."""
     recent = last_hours(alerts, period, now, time="raised_at")
     return recent.distinct().withColumn("severity", severity(F.col("alert_type")))
 

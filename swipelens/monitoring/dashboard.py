@@ -41,6 +41,7 @@ def bucket_figures() -> list[Column]:
 
 
 def headline_figures(predictions: DataFrame, now: datetime | None = None) -> DataFrame:
+    """One row of totals, means and risk counts. A mean of nothing shows as 0."""
     frauds, is_recent = F.count_if("is_fraud"), F.col("is_recent")
     figures = {
         "total_predictions": F.count("*"),
@@ -66,17 +67,20 @@ def newest(predictions: DataFrame, count: int) -> DataFrame:
 def list_recent(
     predictions: DataFrame, count: int = 50, period: int = 24, now: datetime | None = None
 ) -> DataFrame:
+    """The newest predictions of the last ``period`` hours."""
     return newest(last_hours(predictions, period, now), count).select(
         "transaction_id", "recency_rank", *_LISTED, "is_fraud", "risk_level", "processing_time_ms"
     )
 
 
 def list_flagged(predictions: DataFrame, count: int = 200) -> DataFrame:
+    """The newest flagged predictions; coordinates are null where the request gave no number."""
     located = _with_coordinates(newest(predictions.where("is_fraud"), count))
     return located.select("transaction_id", "recency_rank", *_LISTED, "risk_level", "lat", "long")
 
 
 def find_hotspots(predictions: DataFrame) -> DataFrame:
+    """One row per exact holder location with flagged predictions, and its latest merchant."""
     return (
         _with_coordinates(predictions.where("is_fraud"))
         .dropna(subset=["lat", "long"])
@@ -92,6 +96,7 @@ def find_hotspots(predictions: DataFrame) -> DataFrame:
 def break_down_risk(
     predictions: DataFrame, period: int = 1, now: datetime | None = None
 ) -> DataFrame:
+    """The risk levels of the last ``period`` hours, ranked by their mean probability."""
     levels = materialize(
         last_hours(predictions, period, now)
         .groupBy("risk_level")
@@ -113,6 +118,7 @@ def chart_series(
     period: int = 24,
     now: datetime | None = None,
 ) -> DataFrame:
+    """The non-empty time buckets of the last ``period`` hours at each grain."""
     buckets = stacked(
         {"grain": F.lit(grain), "bucket_start": truncate(F.col(SCORED_AT), grain)}
         for grain in grains

@@ -47,6 +47,7 @@ def summarize_service(predictions: DataFrame, latest: int = 1000) -> DataFrame:
 
 
 def estimate_daily_latency(predictions: DataFrame) -> DataFrame:
+    """Each day's exact count, mean and maximum, with estimated 95th and 99th percentiles."""
     ms = F.col("processing_time_ms")
     tail = F.percentile_approx(ms.cast("double"), list(TAIL.values()), TAIL_SKETCH_ACCURACY)
     return (

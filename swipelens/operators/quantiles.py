@@ -53,11 +53,6 @@ def quantile(probability: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def weighted_mean() -> Column:
-    """The aggregate that gives the mean of the rows behind a group's value counts."""
-    return F.sum(F.col(VALUE) * F.col(WEIGHT)) / F.sum(WEIGHT)
-
-
 def group_quantiles(
     frame: DataFrame,
     by: Sequence[str],

@@ -32,7 +32,7 @@ def numeric_columns(table: DataFrame) -> dict[str, Column]:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Exact counts of missing and distinct values for all columns, in one scan and shuffle."""
+    """Exact counts of missing and distinct values for all columns, from one scan."""
     columns, types = data_columns(table), dict(table.dtypes)
     # Values keep their own type: each type has a slot, and a value leaves the others null.
     kinds = dict.fromkeys(["string", *(types[name] for name in columns)])

@@ -15,6 +15,7 @@ _SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 
 def find_queries() -> dict[str, Query]:
+    """The queries by name. Plain table readers are left out."""
     modules = pkgutil.walk_packages(swipelens.__path__, "swipelens.")
     return {
         name: function

@@ -39,7 +39,8 @@ def extension(path: str) -> str:
 def load_transactions(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read a CSV, JSON Lines or Parquet source as typed transactions.
 
-    Pass ``multiLine="true"`` for JSON files that each hold one array of records.
+    Pass ``multiLine="true"`` for JSON files that each hold one array of records. CSV files must
+    share one header; ``swipelens.sources.deliveries`` reads files that do not.
     """
     file_format = extension(path)
     if file_format not in FORMATS:

@@ -1,24 +1,24 @@
 """Live accuracy of each model, from predictions and the verdicts that follow or precede them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelens.evaluation.scores import MODEL
 from swipelens.functions.numbers import flag
 from swipelens.monitoring.alerts import is_degraded, verdict
-from swipelens.scratch import materialize, new_folder
+from swipelens.operators.lookup import matching
+from swipelens.scratch import new_folder
 from swipelens.sources.stores import BatchLog, Snapshots
 from swipelens.streaming.runner import run_stream, stream_table
 
 # What the model said and what was true in each cell of the confusion matrix.
 CELLS = {"tp": (True, True), "fp": (True, False), "tn": (False, False), "fn": (False, True)}
 
-_CELL_FIELDS = ", ".join(f"{cell} bigint" for cell in CELLS)
-TOTALS_SCHEMA = f"""{MODEL} string, {_CELL_FIELDS}, sample_size bigint, accuracy double,
-    degraded boolean"""
-CHANGES_SCHEMA = f"""transaction_id string, prediction struct<{MODEL}: string, is_fraud: boolean>,
-    verdict struct<reported_at: timestamp_ntz, feedback_id: bigint, actual_fraud: boolean>,
-    {_CELL_FIELDS}"""
+TOTALS_SCHEMA = """model_version string, tp bigint, fp bigint, tn bigint, fn bigint,
+    sample_size bigint, accuracy double, degraded boolean"""
+EVENTS_SCHEMA = """transaction_id string, model_version string, is_fraud boolean,
+    predictions bigint,
+    verdict struct<reported_at: timestamp_ntz, feedback_id: bigint, actual_fraud: boolean>"""
 
 
 def track_accuracy(
@@ -27,25 +27,25 @@ def track_accuracy(
     """Keep each model's confusion counts as both streams advance.
 
     A stream-stream join cannot take back a verdict that a later one overturns. Instead, every
-    batch logs what is now known of the transactions it touches and by how much that moves each
-    cell, and these changes are added to the stored totals.
+    batch looks up what was known of the transactions it touches, and moves the stored totals by
+    the difference that it makes to them.
     """
     spark = predictions.sparkSession
-    changes = BatchLog(spark, f"{output}/changes", CHANGES_SCHEMA)
+    events = BatchLog(spark, f"{output}/events", EVENTS_SCHEMA)
     totals = Snapshots(spark, f"{output}/accuracy", TOTALS_SCHEMA)
-    decision = F.struct(F.coalesce(MODEL, F.lit("unknown")).alias(MODEL), "is_fraud")
-    events = predictions.select("transaction_id", decision.alias("prediction")).unionByName(
-        feedback.select("transaction_id", verdict().alias("verdict")).dropna(),
-        allowMissingColumns=True,
-    )
+    decisions = predictions.select("transaction_id", MODEL, "is_fraud").fillna({MODEL: "unknown"})
+    verdicts = feedback.select("transaction_id", verdict().alias("verdict")).dropna()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        logged = changes.write(_changes(batch, changes.read(before=batch_id)), batch_id)
-        moves = logged.select(F.col("prediction")[MODEL].alias(MODEL), *CELLS)
+        reduced = batch.groupBy(*decisions.columns).agg(
+            F.count("is_fraud").alias("predictions"), F.max("verdict").alias("verdict")
+        )
+        arrived = events.write(reduced, batch_id)
+        known = matching(events.read(before=batch_id), arrived, "transaction_id")
         earlier = totals.read(before=batch_id).select(MODEL, *CELLS)
-        totals.write(_add_up(earlier.union(moves)), batch_id)
+        totals.write(_add_up(earlier.union(_changes(known, arrived))), batch_id)
 
-    run_stream(events, process, output, interval)
+    run_stream(decisions.unionByName(verdicts, allowMissingColumns=True), process, output, interval)
     return totals.read()
 
 
@@ -58,35 +58,28 @@ def stream_feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _latest(events: DataFrame, name: str) -> DataFrame:
-    known = F.struct(F.max("prediction").alias("prediction"), F.max("verdict").alias("verdict"))
-    return events.groupBy("transaction_id").agg(known.alias(name))
-
-
-def _changes(batch: DataFrame, history: DataFrame) -> DataFrame:
-    arrived = materialize(_latest(batch, "arrived"))
-    known = _latest(history.join(arrived, "transaction_id", "left_semi"), "known")
-    before = {part: F.col("known")[part] for part in ("prediction", "verdict")}
-    after = {part: F.greatest(before[part], F.col("arrived")[part]) for part in before}
+def _changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """By how much each cell moves. Events are stored reduced, so a transaction has only a few."""
+    was_known, transaction = F.col("was_known"), Window.partitionBy("transaction_id")
+    both = known.withColumn("was_known", F.lit(True)).unionByName(
+        arrived.withColumn("was_known", F.lit(False))
+    )
+    standing_before = F.max(F.when(was_known, F.col("verdict"))).over(transaction)
+    settled = both.withColumns(
+        {"before": F.when(was_known, standing_before), "after": F.max("verdict").over(transaction)}
+    )
 
-    def is_in(cell: str, state: dict[str, Column]) -> Column:
+    def change(cell: str) -> Column:
         said, true = CELLS[cell]
-        return flag(
-            (state["prediction"]["is_fraud"] == said) & (state["verdict"]["actual_fraud"] == true)
-        )
+        after, before = (flag(F.col(time)["actual_fraud"] == true) for time in ("after", "before"))
+        return F.col("predictions") * flag(F.col("is_fraud") == said) * (after - before)
 
-    moves = {cell: is_in(cell, after) - is_in(cell, before) for cell in CELLS}
-    return arrived.join(known, "transaction_id", "left").withColumns(after | moves)
+    return settled.select(MODEL, *map(change, CELLS))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
     size = sum(map(F.col, CELLS))
     accuracy = F.try_divide(F.col("tp") + F.col("tn"), size)
-    return (
-        counts.groupBy(MODEL)
-        .agg(*(F.sum(cell).alias(cell) for cell in CELLS))
-        .where(size > 0)
-        .withColumns(
-            {"sample_size": size, "accuracy": accuracy, "degraded": is_degraded(size, accuracy)}
-        )
-    )
+    derived = {"sample_size": size, "accuracy": accuracy, "degraded": is_degraded(size, accuracy)}
+    totals = counts.groupBy(MODEL).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
+    return totals.where(size > 0).withColumns(derived)

@@ -226,7 +226,7 @@ def _predictions(rng, size):
     return [
         {
             "id": 2**32 + 2 * number,
-            "transaction_id": f"t{2 * number}",
+            "transaction_id": f"t{2 * number}" if number % 20 else "t0",
             "prediction_timestamp": pick(STARTS[0] + OFFSETS[4], *(_time(rng) for _ in range(20))),
             "amount": Decimal(always("0.01", "0.02", "-3.10", "99999999.99", "41.20")),
             "merchant_name": pick("Café", f"m{number}"),

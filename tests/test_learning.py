@@ -223,13 +223,15 @@ def test_anomalies_are_flagged_at_the_training_fraud_share(anomalies, history_ro
     assert auc_of([anomalies[key] for key in later], "anomaly_score") > 0.6
 
 
-def test_the_second_stage_sharpens_the_screen(dataset, anomalies):
+def test_the_second_stage_sharpens_the_screen(dataset, anomalies, training):
     scores, report = screen_then_classify(dataset, HISTORY_CONTEST.candidates["boosted_trees"])
     rows = rows_of(scores)
     assert all(row["is_anomaly"] == anomalies[row["row_id"]]["is_anomaly"] for row in rows)
     assert {row["combined_score"] for row in part(rows, is_anomaly=False)} == {ORDINARY_SCORE}
     predicted, screened = part(rows, predicted_fraud=True), part(rows, is_anomaly=True)
     assert np.mean([r["is_fraud"] for r in predicted]) > np.mean([r["is_fraud"] for r in screened])
+    boosted = by_key(training.scores.where("model_name = 'boosted_trees'"), "row_id")
+    assert all(r["combined_score"] == boosted[r["row_id"]]["fraud_probability"] for r in screened)
     assert sum(report["anomalies"].values()) == len(screened)
     assert sum(report["all_rows"].values()) == len(rows)
     assert report["auc_score"] == pytest.approx(auc_of(rows, "combined_score"))

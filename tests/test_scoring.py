@@ -62,6 +62,5 @@ def test_queries_are_run_by_name(spark, small_dir, capsys):
 def test_options_take_their_types_from_the_command():
     words = "train history in.csv model --training-end 2023-05-01 --no-undersample".split()
     parsed = cli.build_parser().parse_args(words)
-    assert (
-        parsed.training_end.month, parsed.validation_end, parsed.undersample
-    ) == (5, None, False)
+    assert parsed.training_end.month == 5
+    assert (parsed.validation_end, parsed.undersample) == (None, False)

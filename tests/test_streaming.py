@@ -3,8 +3,10 @@
 import json
 import os
 import time
+from contextlib import contextmanager
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -57,19 +59,15 @@ def across_a_crash(monkeypatch, tmp_path):
     def run(job):
         output, tidy, batches = str(tmp_path / "output"), runner.temporary_tables, []
 
-        class DiesAfterSecondBatch:
-            def __init__(self, spark):
-                self.inner = tidy(spark)
+        @contextmanager
+        def die_after_second_batch(spark):
+            with tidy(spark):
+                yield
+            batches.append("written")
+            if len(batches) == 2:
+                raise OSError("staged crash")
 
-            def __enter__(self):
-                batches.append(self.inner.__enter__())
-
-            def __exit__(self, *error):
-                self.inner.__exit__(*error)
-                if len(batches) == 2 and error[0] is None:
-                    raise OSError("staged crash")
-
-        monkeypatch.setattr(runner, "temporary_tables", DiesAfterSecondBatch)
+        monkeypatch.setattr(runner, "temporary_tables", die_after_second_batch)
         with pytest.raises(StreamingQueryException, match="staged crash"):
             job(output)
         result = job(output)
@@ -129,13 +127,17 @@ def test_a_promotion_takes_effect_without_a_restart(spark, awkward_dir, stream_o
     states = iter([registry.where("model_id = 'm1'"), registry, registry])
     messages = stream_of("stream_messages", "message_id", again=50)
     score_with_promoted_models(messages, lambda: next(states), str(tmp_path / "output"))
-    results = by_key(
-        spark.read.parquet(str(tmp_path / "output" / "results")), "message_id"
-    ).values()
-    assert {row["model_version"] for row in results if row["batch_id"] == 0} == {None, "v1"}
-    assert {
-        row["model_version"] for row in results if row["batch_id"] == 1
-    } == {None, "v1", "v3", "v4"}
+    results = by_key(spark.read.parquet(str(tmp_path / "output" / "results")), "message_id")
+    for batch_id, versions in enumerate([{None, "v1"}, {None, "v1", "v3", "v4"}]):
+        batch = [row for row in results.values() if row["batch_id"] == batch_id]
+        assert {row["model_version"] for row in batch} == versions
+
+
+def test_registered_models_score_each_message_once(spark, awkward_dir, stream_of, across_a_crash):
+    registry = partial(read_table, spark, awkward_dir, "model_registry")
+    messages = stream_of("stream_messages", "message_id", again=50)
+    result = across_a_crash(partial(score_with_promoted_models, messages, registry))
+    assert_matches_sql(result, sql_definition("stream_model_swap"), awkward_dir)
 
 
 def test_every_message_is_answered_once(
@@ -172,16 +174,16 @@ def test_the_service_appends_each_new_id_once(
 ):
     messages = stream_of("stream_messages", "message_id", again=50)
     with working_copy(read_predictions(spark, awkward_dir), str(tmp_path / "table")) as table:
-        before = by_key(spark.table(table), "transaction_id")
-        totals = across_a_crash(
-            lambda out: store_predictions(messages, serving_model, table, out)
-        ).first()
-        added = by_key(spark.table(table), "transaction_id")
-    assert len({row["id"] for row in added.values()}) == len(added)
-    assert {key: added.pop(key) for key in before} == before
-
+        before = by_key(spark.table(table), "id")
+        totals = across_a_crash(partial(store_predictions, messages, serving_model, table)).first()
+        after = by_key(spark.table(table), "id")
+    assert {key: after.pop(key) for key in before} == before
+    added = {row["transaction_id"]: row for row in after.values()}
+    assert len(added) == len(after)
+
+    stored = {row["transaction_id"] for row in before.values()}
     fitting = [
-        r for r in decoded if 0.01 <= (r["amt"] or 0) <= 99_999_999.99 and r["id"] not in before
+        r for r in decoded if 0.01 <= (r["amt"] or 0) <= 99_999_999.99 and r["id"] not in stored
     ]
     expected = first_of_each_id(fitting)
     assert added.keys() == expected.keys()
