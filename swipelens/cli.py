@@ -228,7 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
     """Run a parsed command, show the rows it returns and free its working tables."""
-    arguments = vars(parsed)
+    arguments = dict(vars(parsed))
     if "source" in arguments and "output" in arguments:
         require_apart(spark, parsed.source, parsed.output)
     with temporary_tables(spark):

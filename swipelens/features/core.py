@@ -1,6 +1,6 @@
 """Features of the amount, the holder's city and the categorical columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,16 +63,14 @@ def core_columns(stats: Statistics) -> dict[str, Column]:
     }
 
 
-def add_amount_ranks(
-    transactions: DataFrame, by: Sequence[str] = (), source: DataFrame | None = None
-) -> DataFrame:
-    """Add each amount's percentile rank overall and within its category; ties share the mean.
+def fit_amount_ranks(
+    transactions: DataFrame, by: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform that adds each amount's percentile rank, overall and within its category.
 
-    Only the distinct amounts are ranked. The transactions are never sorted, and they are not
-    shuffled either while the distinct amounts fit in a broadcast. ``source`` may name a cheaper
-    frame of the same rows.
+    Equal amounts share the mean of their ranks. Only the distinct amounts are ranked: the
+    transactions are never sorted, nor shuffled while the distinct amounts fit in a broadcast.
     """
-    source = transactions if source is None else source
     category, amount = F.col("category"), F.col("amt")
     rankings = stacked(
         {"in_category": F.lit(inside), "category": F.when(F.lit(inside), category)}
@@ -81,7 +79,7 @@ def add_amount_ranks(
     group = [*by, "in_category", "category"]
     # Rows without an amount have no rank, but they keep a category from being a single row.
     counts = materialize(
-        source.select(*by, "amt", rankings)
+        transactions.select(*by, "amt", rankings)
         .groupBy(*group, or_zero(amount).alias(VALUE))
         .agg(F.count(amount).alias(WEIGHT), F.count("*").alias("rows"))
     )
@@ -95,11 +93,14 @@ def add_amount_ranks(
 
     def with_rank(rows: DataFrame, name: str, inside: bool, keys: list[str]) -> DataFrame:
         table = ranks.where(F.col("in_category") == inside).select(*keys, F.col("rank").alias(name))
-        return attach(rows, table, keys, ROW_ID, source=source)
+        return attach(rows, table, keys, ROW_ID, source=transactions)
 
-    rows = with_rank(transactions, "amt_percentile", False, [*by, "amt"])
-    rows = with_rank(rows, "amt_percentile_in_category", True, [*by, "category", "amt"])
-    return rows.fillna({"amt_percentile_in_category": NEUTRAL_RANK})
+    def add_ranks(rows: DataFrame) -> DataFrame:
+        rows = with_rank(rows, "amt_percentile", False, [*by, "amt"])
+        rows = with_rank(rows, "amt_percentile_in_category", True, [*by, "category", "amt"])
+        return rows.fillna({"amt_percentile_in_category": NEUTRAL_RANK})
+
+    return add_ranks
 
 
 def core_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +112,6 @@ def core_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each transaction's amount among all transactions and within its category."""
-    ranked = add_amount_ranks(read_transactions(spark, data_dir))
+    transactions = read_transactions(spark, data_dir)
+    ranked = transactions.transform(fit_amount_ranks(transactions))
     return ranked.select(ROW_ID, "amt_percentile", "amt_percentile_in_category")

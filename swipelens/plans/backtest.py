@@ -10,7 +10,7 @@ from swipelens.functions.numbers import or_zero, ratio
 from swipelens.operators.statistics import table_statistics
 from swipelens.quality.cleaning import clean
 from swipelens.quality.validation import validate_table
-from swipelens.sources.tables import is_fraud, is_labelled, read_transactions
+from swipelens.sources.tables import LABEL, TIME, is_fraud, is_labelled, read_transactions
 
 
 def backtest(scored: DataFrame, score: str = "composite_risk_score") -> DataFrame:
@@ -39,5 +39,5 @@ def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much known fraud each cut-off of the rule score catches in the cleaned history."""
     transactions = read_transactions(spark, data_dir)
     validate_table(transactions)
-    cleaned = with_distance(clean(transactions).rows)
+    cleaned = with_distance(clean(transactions, carry=(TIME, LABEL)).rows)
     return backtest(cleaned.withColumns(rule_columns(table_statistics(cleaned, RULE_STATISTICS))))

@@ -63,9 +63,8 @@ def test_trailing_periods_include_their_start_but_not_the_same_instant(spark):
 def test_statistics_can_come_from_a_separate_history(spark):
     history = payments({"amt": 10.0}, {"amt": 30.0}, {"cc_num": "other", "amt": 99.0})
     arrivals = payments({"cc_num": "other"}, {"cc_num": "never seen"})
-    rows = CARD.add_features(
-        *(frame_of(spark, "card_transactions", r) for r in (arrivals, history))
-    )
+    add_statistics = CARD.fit(frame_of(spark, "card_transactions", history))
+    rows = add_statistics(frame_of(spark, "card_transactions", arrivals))
     assert dict(rows.select("row_id", "card_amt_mean").collect()) == {0: 99.0, 1: 20.0}
 
 
