@@ -93,10 +93,9 @@ def _pearson() -> Column:
     rows = F.sum("rows")
 
     def variation(side: str) -> Column:
-        squared_deviations = F.sum(f"{side}_squares") - F.try_divide(
-            F.sum(f"{side}_sum") ** 2, rows
-        )
-        return F.when(F.min(f"{side}_min") < F.max(f"{side}_max"), squared_deviations)
+        squares, total = F.sum(f"{side}_squares"), F.sum(f"{side}_sum")
+        varies = F.min(f"{side}_min") < F.max(f"{side}_max")
+        return F.when(varies, squares - F.try_divide(total**2, rows))
 
     covariation = F.sum("product") - F.try_divide(F.sum("a_sum") * F.sum("b_sum"), rows)
     return clamp(F.try_divide(covariation, F.sqrt(variation("a") * variation("b"))), -1, 1)

@@ -27,8 +27,10 @@ def purge(
     Now defaults to the latest prediction. Expired days are dropped as whole partitions. Only the
     day that the limit cuts through is rewritten: its remaining rows go to a new folder, and the
     partition is then pointed there. Each change is a single catalog operation, so stopping at
-    any point loses nothing. Whether files are freed is up to the catalog and the storage.
+    any point loses nothing. No file is removed: that is left to the storage's lifecycle rules.
     """
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so purging it could not be undone")
     spark.catalog.refreshTable(table)
     predictions, scored_at = spark.table(table), F.col(SCORED_AT)
     now = now or predictions.agg(F.max(scored_at)).first()[0]

@@ -117,7 +117,7 @@ def _of_kind(wanted: Wanted, kind: type) -> dict:
 
 
 def _long_form(frame: DataFrame, columns: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    chosen = frame.select(*by, *(column.alias(name) for name, column in columns.items()))
+    chosen = frame.select(*by, *named(columns))
     return chosen.unpivot(list(by), list(columns), _COLUMN, VALUE)
 
 
@@ -132,6 +132,7 @@ def _sketch(column: str, probabilities: Sequence[float]) -> Column:
 
 
 def _rank_brackets(frame: DataFrame, sketches: Mapping[str, Any]) -> DataFrame:
+    """Ranked value counts per column. They need slicing only if the brackets can hold many."""
     columns, most_values = {}, 0.0
     for name, (rows, edges) in sketches.items():
         value = F.col(name).cast("double")

@@ -38,8 +38,8 @@ def prepare_delivery(lines: DataFrame, output: str) -> DataFrame:
         raise InvalidInput(f"None of the {found} delivered files passed validation")
 
     with temporary_tables(lines.sparkSession):
-        judged = attach(with_types(fields), verdicts.select(*_FILE, "passed"), _FILE, ROW_ID)
-        cleaned = clean(judged.where("passed").drop("passed"), by=_FILE).rows
+        marked = attach(with_types(fields), verdicts.select(*_FILE, "passed"), _FILE, ROW_ID)
+        cleaned = clean(marked.where("passed").drop("passed"), by=_FILE).rows
         exported = export(add_features(materialize(cleaned), by=_FILE), output)
     log.info("Found %d files, processed %d and wrote %d rows", found, passed, exported.count())
 

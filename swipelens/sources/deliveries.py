@@ -18,17 +18,19 @@ from swipelens.operators.running import Sum, running
 from swipelens.operators.selection import computed_once, named
 from swipelens.operators.slices import Slices
 from swipelens.scratch import materialize, new_folder
+from swipelens.session import tuned
 from swipelens.sources.files import export_all, extension
 from swipelens.sources.tables import FIELD_NAMES, SCHEMAS, TRANSACTION_TYPES, read_table
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a delivery, from a ``.parquet`` table of lines or from the CSV files."""
+    reader = tuned(spark).read
     if extension(path) == "parquet":
-        return spark.read.schema(SCHEMAS["transaction_files"]).parquet(path)
+        return reader.schema(SCHEMAS["transaction_files"]).parquet(path)
     block = ["file_name", "block_start"]
     scanned = materialize(
-        spark.read.text(path).select(
+        reader.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("scan_id"),

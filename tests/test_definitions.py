@@ -1,17 +1,27 @@
 """Every query that plain SQL can state returns exactly what its SQL does."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from swipelens.definitions import has_definition, sql_definition
 from swipelens.queries import find_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = {name: query for name, query in find_queries().items() if has_definition(name)}
 REFUSE_EMPTY_INPUT = {"prepare_transactions", "prepare_training_features", "rule_score_backtest"}
 
 
 def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, sql_definition(name), data_dir)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == find_queries().keys()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
