@@ -15,6 +15,7 @@ from swipelens.functions.numbers import decimal_ratio, holds
 from swipelens.functions.times import utc_now
 from swipelens.monitoring.health import SLOW_MS
 from swipelens.monitoring.periods import by_date, last_hours
+from swipelens.operators.lookup import attach
 from swipelens.operators.selection import stacked
 from swipelens.scratch import materialize, new_folder
 from swipelens.sources.stores import AppendOnlyTable
@@ -73,7 +74,8 @@ def check_days(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     verdicts = feedback.groupBy("transaction_id").agg(
         F.max(verdict())["actual_fraud"].alias("actual_fraud")
     )
-    judged = by_date(predictions, "check_date").join(verdicts, "transaction_id", "left")
+    dated = by_date(predictions, "check_date")
+    with_verdicts = attach(dated, materialize(verdicts), ["transaction_id"], "id")
     measures = {
         "model_drift": F.col("is_fraud").cast("int"),
         "performance_degradation": (F.col("is_fraud") == F.col("actual_fraud")).cast("int"),
@@ -95,7 +97,7 @@ def check_days(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
         .otherwise(observed > SLOW_MS)
     )
     return (
-        judged.groupBy("check_date")
+        with_verdicts.groupBy("check_date")
         .agg(observations)
         .withColumns(
             {
