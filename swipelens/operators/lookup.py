@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from swipelens.operators.slices import Slices
 from swipelens.session import broadcast_bytes
@@ -60,7 +60,7 @@ def _is_small(table: DataFrame, size: int | None = None) -> bool:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         content = F.col(field.name)
     elif isinstance(field.dataType, AtomicType):
         return F.lit(8)

@@ -40,9 +40,16 @@ class Slices:
     cuts: Sequence[Row] = ()
 
     @classmethod
-    def fit(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Slices":
+    def fit(
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        rows: int | None = None,
+    ) -> "Slices":
+        """Find the cuts. The frame is counted first, unless its number of ``rows`` is known."""
         spark = frame.sparkSession
-        rows = frame.count()
+        rows = frame.count() if rows is None else rows
         slices = min(
             MAX_SLICES,
             SLICES_PER_PARTITION * shuffle_partitions(spark),

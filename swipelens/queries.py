@@ -1,4 +1,4 @@
-"""The ready-made queries: all functions that turn a session and a data folder into a DataFrame."""
+"""The ready-made fraud queries: the functions from a session and a data folder to a DataFrame."""
 
 import importlib
 import inspect
@@ -7,20 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import swipelens
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = """
+    analysis evaluation features learning monitoring plans quality scoring sources streaming
+""".split()
+
 _SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 
 def find_queries() -> dict[str, Query]:
     """The queries by name. Plain table readers are left out."""
-    modules = pkgutil.walk_packages(swipelens.__path__, "swipelens.")
+    packages = (importlib.import_module(f"swipelens.{name}") for name in PACKAGES)
     return {
         name: function
-        for module in modules
-        if not module.name.endswith("__main__")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(importlib.import_module(module.name))
         if inspect.isfunction(function) and function.__annotations__ == _SIGNATURE
         if not name.startswith("read_")

@@ -6,17 +6,18 @@ executor, and lets later passes read only the columns they need.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from swipelens.paths import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+_scope: ContextVar[dict[DataFrame, str] | None] = ContextVar("tables_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,21 +42,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it as a scan of the stored rows."""
     spark = frame.sparkSession
     path = new_folder(spark, "table")
-    if (tables := _tables_in_scope.get()) is not None:
-        tables.append(path)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _in_scope(spark.read.schema(frame.schema).parquet(path), path, _scope.get())
+
+
+def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``frame`` and take aggregates of it during the write, without another job."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    table = materialize(frame.observe(observation, *named))
+    return table, dict.fromkeys(aggregates) | observation.get
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Free the tables that ``materialize`` writes inside the block when the block ends."""
-    tables: list[str] = []
-    token = _tables_in_scope.set(tables)
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that ``materialize`` writes inside the block when the block ends.
+
+    The block is given a function that exempts a table by handing it to the enclosing block.
+    """
+    outer, tables = _scope.get(), {}
+    token = _scope.set(tables)
     try:
-        yield
+        yield lambda table: _in_scope(table, tables.pop(table), outer)
     finally:
-        _tables_in_scope.reset(token)
-        for path in tables:
+        _scope.reset(token)
+        for path in tables.values():
             file_system, location = hadoop_path(spark, path)
             file_system.delete(location, True)
+
+
+def _in_scope(table: DataFrame, path: str, scope: dict[DataFrame, str] | None) -> DataFrame:
+    if scope is not None:
+        scope[table] = path
+    return table
