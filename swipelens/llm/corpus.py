@@ -32,6 +32,17 @@ def as_documents(frame: DataFrame) -> DataFrame:
     return frame.select(*(F.col(name).cast(kind) for name, kind in DOCUMENT_TYPES.items()))
 
 
+def packed_row() -> Column:
+    """All of a caller's columns as the struct ``row``, where no working column can clash."""
+    return F.struct("*").alias("row")
+
+
+def unpacked(frame: DataFrame, *results: str) -> DataFrame:
+    """The columns packed in ``row`` followed by the results, which replace their namesakes."""
+    names = (name for name in frame.schema["row"].dataType.names if name.lower() not in results)
+    return frame.select(*(F.col("row")[name].alias(name) for name in names), *results)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty and bytes that are not UTF-8 read as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -38,9 +38,15 @@ class Lookup:
         table, totals = stored_with(frame, size=total_bytes(frame))
         return cls(table, keys, totals["size"] or 0)
 
-    def onto(self, rows: DataFrame, spread_by: str, source: DataFrame | None = None) -> DataFrame:
-        """Left-join the table: by broadcast while it is small, else with busy keys salted."""
-        return attach(rows, self.table, self.keys, spread_by, self.size, source)
+    def onto(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Left-join the table: by broadcast while it is small, else with busy keys salted.
+
+        The salt is the partition that a row comes from, which also spreads identical rows.
+        """
+        spread = rows.withColumn("_partition", F.spark_partition_id())
+        source = rows if source is None else source
+        joined = attach(spread, self.table, self.keys, "_partition", self.size, source)
+        return joined.drop("_partition")
 
     def renamed(self, **names: str) -> "Lookup":
         columns = (names.get(name, name) for name in self.table.columns)
