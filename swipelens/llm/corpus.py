@@ -1,7 +1,5 @@
 """The corpus tables, and the column expressions that all operators read them through."""
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +58,3 @@ def digest(content: Column) -> Column:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
     return holds(F.crc32(F.col("doc_id").cast("string")) % folds == fold)
-
-
-def sql_definition(name: str) -> str:
-    """What the query of this name returns, as a plain statement in DuckDB's dialect."""
-    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()

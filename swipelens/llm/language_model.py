@@ -101,7 +101,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary = model.vocabulary
     scorer = partial(_score, vocabulary.frequent, model.symbols, model.network)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    scored = with_results(texts, F.col("text"), scorer, _PARTIAL_SCORES, 12 * MEGABYTE)
+    scored = with_results(texts, F.col("text"), scorer, _PARTIAL_SCORES, 6 * MEGABYTE)
     scored = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     # Frequent tokens were looked up in the tasks, so only the long tail is joined.
