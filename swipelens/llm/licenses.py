@@ -8,8 +8,6 @@ paragraph and line of it, which finds notices inside other text. A changed word
 Only DataFrame operations are used, and no text is shuffled.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,8 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# Settled while spaces and signs are still there, or "a GPL" would come to read as "AGPL".
+_EARLY_SPELLINGS = {"&": "and", " a gpl": " the gpl"}
 _COPYRIGHT_LINE = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *+\d{4})[^\n]*+"
 _LIST_NUMBER = r"\(?\d[.)](?= ++\p{L})"
 _LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}©(\n]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
@@ -41,12 +41,8 @@ _VERSION_WORD = r"v(?:ersion)?(?=\n?\d)"
 def canonical(text: Column) -> Column:
     """The text in canonical form, with its line breaks still in place."""
     unsigned = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
-    bare = F.regexp_replace(F.replace(unsigned, F.lit("&"), F.lit("and")), _DECORATION, "")
-    return reduce(
-        lambda form, spellings: F.replace(form, *map(F.lit, spellings)),
-        EQUIVALENT_SPELLINGS.items(),
-        F.regexp_replace(bare, _VERSION_WORD, ""),
-    )
+    bare = F.regexp_replace(_respelled(unsigned, _EARLY_SPELLINGS), _DECORATION, "")
+    return _respelled(F.regexp_replace(bare, _VERSION_WORD, ""), EQUIVALENT_SPELLINGS)
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
@@ -113,6 +109,12 @@ def _stretches(docs: DataFrame) -> DataFrame:
     return texts.select("doc_id", "content", F.inline_outer(stretches))
 
 
+def _respelled(text: Column, spellings: dict[str, str]) -> Column:
+    for old, new in spellings.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _digest_of(lines: Column) -> Column:
     return digest(F.array_join(lines, ""))
 
