@@ -77,9 +77,18 @@ class Moments:
         moments = self._struct(n, scope(F.avg(self.value)), scope(F.var_pop(self.value)) * n)
         return F.when(n > 0, moments)
 
+    def of_own_row(self) -> Column:
+        value = F.col(self.value) if isinstance(self.value, str) else self.value
+        return F.when(value.isNotNull(), self._struct(F.lit(1).cast("bigint"), value, F.lit(0.0)))
+
     @classmethod
     def of_parts(cls, part: Column, scope: Scope) -> Column:
-        return F.aggregate(scope(F.collect_list(part)), F.lit(None).cast(cls.TYPE), cls.merge)
+        """Plain running sums, kept precise by measuring each mean from that of the first part."""
+        origin = F.coalesce(scope(F.first(part["mean"], ignorenulls=True)), part["mean"])
+        gap, n = part["mean"] - origin, scope(F.sum(part["n"]))
+        gaps = scope(F.sum(part["n"] * gap))
+        squares = scope(F.sum(part["squares"] + part["n"] * gap * gap)) - gaps * gaps / n
+        return F.when(n > 0, cls._struct(n, origin + gaps / n, F.greatest(squares, F.lit(0.0))))
 
     @classmethod
     def merge(cls, earlier: Column, later: Column) -> Column:

@@ -1,17 +1,19 @@
 """The distributed building blocks, against brute force."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from swipelens.operators.lookup import attach, matching
 from swipelens.operators.quantiles import group_quantiles
 from swipelens.operators.running import Max, Moments, Sum, number_rows, running
 from swipelens.operators.sampling import SAMPLE_NO, draw, repeated_samples, stratified_parts
-from swipelens.operators.slices import SLICE, Slices
+from swipelens.operators.slices import MAX_SLICES, SLICE, Slices
 from swipelens.operators.statistics import Mode, Quantile, fit_statistics, with_statistics
 from tests.support import by_key, physical_plan, rows_of, table_of
 
@@ -57,6 +59,19 @@ def test_running_aggregates_match_a_loop(spark, skewed, cluster_sized):
         assert got["std"] == deviation
 
 
+def test_the_moments_of_the_most_slices_merge_in_linear_time(spark):
+    frame = spark.range(2 * MAX_SLICES).withColumn("value", 1e9 + F.col("id") * F.col("id") % 97)
+    key = frame.select(F.xxhash64(F.lit(0))).first()[0]
+    slices = Slices([], ["id"], [Row(_key=key, id=2 * cut) for cut in range(1, MAX_SLICES)])
+    started = time.monotonic()
+    result = running(frame, slices, {"earlier": Moments("value")}, {"all": Moments("value")})
+    last = result.orderBy(F.desc("id")).first()
+    assert time.monotonic() - started < 60
+    values = np.arange(2 * MAX_SLICES) ** 2 % 97
+    for moments, seen in ((last.earlier, values[:-1]), (last.all, values)):
+        assert moments == pytest.approx((len(seen), 1e9 + seen.mean(), seen.var() * len(seen)), 1e-9)
+
+
 def test_text_is_numbered_by_code_point(spark, cluster_sized):
     words = [
         f"{first}{n}" for first in ("", "a", "Z", "é", "\uffee", "\U0001f600") for n in range(30)
