@@ -7,29 +7,32 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|\d[\d.E-]*+|[^"\d]++'
-_FLOAT_SPELLING = r"\d(?:\.0|E-?\d+)[,\]}]"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_TOKEN = rf'(?s)(?:"(?:[^"\\]++|\\.)*+"?|[^"\d-]++)++|{_NUMBER}|.'
 
 
-def with_plain_numbers(text: Column) -> Column:
-    """JSON as Spark writes it, with ``100.0`` and ``1.0E2`` both spelled ``100``."""
+def with_exact_numbers(text: Column) -> Column:
+    """JSON in which every number is replaced by ``[0,"digits e exponent"]``.
+
+    Numbers of equal value get the same replacement, however many digits they have, and no other
+    value can equal it. The result is valid JSON exactly if the text is.
+    """
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    respelled = F.array_join(F.transform(tokens, _without_exponent), "")
-    return F.when(text.rlike(_FLOAT_SPELLING), respelled).otherwise(text)
-
-
-def _without_exponent(token: Column) -> Column:
-    mantissa, exponent = (F.substring_index(token, "E", side) for side in (1, -1))
-    digits = F.regexp_replace(mantissa, r"\.|0+\z", "")
-    point = exponent.try_cast("int") + 1
-    plain = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
-    )
-    return F.when(token.rlike(r"\A\d\.\d+E"), plain).otherwise(
-        F.regexp_replace(token, r"\A(\d+)\.0\z", "$1")
-    )
+    return F.array_join(F.transform(tokens, _respelled), "")
+
+
+def _respelled(token: Column) -> Column:
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(token, pattern, 1)
+
+    fraction, stated = part(r"\.(\d+)"), part(r"[eE](.+)")
+    digits = F.ltrim(F.concat(part(r"(\d+)"), fraction), F.lit("0"))
+    power = F.when(stated == "", F.lit(0)).otherwise(stated.try_cast("decimal(36,0)"))
+    shift = F.length(digits) - F.length(fraction)
+    exponent = F.coalesce((power + shift).cast("string"), F.concat_ws("+", stated, shift))
+    value = F.concat(part("^(-?)"), F.rtrim(digits, F.lit("0")), F.lit("e"), exponent)
+    replacement = F.concat(F.lit('[0,"'), F.when(digits == "", "0").otherwise(value), F.lit('"]'))
+    return F.when(token.rlike(r"\A-?\d"), replacement).otherwise(token)
 
 
 def literal(value: Any, data_type: str) -> Column:

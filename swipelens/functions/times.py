@@ -51,6 +51,12 @@ def parse_clock_time(text: Column) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
 
 
+def zone_offset_micros(text: Column) -> Column:
+    """By how much the clock of an ISO 8601 time is ahead of UTC; 0 if it names no offset."""
+    offset = F.regexp_extract(text, r"([+-]\d\d:\d\d)\z", 1).try_cast("interval hour to minute")
+    return F.coalesce(F.call_function("div", offset, F.expr(_MICROSECOND)), F.lit(0))
+
+
 def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - moment(_EPOCH), F.expr(_MICROSECOND))
 

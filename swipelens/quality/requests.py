@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelens.functions.json_text import with_plain_numbers
+from swipelens.functions.json_text import with_exact_numbers
 from swipelens.functions.numbers import holds, is_whole
 from swipelens.functions.text import names_where
 from swipelens.operators.lookup import attach
@@ -45,14 +45,15 @@ def validate_requests(messages: DataFrame, quarantine: str) -> DataFrame:
 def fingerprint_requests(messages: DataFrame) -> DataFrame:
     """A content key per message, with the first and the number of messages that share it.
 
-    Spark writes a variant with sorted members and fixed escapes, which leaves only the spelling
-    of numbers to be settled before hashing.
+    Spark writes a variant with sorted members and fixed escapes. It would round some numbers, so
+    those are settled as text beforehand.
     """
-    parsed = with_json_object(messages, "request", F.col("payload"), "transaction variant")
+    respelled = with_exact_numbers(F.col("payload"))
+    parsed = with_json_object(messages, "request", respelled, "transaction variant")
     content = computed_once(parsed, "content", F.to_json("request.transaction"))
     keyed = materialize(
         content.where(F.col("content").startswith("{"))
-        .select("message_id", F.md5(with_plain_numbers(F.col("content"))).alias("fingerprint"))
+        .select("message_id", F.md5("content").alias("fingerprint"))
         .distinct()
     )
     repeats = keyed.groupBy("fingerprint").agg(

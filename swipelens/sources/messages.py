@@ -1,5 +1,7 @@
 """Decoding scoring requests, sent as ``{"transaction_id": ..., "transaction": {...}}``."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,33 @@ _STRICT_JSON = {
 
 
 def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add a struct that is null unless the text is one complete JSON object of that shape.
+    """Add a struct that is null unless the text is one complete JSON object of that shape."""
+    return _with_json(frame, name, text, fields, is_array=False)
+
+
+def with_json_array(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """The same for one complete array of such objects."""
+    return _with_json(frame, name, text, fields, is_array=True)
 
-    Spark stops reading at the end of the first value and would accept ``{} junk``. The text is
-    therefore parsed inside a wrapper whose last member is only reached if the text is sound.
+
+def _with_json(frame: DataFrame, name: str, text: Column, fields: str, is_array: bool) -> DataFrame:
+    """Spark stops reading at the end of the first value, and would accept ``{} junk``.
+
+    The text is therefore parsed as the first item of a list whose second and last item is a mark.
+    List and mark have a name that senders cannot know, so a text that closes the list can neither
+    forge the mark nor open the list again.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
-    schema = f"values array<struct<{fields}>>, reached_end boolean, unparsed string"
-    parsed = F.col(name)
-    sound = parsed["reached_end"] & parsed["unparsed"].isNull() & (F.size(parsed["values"]) == 1)
-    with_wrapper = computed_once(frame, name, F.from_json(wrapped, schema, _STRICT_JSON))
-    return with_wrapper.withColumn(name, F.when(sound, parsed["values"][0]))
+    secret = f"_{uuid.uuid4().hex}"
+    mark, item = f'{{"{secret}":true}}', f"struct<{fields}, {secret} boolean>"
+    if is_array:
+        mark, item = f"[{mark}]", f"array<{item}>"
+    wrapped = F.concat(F.lit(f'{{"{secret}":['), text, F.lit(f",{mark}]}}"))
+    parsed = F.from_json(wrapped, f"{secret} array<{item}>, unparsed string", _STRICT_JSON)
+
+    items = F.col(name)[secret]
+    marked = (F.get(F.get(items, 1), 0) if is_array else F.get(items, 1))[secret]
+    sound = marked & F.col(name)["unparsed"].isNull()
+    return computed_once(frame, name, parsed).withColumn(name, F.when(sound, items[0]))
 
 
 def decode_requests(messages: DataFrame) -> DataFrame:

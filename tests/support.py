@@ -20,7 +20,7 @@ PAYMENT = {
     "cc_num": "0099000011112222",
     "merchant": "Corner Shop",
     "category": "grocery_pos",
-    "amt": 50.0,
+    "amt": 63.0,
     "first_name": "Ada",
     "last_name": "Example",
     "gender": "F",
@@ -28,14 +28,14 @@ PAYMENT = {
     "city": "Sampleton",
     "state": "CA",
     "zip": "01234",
-    "lat": 40.7128,
-    "long": -74.006,
-    "city_pop": 50_000,
+    "lat": 47.2153,
+    "long": -68.5871,
+    "city_pop": 38_400,
     "job": "Tester",
-    "dob": "1980-01-01",
+    "dob": "1977-06-19",
     "unix_time": 1_709_555_400,
-    "merch_lat": 40.758,
-    "merch_long": -73.9855,
+    "merch_lat": 47.2604,
+    "merch_long": -68.5612,
     "is_fraud": 0,
     "merch_zipcode": "01299",
 }

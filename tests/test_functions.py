@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipelens.functions.distributions import chi_square_tail, normal_two_sided_tail
 from swipelens.functions.geo import haversine_km, map_cell
-from swipelens.functions.json_text import with_plain_numbers
+from swipelens.functions.json_text import with_exact_numbers
 from swipelens.functions.numbers import band, parse_double, parse_whole, percentage
 from swipelens.functions.risk import display_status, risk_level
 from swipelens.functions.text import csv_fields, csv_value, currency, percent, quotes_are_closed
@@ -96,11 +96,11 @@ def test_csv_fields(spark):
 
 def test_json_numbers_get_one_spelling(spark):
     texts = {
-        '{"a":100.0,"b":"1.0E2,"}': '{"a":100,"b":"1.0E2,"}',
-        "[1.0E-7,-1.25E10]": "[0.0000001,-12500000000]",
-        '{"a":1.23456789125E8,"b":10.05}': '{"a":123456789.125,"b":10.05}',
+        '{"a":100.0,"b":"1.0E2,"}': '{"a":[0,"1e3"],"b":"1.0E2,"}',
+        "[1.0E-7,-1.25E10]": '[[0,"1e-6"],[0,"-125e11"]]',
+        '{"a":1.23456789125E8,"b":10.05}': '{"a":[0,"123456789125e9"],"b":[0,"1005e2"]}',
     }
-    check(spark, with_plain_numbers, texts)
+    check(spark, with_exact_numbers, texts)
 
 
 def test_normal_tail(spark):

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -12,6 +13,7 @@ from swipelens.quality.assessment import assess_quality
 from swipelens.quality.cleaning import clean, cleaning_report
 from swipelens.quality.profile import approx_column_profile, column_profile
 from swipelens.quality.requests import fingerprint_requests, request_fingerprints, validate_requests
+from swipelens.sources.messages import decode_requests
 from swipelens.sources.tables import TRANSACTION_TYPES, read_table
 from tests.support import by_key, frame_of, payments, requests_in, run_sql, stored_rows, table_of
 
@@ -39,7 +41,7 @@ def test_the_cleaning_report_accounts_for_every_row(spark, awkward_dir):
     assert report.rows_kept + removed == len(stored_rows(awkward_dir, "card_transactions"))
 
 
-@pytest.mark.parametrize(("rows", "filled"), [(10, None), (11, 40.7128)])
+@pytest.mark.parametrize(("rows", "filled"), [(10, None), (11, 47.2153)])
 def test_coordinates_are_filled_only_below_a_tenth_missing(spark, rows, filled):
     transactions = frame_of(spark, "card_transactions", payments({"lat": None}, *[{}] * (rows - 1)))
     assert by_key(clean(transactions).rows, "row_id")[0]["lat"] == filled
@@ -96,6 +98,30 @@ def test_refused_requests_are_quarantined_with_their_payload(spark, awkward_dir,
     }
 
 
+def test_a_payload_is_readable_exactly_if_it_is_one_json_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    # Payloads that are deliberately corrupted for the test, some so as to close a wrapper.
+    sound = '{"transaction_id":"t","transaction":{"amt":1.5,"more":[1,{"a":"b\\n"}]},"x":null}'
+    splices = [*'{}[]",:\\ 0e-', '],"reached_end":true} junk', '],"x":[{}', "]}", ",{}", "NaN"]
+    rng, payloads = random.Random(0), [start + end for start in (sound, "{}") for end in splices]
+    for _ in range(4000):
+        text = sound
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *splices]) + text[at + rng.choice((0, 1, 7)) :]
+        payloads.append(text)
+    rows = [{"message_id": number, "payload": text} for number, text in enumerate(payloads)]
+    messages = frame_of(spark, "stream_messages", rows)
+    found = decode_requests(messages).select("payload", "readable").collect()
+    assert [text for text, readable in found if readable != is_object(text)] == []
+    assert all(is_object(payloads[row.message_id]) for row in fingerprint_requests(messages).collect())
+
+
 def test_fingerprints_ignore_spelling_but_not_content(spark):
     groups = [
         ['{"a":100,"b":"é"}', '{ "b" : "\\u00e9", "a": 100.00 }', '{"\\u0061":1e2,"b":"é"}'],
@@ -103,7 +129,13 @@ def test_fingerprints_ignore_spelling_but_not_content(spark):
         ['{"a":100,"b":"é","c":null}'],
         ['{"n":{"x":1,"y":[0.0000001,0]}}', '{"n":{"y":[1e-7,-0.0],"x":1.0}}'],
         ['{"n":12345678901234567890}'],
-        ['{"n":12345678901234567891}'],
+        ['{"n":12345678901234567891}', '{"n":12345678901234567891e0}'],
+        ['{"n":0}', '{"n":-0e0}', '{"n":0.000E+7}'],
+        ['{"n":1e400}', '{"n":10.0E+399}', '{"n":1' + "0" * 400 + "}"],
+        ['{"n":2e400}'],
+        ['{"n":-2e400}'],
+        ['{"n":"Infinity"}'],
+        ['{"n":[0,"0"]}'],
         ["{}"],
     ]
     messages = [
