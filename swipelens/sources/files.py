@@ -1,6 +1,7 @@
 """Loading and exporting transaction files in the format their extension names."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import PurePosixPath
@@ -14,44 +15,47 @@ from swipelens.functions.numbers import finite, parse_double, parse_whole
 from swipelens.functions.times import from_epoch_micros, parse_clock_time
 from swipelens.operators.selection import small_frame
 from swipelens.paths import exists, holds_other_files
-from swipelens.scratch import materialize
+from swipelens.scratch import materialize, measured, temporary_tables
 from swipelens.session import tuned
 from swipelens.sources.tables import FIELD_NAMES, LABEL, ROW_ID, TRANSACTION_TYPES
+from swipelens.sources.text_files import CSV_OPTIONS, read_csv, read_json_records
+
+log = logging.getLogger(__name__)
 
 FORMATS = ("csv", "json", "parquet")
 # The names under which an exported data frame's index column comes back.
 INDEX_COLUMNS = ("_c0", "Unnamed: 0")
 ZIP_COLUMNS = ("zip", "merch_zipcode")
 
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
-
 
 def extension(path: str) -> str:
     return PurePosixPath(path).suffix.lstrip(".").lower()
 
 
 def load_transactions(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Read a CSV, JSON Lines or Parquet source as typed transactions.
+    """Read a CSV, JSON or Parquet source as typed transactions. Malformed records are refused.
 
-    Pass ``multiLine="true"`` for JSON files that each hold one array of records. CSV files must
-    share one header; ``swipelens.sources.deliveries`` reads files that do not.
+    ``swipelens.sources.deliveries`` reads CSV files whose malformed lines should be set aside.
     """
     file_format = extension(path)
     if file_format not in FORMATS:
         raise ValueError(f"Cannot load {path}: the extension must be one of {', '.join(FORMATS)}")
-    if not exists(spark, path):
-        raise FileNotFoundError(f"Cannot load {path}: it does not exist")
-    defaults = {"csv": CSV_OPTIONS, "json": {"primitivesAsString": True}, "parquet": {}}
-    typed = conform(tuned(spark).read.load(path, file_format, **defaults[file_format] | options))
-    if file_format == "parquet" and ROW_ID in typed.columns:
-        return typed
-    return store_with_row_ids(typed)
+    _require_source(spark, path)
+    if file_format == "parquet":
+        typed = conform(tuned(spark).read.parquet(path, **options))
+        return typed if ROW_ID in typed.columns else store_with_row_ids(typed)
+    read = read_csv if file_format == "csv" else read_json_records
+    return store_with_row_ids(conform(read(tuned(spark), path, **options)))
+
+
+def ingest_json(spark: SparkSession, path: str) -> DataFrame:
+    """Store JSON files as a table of exactly the transaction columns, found by exact name."""
+    _require_source(spark, path)
+    members = ", ".join(f"`{name}` string" for name in (ROW_ID, *FIELD_NAMES.values()))
+    typed = conform(read_json_records(tuned(spark), path, members))
+    table, totals = measured(typed, rows=F.count("*"))
+    log.info("Loaded %d rows of %d columns from %s", totals["rows"] or 0, len(table.columns), path)
+    return table
 
 
 def load_first_available(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -102,7 +106,8 @@ def with_absent_columns(transactions: DataFrame) -> DataFrame:
 def export(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV if the path ends in ``.csv`` and Parquet otherwise, replacing an earlier export.
 
-    In CSV, arrays and structs are written as JSON. Returns the exported rows as read back.
+    An earlier export is left alone until all new rows have been computed and stored. In CSV,
+    arrays and structs are written as JSON. Returns the exported rows as read back.
     """
     file_format, options = ("csv", CSV_OPTIONS) if extension(path) == "csv" else ("parquet", {})
     if file_format == "csv":
@@ -110,8 +115,11 @@ def export(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
             field.name for field in frame.schema if not isinstance(field.dataType, AtomicType)
         )
         frame = frame.withColumns({name: F.to_json(f"`{name}`") for name in nested})
-    _replacing(frame, path).options(**options).save(path, file_format, partitionBy=[*partition_by])
-    reader = frame.sparkSession.read.schema(frame.schema).options(**options, multiLine=True)
+    spark = frame.sparkSession
+    with temporary_tables(spark):
+        writer = _replacing(materialize(frame) if exists(spark, f"{path}/*") else frame, path)
+        writer.options(**options).save(path, file_format, partitionBy=[*partition_by])
+    reader = spark.read.schema(frame.schema).options(**options, multiLine=True)
     return reader.format(file_format).load(path)
 
 
@@ -131,6 +139,11 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first().value)
 
 
+def _require_source(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Cannot load {path}: it does not exist")
+
+
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace earlier output at ``path``, but nothing else that lies there."""
     if holds_other_files(frame.sparkSession, path):

@@ -1,15 +1,17 @@
 """The multi-stage batch jobs."""
 
+import csv
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from swipelens.definitions import sql_definition
-from swipelens.plans.deliveries import prepare_delivery
+from swipelens.plans.deliveries import prepare_delivered_files, prepare_delivery
 from swipelens.plans.preparation import PERSONAL_COLUMNS, file_job, prepare, run_custom_stages
 from swipelens.plans.splits import export_with_splits
-from swipelens.plans.stages import Job, Stage, StageFailed, report_table
+from swipelens.plans.stages import Stage, StageFailed, report_table
 from swipelens.quality.validation import InvalidInput
 from swipelens.sources.files import read_json
 from swipelens.sources.tables import read_table, read_transactions
@@ -75,10 +77,54 @@ def test_stages_are_added_and_removed_by_name(spark, tmp_path):
         job.without("cleaning")
 
 
-def test_a_stored_stage_owns_its_failure(spark):
-    failing = Stage.stored("fragile", lambda rows: rows.withColumn("x", 1 / F.col("id")))
-    with pytest.raises(StageFailed, match="fragile"):
-        Job((failing, Stage("later", lambda rows: rows))).run(spark.range(2))
+def test_a_stage_owns_its_failure_and_the_earlier_export_survives(spark, tmp_path):
+    source = write_rows(tmp_path / "in.parquet", "card_transactions", payments({}, {}))
+    job = file_job(spark, source, str(tmp_path / "out")).without("feature_engineering")
+    earlier = job.without("cleaning").run().rows
+    failing = Stage("fragile", lambda rows: rows.withColumn("x", F.col("city").cast("int")))
+    with pytest.raises(StageFailed, match="Stage fragile failed") as failure:
+        job.with_stage(failing, before="cleaning").run()
+    assert [report.success for report in failure.value.reports] == [True, True, False]
+    assert earlier.count() == 2
+
+
+def test_csv_files_and_json_arrays_in_any_layout_are_prepared_alike(spark, tmp_path):
+    changes = ({"amt": 10.0 + n, "street": f'{n} "Long"\nWay' if n < 2 else "Row"} for n in range(6))
+    records = json.loads(json.dumps(payments(*changes), default=str))
+    for folder in ("in.csv", "in.json"):
+        (tmp_path / folder).mkdir()
+    for name, part, step in (("a [1].csv", records[:3], 1), ("b%.csv", records[3:], -1)):
+        with open(tmp_path / "in.csv" / name, "w", newline="") as file:
+            writer = csv.DictWriter(file, list(records[0])[::step], lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(part)
+    layouts = json.dumps(records[:2], indent=2), json.dumps(records[2:4]), " [ ] "
+    for number, text in enumerate([*layouts, "\n".join(map(json.dumps, records[4:]))]):
+        (tmp_path / "in.json" / f"{number}.json").write_text(text)
+
+    compared = ["row_id", "amt", "lat", "street", "cc_num"]
+    for source in ("in.csv", "in.json"):
+        exported = prepare(spark, str(tmp_path / source), str(tmp_path / "out")).rows
+        found = sorted(exported.select(compared).collect())
+        assert found == [tuple(map(record.get, compared)) for record in records]
+
+
+# Files that are deliberately malformed for the test.
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("short.csv", "amt,lat\n1,2\n3\n"),
+        ("long.csv", ",amt,lat\n0,1,2\n1,3,4,5\n"),
+        ("unclosed.csv", 'amt,street,lat\n1,"Row,2\n3,Row,4\n'),
+        ("cut.json", '[{"amt": 1}, {"amt": 2}'),
+        ("two.json", '[{"amt": 1}]\n[{"amt": 2}]'),
+        ("lines.json", '{"amt": 1}\n{"amt": '),
+    ],
+)
+def test_a_malformed_file_fails_the_ingestion(spark, tmp_path, name, content):
+    (tmp_path / name).write_text(content)
+    with pytest.raises(StageFailed, match="(?is)ingestion failed.*(malformed|complete array|FAILED_READ)"):
+        prepare(spark, str(tmp_path / name), str(tmp_path / "out"))
 
 
 def test_the_masked_export_holds_past_only_features_of_cleaned_rows(spark, awkward_dir, tmp_path):
@@ -118,6 +164,12 @@ def test_each_delivered_file_is_prepared_as_if_it_were_alone(spark, awkward_dir,
     }
 
 
+def test_every_file_of_an_ordinary_delivery_is_reported_on(spark, small_dir):
+    verdicts = run_sql(sql_definition("validate_transaction_files"), small_dir).to_pylist()
+    stages = Counter(row.file_name for row in prepare_delivered_files(spark, small_dir).collect())
+    assert stages == {file["file_name"]: 5 if file["passed"] else 2 for file in verdicts}
+
+
 def test_a_delivery_without_a_usable_file_fails(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "transaction_files").where("file_name = 'short.csv'")
     with pytest.raises(InvalidInput):
