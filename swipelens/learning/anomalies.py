@@ -1,6 +1,7 @@
 """Anomaly detection with an isolation forest, alone and as a screen before boosted trees."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -78,7 +79,7 @@ def flag_anomalies(dataset: Dataset) -> Dataset:
     ordinary_share = Quantile("anomaly_score", 1 - sizes[FRAUD] / sizes.total())
     cut_off = table_statistics(scored.where(IN_TRAINING), {"cut_off": ordinary_share})["cut_off"]
     flagged = scored.withColumn("is_anomaly", F.col("anomaly_score") > cut_off)
-    return Dataset(dataset.encoder, flagged, dataset.training_end)
+    return replace(dataset, rows=flagged)
 
 
 def screen_then_classify(dataset: Dataset, classifier: Classifier) -> tuple[DataFrame, dict]:

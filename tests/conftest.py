@@ -1,9 +1,12 @@
 import os
+from dataclasses import replace
 
 import pytest
 
-from swipelens.learning.training import serving_model_for
+from swipelens.learning.classifiers import RandomForest
+from swipelens.learning.training import HISTORY_CONTEST, serving_model_for, train
 from swipelens.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session, settings
+from swipelens.sources.tables import read_transactions
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -38,13 +41,20 @@ def cluster_sized(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +70,12 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def serving_model(spark, medium_dir):
     return serving_model_for(spark, medium_dir)
+
+
+@pytest.fixture(scope="session")
+def history_model(spark, medium_dir, tmp_path_factory):
+    """A small saved model of the recipe that needs card histories."""
+    folder = str(tmp_path_factory.mktemp("history-model"))
+    contest = replace(HISTORY_CONTEST, candidates={"small": RandomForest(5, 5)}, fixed_thresholds={})
+    train(read_transactions(spark, medium_dir), contest, folder)
+    return folder

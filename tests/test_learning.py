@@ -18,6 +18,7 @@ from swipelens.learning.anomalies import (
     two_stage_scores,
 )
 from swipelens.learning.baseline import BASELINE_FEATURES, fit_baseline, fit_logistic_baseline
+from swipelens.learning.classifiers import BoostedTrees, RandomForest, with_probability
 from swipelens.learning.importance import feature_importance_review, rank_importances
 from swipelens.learning.isolation_trees import grow, path_lengths
 from swipelens.learning.model import FraudModel
@@ -28,10 +29,18 @@ from swipelens.learning.training import (
     HISTORY_CONTEST,
     compare_classifiers,
     train,
+    train_for_serving,
     train_history_model,
     train_profile_model,
 )
-from swipelens.learning.tuning import BOOSTING_SEARCH, FOREST_SEARCH, tune, tune_random_forest
+from swipelens.learning.tuning import (
+    BOOSTING_SEARCH,
+    FOREST_SEARCH,
+    tune,
+    tune_boosted_trees,
+    tune_random_forest,
+)
+from swipelens.session import settings
 from swipelens.sources.tables import TIME, read_transactions
 from tests.support import auc_of, by_key, rows_of, run_sql, stored_rows, write_tables
 
@@ -125,18 +134,54 @@ def test_a_saved_history_model_is_neither_replaced_nor_streamed(
         FraudModel.load_for_stream(spark, model_folder)
 
 
-def test_later_labels_and_row_order_change_no_probability(training, transactions):
+def test_later_labels_row_order_and_settings_change_no_probability(spark, training, transactions):
     label = F.col("is_fraud")
     flipped = transactions.withColumn(
         "is_fraud", F.when(is_before(TRAINING_END), label).otherwise(1 - label)
     )
     compared = ["model_name", "row_id", "fraud_probability"]
-    again = train(flipped.repartition(3), HISTORY_CONTEST).scores
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        again = train(flipped.repartition(3), HISTORY_CONTEST).scores
     assert sorted(again.select(compared).collect()) == sorted(
         training.scores.select(compared).collect()
     )
 
 
+def test_boosting_waits_out_its_patience_and_then_refits_on_every_row(spark, dataset, tmp_path):
+    booster, sizes = BoostedTrees(max_depth=3, learning_rate=0.1, patience=15), dataset.training_sizes
+    losses = booster.held_out_losses(dataset.vectors, sizes)
+    best = min(losses, key=losses.get)
+    assert best > 15 and max(losses) == best + booster.patience
+    fitted = booster.fit(dataset.vectors, sizes)
+    assert fitted.rounds == best
+
+    # A single leaf takes the Newton step of exactly the rows that it has seen.
+    stump = BoostedTrees(1, max_depth=0, learning_rate=1, row_share=1).fit(dataset.vectors, sizes)
+    step = stump.groups[0].predict(dataset.vectors.first().features)
+    assert step == pytest.approx(4 * (sizes[1] / sizes.total() - 0.5), rel=1e-12)
+
+    details = {"parameters": {}, "sample_counts": {}}
+    FraudModel.describe(dataset.encoder, fitted, "boosted", **details).save(str(tmp_path))
+    loaded = FraudModel.load(spark, str(tmp_path)).classifier
+    scored = with_probability(with_probability(dataset.later, fitted, "first"), loaded, "again")
+    assert scored.where("first != again").isEmpty() and auc_of(rows_of(scored), "again") > 0.9
+
+
+def test_both_candidates_of_the_main_contest_are_fully_grown(training):
+    assert HISTORY_CONTEST.candidates["random_forest"].num_trees == 500
+    assert training.model.metadata["trees"] >= 100
+    assert training.model.metadata["candidates"]["boosted_trees"]["test"]["auc_score"] > 0.93
+
+
+def test_a_version_follows_from_what_was_fitted(spark, small_dir, tmp_path):
+    transactions, versions = read_transactions(spark, small_dir), []
+    inverted = transactions.withColumn("is_fraud", 1 - F.col("is_fraud"))
+    for number, rows in enumerate((transactions, transactions, inverted)):
+        folder = train_for_serving(rows, str(tmp_path / str(number)), RandomForest(2, 2))
+        versions.append(FraudModel.load(spark, folder).version)
+    assert versions[0] == versions[1] != versions[2]
+
+
 def test_the_amount_is_among_the_most_important_features(spark, training):
     rows = by_key(
         rank_importances(spark, training.model.metadata["feature_importances"]), "feature_name"
@@ -202,7 +247,8 @@ def test_random_search_marks_and_refits_the_best_setting(dataset, search):
     assert best["mean_auc"] == max(row["mean_auc"] for row in rows) > 0.85
     assert len(set(best["fold_aucs"])) == 3
     assert best["mean_auc"] == pytest.approx(np.mean(best["fold_aucs"]))
-    assert model.classifier.getMaxDepth() == best["max_depth"]
+    forests = getattr(model.classifier, "groups", [model.classifier])
+    assert {forest.getMaxDepth() for forest in forests} == {best["max_depth"]}
 
 
 def test_an_outlier_is_isolated_sooner_than_the_crowd():
@@ -247,7 +293,8 @@ def test_nothing_is_learnt_from_one_class(spark, awkward_dir, tmp_path, query):
 
 
 @pytest.mark.parametrize(
-    "query", [compare_classifiers, isolation_forest_scores, feature_importance_review]
+    "query",
+    [compare_classifiers, isolation_forest_scores, feature_importance_review, tune_boosted_trees],
 )
 def test_nothing_is_learnt_from_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
