@@ -1,17 +1,27 @@
 """Deleting old predictions from the predictions table."""
 
 import logging
-import uuid
+import time
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelens.functions.numbers import holds
 from swipelens.functions.times import hours, moment
 from swipelens.monitoring.periods import SCORED_AT
+from swipelens.paths import hadoop_path, matching_paths
 from swipelens.scratch import materialize, new_folder
-from swipelens.sources.prediction_table import PARTITION, sql_string, working_copy
+from swipelens.sources.prediction_table import (
+    PARTITION,
+    REPLACEMENTS,
+    alter_day,
+    point_day_at,
+    root_of,
+    was_made_in_this_run,
+    working_copy,
+)
+from swipelens.sources.stores import SUCCESS_MARKER
 from swipelens.sources.tables import read_predictions
 
 log = logging.getLogger(__name__)
@@ -24,10 +34,12 @@ def purge(
 ) -> DataFrame:
     """Delete the predictions made more than ``keep_days`` before now, and report on each day.
 
-    Now defaults to the latest prediction. Expired days are dropped as whole partitions. Only the
-    day that the limit cuts through is rewritten: its remaining rows go to a new folder, and the
-    partition is then pointed there. Each change is a single catalog operation, so stopping at
-    any point loses nothing. No file is removed: that is left to the storage's lifecycle rules.
+    Now defaults to the latest prediction. What stays of an affected day, if anything, is written to
+    a new folder, and the day is then pointed there. Neither a late row nor registering the table
+    anew brings a deleted row back, and stopping at any point loses nothing.
+
+    The library erases only files in folders that it made in the same run. For any other table the
+    superseded folders are logged, to be erased by their owner or the storage's lifecycle rules.
     """
     if spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table, so purging it could not be undone")
@@ -44,11 +56,16 @@ def purge(
     )
 
     affected_days = report.where(F.col("deleted_count") > 0).collect()
-    if whole_days := [_partition(day[PARTITION]) for day in affected_days if not day.kept_count]:
-        _alter(spark, table, f"DROP IF EXISTS {', '.join(whole_days)}")
-    for day in affected_days:
-        if day.kept_count:
-            _keep_only(spark, table, day[PARTITION], ~expired)
+    root = root_of(spark, table)
+    for day in (row[PARTITION] for row in affected_days):
+        folder = f"{root}/{REPLACEMENTS}/{day}/{time.time_ns()}"
+        remaining = spark.table(table).where((F.col(PARTITION) == day) & ~expired)
+        remaining.drop(PARTITION).write.options(**SUCCESS_MARKER).parquet(folder)
+        point_day_at(spark, table, day, folder)
+        if was_made_in_this_run(root):
+            _erase_superseded(spark, table, root, day)
+        else:
+            log.warning("All other files of %s under %s are superseded by %s", day, root, folder)
     log.info("Deleted %d predictions", sum(day.deleted_count for day in affected_days))
     return report
 
@@ -59,20 +76,22 @@ def purge_old_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         return purge(spark, table)
 
 
-def _keep_only(spark: SparkSession, table: str, day: date, stays: Column) -> None:
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
-    root = details.where(F.col("col_name") == "Location").first().data_type
-    # The underscore hides the folder from anyone who lists the table's root directly.
-    folder = f"{root}/_trimmed/{day}-{uuid.uuid4().hex}"
-    remaining = spark.table(table).where((F.col(PARTITION) == day) & stays)
-    remaining.drop(PARTITION).write.parquet(folder)
-    _alter(spark, table, f"{_partition(day)} SET LOCATION {sql_string(folder)}")
-
-
-def _partition(day: date) -> str:
-    return f"PARTITION ({PARTITION} = '{day}')"
-
-
-def _alter(spark: SparkSession, table: str, change: str) -> None:
-    spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", {"table": table})
-    spark.catalog.refreshTable(table)
+def _erase_superseded(spark: SparkSession, table: str, root: str, day: date) -> None:
+    """Empty the day's usual folder, and move the day back there if it has rows left."""
+    usual = f"{root}/{PARTITION}={day}"
+    _erase(spark, usual)
+    remaining = spark.table(table).where(F.col(PARTITION) == day).drop(PARTITION)
+    if remaining.isEmpty():
+        alter_day(spark, table, "DROP IF EXISTS", day)
+    else:
+        remaining.write.parquet(usual)
+        # From here on, registering the table anew must find the day in its usual folder.
+        for marker in matching_paths(spark, f"{root}/{REPLACEMENTS}/{day}/*/_SUCCESS"):
+            _erase(spark, marker)
+        point_day_at(spark, table, day, usual)
+    _erase(spark, f"{root}/{REPLACEMENTS}/{day}")
+
+
+def _erase(spark: SparkSession, folder: str) -> None:
+    file_system, location = hadoop_path(spark, folder)
+    file_system.delete(location, True)

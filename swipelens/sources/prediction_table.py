@@ -3,16 +3,21 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelens.paths import exists, qualified
+from swipelens.paths import exists, matching_paths, qualified
 from swipelens.sources.tables import SCHEMAS
 
 PARTITION = "prediction_date"
 SCHEMA = f"{SCHEMAS['realtime_predictions']}, {PARTITION} date"
+# Holds the folders that stand in for purged days. Its name hides it from a read of the table's root.
+REPLACEMENTS = "_purged"
+
+_folders_made_in_this_run: set[str] = set()
 
 
 def sql_string(text: str) -> str:
@@ -24,13 +29,40 @@ def create_if_absent(spark: SparkSession, table: str, location: str) -> None:
     """Register an external table, along with any days that already lie at ``location``."""
     if spark.catalog.tableExists(table):
         return
+    root, is_new = qualified(spark, location), not exists(spark, location)
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:table) ({SCHEMA}) USING parquet"
-        f" PARTITIONED BY ({PARTITION}) LOCATION {sql_string(qualified(spark, location))}",
+        f" PARTITIONED BY ({PARTITION}) LOCATION {sql_string(root)}",
         {"table": table},
     )
-    if exists(spark, location):
-        spark.catalog.recoverPartitions(table)
+    if is_new:
+        _folders_made_in_this_run.add(root)
+        return
+    spark.catalog.recoverPartitions(table)
+    markers = sorted(matching_paths(spark, f"{root}/{REPLACEMENTS}/*/*/_SUCCESS"))
+    newest = {marker.split("/")[-3]: marker.removesuffix("/_SUCCESS") for marker in markers}
+    for day, folder in newest.items():
+        point_day_at(spark, table, day, folder)
+
+
+def root_of(spark: SparkSession, table: str) -> str:
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
+    return qualified(spark, details.where(F.col("col_name") == "Location").first().data_type)
+
+
+def was_made_in_this_run(root: str) -> bool:
+    return root in _folders_made_in_this_run
+
+
+def point_day_at(spark: SparkSession, table: str, day: date | str, folder: str) -> None:
+    alter_day(spark, table, "ADD IF NOT EXISTS", day)
+    alter_day(spark, table, "", day, f"SET LOCATION {sql_string(folder)}")
+
+
+def alter_day(spark: SparkSession, table: str, verb: str, day: date | str, rest: str = "") -> None:
+    partition = f"PARTITION ({PARTITION} = {sql_string(str(day))})"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) {verb} {partition} {rest}", {"table": table})
+    spark.catalog.refreshTable(table)
 
 
 def append_predictions(predictions: DataFrame, table: str) -> None:

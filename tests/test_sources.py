@@ -11,9 +11,15 @@ from swipelens.scratch import CHECKPOINT_SETTING, materialize, shared_folder, te
 from swipelens.session import settings
 from swipelens.sources.database import load_query
 from swipelens.sources.deliveries import ingest, quarantined_lines, read_lines
-from swipelens.sources.files import conform, export, load_first_available, load_transactions
-from swipelens.sources.stores import AppendOnlyTable, BatchLog, Snapshots
-from swipelens.sources.tables import read_table, read_transactions
+from swipelens.sources.files import (
+    conform,
+    export,
+    ingest_json,
+    load_first_available,
+    load_transactions,
+)
+from swipelens.sources.stores import AppendOnlyTable, BatchLog, KeyedLog, Snapshots
+from swipelens.sources.tables import TRANSACTION_TYPES, read_table, read_transactions
 from tests.support import assert_same_rows, by_key, rows_of, stored_rows, table_of
 
 
@@ -26,6 +32,29 @@ def test_an_export_loads_back_unchanged(spark, awkward_dir, tmp_path, name):
     assert_same_rows(rows_of(load_transactions(spark, path)), rows_of(transactions), tolerance=0)
 
 
+def test_line_breaks_survive_a_csv_export(spark, tmp_path):
+    rows = [{"row_id": number, "street": f"{number}\nTest Way"} for number in range(5)]
+    export(table_of(spark, rows), str(tmp_path / "out.csv"))
+    assert_same_rows(rows_of(load_transactions(spark, str(tmp_path / "out.csv"))), rows)
+
+
+def test_a_failing_export_leaves_the_earlier_one(spark, tmp_path):
+    earlier = export(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export(spark.range(3).select(1 / F.col("id")), str(tmp_path))
+    assert earlier.count() == 3
+
+
+def test_json_members_are_found_by_exact_name(spark, tmp_path):
+    record = {"row_id": 2**63 - 1, "AMT": 5, "first": "", "zip": "007", "lat": 0.1, "job": None}
+    (tmp_path / "a.json").write_text(json.dumps([record] * 2))
+    found = rows_of(ingest_json(spark, str(tmp_path)))
+    expected = {"row_id": 2**63 - 1, "first_name": "", "zip": "007", "lat": 0.1}
+    assert found == [dict.fromkeys(TRANSACTION_TYPES) | expected] * 2
+    with pytest.raises(FileNotFoundError):
+        ingest_json(spark, str(tmp_path / "absent.json"))
+
+
 def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
     exported = export(table_of(spark, [{"names": ["a", "b"]}]), str(tmp_path / "out.csv"))
     assert exported.first().names == '["a","b"]'
@@ -131,6 +160,20 @@ def test_repeated_writes_add_nothing_twice(spark, tmp_path):
     assert (log.read().count(), log.read(before=1).count(), table.read().count()) == (5, 2, 5)
 
 
+def test_a_keyed_log_keeps_its_answers_through_compactions_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedLog, "COMPACT_EVERY", 2)
+    log, newest = KeyedLog(spark, str(tmp_path), "id bigint, batch int", "id"), {}
+    for batch_id in range(6):
+        rows = spark.range(batch_id, batch_id + 3).withColumn("batch", F.lit(batch_id))
+        for _ in range(1 + batch_id % 2):
+            known = dict(log.newest(batch_id, rows).collect())
+            assert known == {key: batch for key, batch in newest.items() if key >= batch_id}
+            log.append(rows, batch_id)
+        newest |= dict(rows.collect())
+    assert dict(log.newest(6).collect()) == newest
+    assert len(list((tmp_path / "changes").iterdir())) == 2
+
+
 def test_an_append_does_not_commit_what_a_killed_job_left(spark, tmp_path):
     spark.range(100, 103).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0_m_0"))
     table = AppendOnlyTable(spark, str(tmp_path), "id bigint")
