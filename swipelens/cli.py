@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelens.analysis.summary import explore
 from swipelens.evaluation.ledger import evaluate_and_record, open_ledger
 from swipelens.evaluation.scores import usable_scores
+from swipelens.functions.risk import DECISION_THRESHOLD
 from swipelens.learning import training
+from swipelens.learning.dataset import TRAINING_PARTITIONS
 from swipelens.learning.periods import TRAINING_END
 from swipelens.monitoring.alerts import monitor, open_alerts
 from swipelens.monitoring.daily_summary import open_summary, upsert_days
@@ -27,17 +29,19 @@ from swipelens.plans.stages import report_table
 from swipelens.quality.assessment import assess_quality
 from swipelens.queries import find_queries
 from swipelens.scoring.files import score_files
+from swipelens.scoring.releases import open_registry, open_results, production_scorer, release
 from swipelens.scratch import temporary_tables
 from swipelens.session import build_session
 from swipelens.sources.database import load_query
 from swipelens.sources.deliveries import ingest, read_lines
-from swipelens.sources.files import export, load_transactions, with_absent_columns
+from swipelens.sources.files import export, ingest_json, load_transactions, with_absent_columns
 from swipelens.streaming import live_figures
+from swipelens.streaming.card_history import score_with_histories
 from swipelens.streaming.feedback import track_accuracy
 from swipelens.streaming.masked_feed import feed_dashboard
-from swipelens.streaming.predictions import store_predictions
+from swipelens.streaming.predictions import LIVE_THRESHOLD, store_predictions
 from swipelens.streaming.results import publish_results, score_with_promoted_models
-from swipelens.streaming.runner import read_stream
+from swipelens.streaming.runner import read_stream, run_stream
 from swipelens.streaming.velocity import track_velocity
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
@@ -84,6 +88,12 @@ def _ingest(spark, source: str, output: str):
     ingest(read_lines(spark, source), output)
 
 
+@command("ingest-json")
+def _ingest_json(spark, source: str, output: str):
+    """Read JSON files, of arrays or of lines, into one typed table."""
+    export(ingest_json(spark, source), output)
+
+
 @command("assess")
 def _assess(spark, source: str, output: str):
     """Score the quality of a transaction file and write the details."""
@@ -111,9 +121,10 @@ def _train(
     training_end: date = TRAINING_END,
     validation_end: date | None = None,
     undersample: bool | None = None,
+    partitions: int = TRAINING_PARTITIONS,
 ):
     """Let classifiers compete on a feature recipe and save the winner."""
-    chosen = {"validation_end": validation_end, "undersample": undersample}
+    chosen = {"validation_end": validation_end, "undersample": undersample, "partitions": partitions}
     changes = {name: value for name, value in chosen.items() if value is not None}
     contest = replace(training.CONTESTS[recipe], training_end=training_end, **changes)
     if training.train(_transactions(spark, source), contest, model).model is None:
@@ -121,9 +132,15 @@ def _train(
 
 
 @command("train-serving")
-def _train_serving(spark, source: str, model: str):
+def _train_serving(spark, source: str, model: str, partitions: int = TRAINING_PARTITIONS):
     """Fit a small model for live scoring on all labelled transactions."""
-    training.train_for_serving(_transactions(spark, source), model)
+    training.train_for_serving(_transactions(spark, source), model, partitions=partitions)
+
+
+@command("release")
+def _release(spark, registry: str, model: str):
+    """Register a saved model and promote it to production."""
+    release(open_registry(spark, registry), model)
 
 
 @command("evaluate")
@@ -135,9 +152,42 @@ def _evaluate(spark, scores: str, ledger: str):
 
 
 @command("score")
-def _score(spark, source: str, model: str, output: str):
-    """Score delivered CSV files with a saved model."""
-    score_files(spark, source, model, output)
+def _score(
+    spark,
+    source: str,
+    model: str,
+    output: str,
+    past: str | None = None,
+    tuned_threshold: bool = False,
+):
+    """Score delivered CSV files with a saved model and, if it needs them, past transactions."""
+    history = _transactions(spark, past) if past else None
+    threshold = None if tuned_threshold else DECISION_THRESHOLD
+    score_files(spark, source, model, output, history, threshold)
+
+
+@command("stream-history")
+def _stream_history(
+    spark,
+    source: str,
+    model: str,
+    past: str,
+    output: str,
+    tuned_threshold: bool = False,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+):
+    """Score arriving messages with the main model, and keep their cards' histories current."""
+    messages = read_stream(spark, source, "stream_messages", files_per_batch)
+    threshold = None if tuned_threshold else LIVE_THRESHOLD
+    score_with_histories(messages, model, _transactions(spark, past), output, interval, threshold)
+
+
+@command("stream-production")
+def _stream_production(spark, source: str, registry: str, output: str, interval: str | None = None):
+    """Score arriving transactions with whichever released model is in production."""
+    scorer = production_scorer(open_registry(spark, registry), open_results(spark, output))
+    run_stream(read_stream(spark, source, "card_transactions"), scorer, output, interval)
 
 
 @command("stream-scores")

@@ -42,12 +42,19 @@ def add_card_history(transactions: DataFrame, year: int = AS_OF.year) -> DataFra
         "transaction_time": F.when(has_card, (time - F.col("_previous")) / MICROS_PER_HOUR),
         "transaction_std": F.when(has_card, Moments.sample_deviation(amounts)),
         "transaction_avg": F.when(has_card, amounts["mean"]),
+        **holder_and_calendar_columns(year),
+    }
+    return placed.withColumns(features).drop("_time", "_previous", "_amounts")
+
+
+def holder_and_calendar_columns(year: int = AS_OF.year) -> dict[str, Column]:
+    """The main model's derived features that need no other transaction."""
+    return {
         "age": year - F.year(parse_date(F.col("dob"))),
         "day": F.dayofmonth(TIME),
         "month": F.month(TIME),
         "hour": F.hour(TIME),
     }
-    return placed.withColumns(features).drop("_time", "_previous", "_amounts")
 
 
 def add_past_only(transactions: DataFrame) -> DataFrame:

@@ -6,36 +6,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelens.evaluation.scores import MODEL, PROBABILITY
+from swipelens.features.live_history import CARD, MOMENT, add_live_history, as_past, summarize_cards
 from swipelens.functions.risk import DECISION_THRESHOLD, risk_level
-from swipelens.functions.times import utc_now
+from swipelens.functions.times import epoch_micros, utc_now
 from swipelens.learning.model import FraudModel
 from swipelens.learning.training import serving_model_for
+from swipelens.operators.lookup import matching
 from swipelens.paths import require_apart
 from swipelens.scratch import materialize, new_folder, temporary_tables
 from swipelens.sources.deliveries import Delivery, read_lines
 from swipelens.sources.files import export
 from swipelens.sources.messages import NUMERIC_FIELDS, TEXT_FIELDS
-from swipelens.sources.tables import FIELD_NAMES, table_path
+from swipelens.sources.tables import FIELD_NAMES, TIME, table_path
 
 PREDICTED = ("predicted_fraud_probability", "predicted_is_fraud", "predicted_risk_level")
 
 
-def score_files(spark: SparkSession, source: str, model_folder: str, output: str) -> DataFrame:
+def score_files(
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    output: str,
+    past: DataFrame | None = None,
+    threshold: float | None = DECISION_THRESHOLD,
+) -> DataFrame:
     """Write every record of a delivery back with its prediction, or flagged as unscorable.
 
-    Records are scored in bulk, so each carries an equal share of the time that took.
+    Records are scored in bulk, so each carries an equal share of the time that took. A model that
+    uses card histories needs the ``past`` transactions. A ``threshold`` of None stands for the one
+    that training tuned for the model.
     """
     require_apart(spark, source, output)
     model = FraudModel.load(spark, model_folder)
     with temporary_tables(spark):
         records = Delivery(read_lines(spark, source)).records()
         started = time.monotonic()
-        scored = materialize(model.score(records, "line_id"))
+        scored = materialize(_score(records, model, past))
         ms_per_record = 1000 * (time.monotonic() - started) / max(scored.count(), 1)
 
         failed = _is_unscorable()
         probability = F.when(~failed, F.col(PROBABILITY))
-        predicted = (probability, probability > DECISION_THRESHOLD, risk_level(probability))
+        predicted = (probability, model.flags(probability, threshold), risk_level(probability))
         columns = {
             "prediction_error": failed,
             **dict(zip(PREDICTED, predicted)),
@@ -53,6 +64,17 @@ def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_id", "file_name", "trans_num", "prediction_error", *PREDICTED, MODEL)
 
 
+def _score(records: DataFrame, model: FraudModel, past: DataFrame | None) -> DataFrame:
+    if not model.encoder.recipe.uses_history:
+        return model.score(records, "line_id")
+    if past is None:
+        raise ValueError(f"The model {model.version} needs past transactions for card histories")
+    timed = materialize(records.withColumn(MOMENT, epoch_micros(F.col(TIME))))
+    history = matching(as_past(past), timed, CARD)
+    derived = add_live_history(timed, "line_id", summarize_cards(history), history)
+    return model.score_derived(derived, "line_id").select(*records.columns, PROBABILITY)
+
+
 def _is_unscorable() -> Column:
     requested = [
         name for name, field in FIELD_NAMES.items() if field in NUMERIC_FIELDS + TEXT_FIELDS

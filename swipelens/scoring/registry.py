@@ -16,28 +16,38 @@ from swipelens.sources.tables import ROW_ID, TIME, read_table, read_transactions
 log = logging.getLogger(__name__)
 
 REGISTRY_FEATURES = ("amt", "amt_log", "city_pop_log", DISTANCE, "hour", "is_night")
-# Coefficients become part of the query plan, so only so many models can be live in one batch.
-MAX_MODELS_IN_FORCE = 10_000
+PRODUCTION = "production"
 
 _MODEL_FIELDS = f"{MODEL} string, live_from bigint, intercept double, weights array<double>"
 
 
-def production_model(registry: DataFrame) -> Column | None:
-    """The most recently updated production model as a constant, or None if there is none."""
-    in_production = registry.where(F.col("model_status") == "production")
-    newest = _coefficients(in_production.orderBy(F.desc("updated_at"), F.desc("model_id"))).first()
-    return literal_rows([newest.asDict()], _MODEL_FIELDS)[0] if newest else None
+def in_production(registry: DataFrame) -> DataFrame:
+    """The production models, the most recently updated first."""
+    live = registry.where(F.col("model_status") == PRODUCTION)
+    return live.orderBy(F.desc("updated_at"), F.desc("model_id"))
 
 
-def model_in_force(registry: DataFrame, time: Column) -> Column:
-    """The model that was the last to be promoted by ``time``; null before the first promotion."""
-    promoted = registry.where(F.col("promoted_at").isNotNull()).orderBy("promoted_at", "model_id")
-    timeline = _coefficients(promoted).take(MAX_MODELS_IN_FORCE + 1)
-    if len(timeline) > MAX_MODELS_IN_FORCE:
-        raise ValueError(f"Over {MAX_MODELS_IN_FORCE} promoted models: archive the oldest ones")
+def with_linear_score(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the production model's probability and version; both are null if there is none."""
+    newest = (row.asDict() for row in _coefficients(in_production(registry)).take(1))
+    model = F.get(literal_rows(newest, _MODEL_FIELDS), 0)
+    scores = {PROBABILITY: linear_probability(model, F.col(TIME)), MODEL: model[MODEL]}
+    return transactions.withColumns(scores)
+
+
+def model_in_force(registry: DataFrame, rows: DataFrame, time: Column) -> Column:
+    """The model that was the last to be promoted by ``time``; null before the first promotion.
+
+    Only the models that were in force at some time between the rows' first and last are read.
+    """
+    now, live_from = epoch_micros(time), epoch_micros(F.col("promoted_at"))
+    first, last = map(F.lit, rows.agg(F.min(now), F.max(now)).first())
+    latest_first = F.desc("promoted_at"), F.desc("model_id")
+    opening = registry.where(live_from <= first).orderBy(*latest_first).limit(1)
+    relevant = opening.union(registry.where((live_from > first) & (live_from <= last)))
+    timeline = _coefficients(relevant.orderBy(*latest_first)).collect()
     models = literal_rows((model.asDict() for model in timeline), _MODEL_FIELDS)
-    now = epoch_micros(time)
-    return F.try_element_at(F.filter(models, lambda model: model["live_from"] <= now), F.lit(-1))
+    return F.get(F.filter(models, lambda model: model["live_from"] <= now), 0)
 
 
 def linear_probability(model: Column, time: Column) -> Column:
@@ -58,18 +68,17 @@ def linear_probability(model: Column, time: Column) -> Column:
 
 def score_in_production(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the production model's verdict to each transaction; no rows if there is no such model."""
-    model = production_model(registry)
-    if model is None:
+    if in_production(registry).isEmpty():
         log.warning("The registry holds no production model, so nothing was scored")
-        transactions, model = transactions.limit(0), F.lit(None).cast(f"struct<{_MODEL_FIELDS}>")
+        transactions = transactions.limit(0)
     probability = F.col(PROBABILITY)
-    return transactions.withColumn(PROBABILITY, linear_probability(model, F.col(TIME))).withColumns(
-        {
-            "predicted_fraud": probability > DECISION_THRESHOLD,
-            "risk_level": risk_level(probability),
-            "confidence_score": confidence(probability),
-            MODEL: model[MODEL],
-        }
+    return with_linear_score(transactions, registry).select(
+        *(f"`{name}`" for name in transactions.columns),
+        probability,
+        (probability > DECISION_THRESHOLD).alias("predicted_fraud"),
+        risk_level(probability).alias("risk_level"),
+        confidence(probability).alias("confidence_score"),
+        MODEL,
     )
 
 

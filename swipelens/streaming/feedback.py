@@ -1,24 +1,24 @@
 """Live accuracy of each model, from predictions and the verdicts that follow or precede them."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelens.evaluation.scores import MODEL
 from swipelens.functions.numbers import flag
 from swipelens.monitoring.alerts import is_degraded, verdict
-from swipelens.operators.lookup import matching
 from swipelens.scratch import new_folder
-from swipelens.sources.stores import BatchLog, Snapshots
-from swipelens.streaming.runner import run_stream, stream_table
+from swipelens.sources.stores import Snapshots
+from swipelens.streaming.runner import run_keyed_stream, stream_table
 
 # What the model said and what was true in each cell of the confusion matrix.
 CELLS = {"tp": (True, True), "fp": (True, False), "tn": (False, False), "fn": (False, True)}
 
 TOTALS_SCHEMA = """model_version string, tp bigint, fp bigint, tn bigint, fn bigint,
     sample_size bigint, accuracy double, degraded boolean"""
-EVENTS_SCHEMA = """transaction_id string, model_version string, is_fraud boolean,
-    predictions bigint,
-    verdict struct<reported_at: timestamp_ntz, feedback_id: bigint, actual_fraud: boolean>"""
 
 
 def track_accuracy(
@@ -26,26 +26,28 @@ def track_accuracy(
 ) -> DataFrame:
     """Keep each model's confusion counts as both streams advance.
 
-    A stream-stream join cannot take back a verdict that a later one overturns. Instead, every
-    batch looks up what was known of the transactions it touches, and moves the stored totals by
-    the difference that it makes to them.
+    A stream-stream join cannot take back a verdict that a later one overturns. Instead, Spark's
+    state store keeps the events of each transaction. Every batch gets those of the transactions it
+    touches, and moves the stored totals by the difference that it makes to them.
     """
     spark = predictions.sparkSession
-    events = BatchLog(spark, f"{output}/events", EVENTS_SCHEMA)
     totals = Snapshots(spark, f"{output}/accuracy", TOTALS_SCHEMA)
     decisions = predictions.select("transaction_id", MODEL, "is_fraud").fillna({MODEL: "unknown"})
     verdicts = feedback.select("transaction_id", verdict().alias("verdict")).dropna()
+    events = _reduced(decisions.unionByName(verdicts, allowMissingColumns=True))
+    # In a stream this is the time of the batch, and stays the same if the batch is replayed.
+    now = F.current_timestamp()
+    event = F.struct(MODEL, "is_fraud", "predictions", "verdict", now.alias("arrived"))
+    stamped = events.withColumn("event", event)
+    touched = stamped.groupBy("transaction_id").agg(F.collect_list("event").alias("events"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy(*decisions.columns).agg(
-            F.count("is_fraud").alias("predictions"), F.max("verdict").alias("verdict")
-        )
-        arrived = events.write(reduced, batch_id)
-        known = matching(events.read(before=batch_id), arrived, "transaction_id")
+        listed = batch.select("transaction_id", "now", F.inline("events"))
+        changes = _changes(listed.withColumn("was_known", F.col("arrived") != F.col("now")))
         earlier = totals.read(before=batch_id).select(MODEL, *CELLS)
-        totals.write(_add_up(earlier.union(_changes(known, arrived))), batch_id)
+        totals.write(_add_up(earlier.union(changes)), batch_id)
 
-    run_stream(decisions.unionByName(verdicts, allowMissingColumns=True), process, output, interval)
+    run_keyed_stream(touched.withColumn("now", now), process, output, interval)
     return totals.read()
 
 
@@ -58,14 +60,31 @@ def stream_feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """By how much each cell moves. Events are stored reduced, so a transaction has only a few."""
+def _reduced(events: DataFrame) -> DataFrame:
+    """Per chunk of rows, each transaction's predictions as counts and only its last verdict.
+
+    That keeps the state of a transaction short even if it is sent over and over.
+    """
+    keys = ["transaction_id", MODEL, "is_fraud"]
+
+    def reduce_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            fields = (pc.field("verdict", field.name) for field in chunk["verdict"].type)
+            rows = pa.table(chunk).sort_by([(field, "ascending") for field in fields])
+            numbered = rows.append_column("place", pa.arange(0, len(rows)))
+            groups = numbered.group_by(keys).aggregate([("place", "max"), ("is_fraud", "count")])
+            lasts = rows.take(groups["place_max"])
+            yield from lasts.append_column("predictions", groups["is_fraud_count"]).to_batches()
+
+    counted = events.withColumn("predictions", F.lit(None).cast("bigint"))
+    return events.mapInArrow(reduce_chunks, counted.schema)
+
+
+def _changes(events: DataFrame) -> DataFrame:
+    """By how much each cell moves."""
     was_known, transaction = F.col("was_known"), Window.partitionBy("transaction_id")
-    both = known.withColumn("was_known", F.lit(True)).unionByName(
-        arrived.withColumn("was_known", F.lit(False))
-    )
     standing_before = F.max(F.when(was_known, F.col("verdict"))).over(transaction)
-    settled = both.withColumns(
+    settled = events.withColumns(
         {"before": F.when(was_known, standing_before), "after": F.max("verdict").over(transaction)}
     )
 

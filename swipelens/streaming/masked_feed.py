@@ -13,8 +13,9 @@ from swipelens.quality.requests import check_requests
 from swipelens.scratch import new_folder
 from swipelens.sources.prediction_table import PARTITION
 from swipelens.sources.stores import BatchLog, Snapshots
-from swipelens.streaming.predictions import MAX_AMOUNT, score_unstored
-from swipelens.streaming.runner import run_stream, stream_table
+from swipelens.streaming.first_arrivals import run_on_first_arrivals
+from swipelens.streaming.predictions import KEY, MAX_AMOUNT, score_timed
+from swipelens.streaming.runner import stream_table
 
 NEWEST_KEPT = 100
 CARD_DIGITS_SHOWN = 4
@@ -57,9 +58,7 @@ def feed_dashboard(
     stored.create_if_absent()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        accepted = check_requests(batch).where(F.col("accepted") & (F.col("amt") <= MAX_AMOUNT))
-        masked = score_unstored(accepted, model, masked_columns(), stored.read(before=batch_id))
-        added = stored.write(masked, batch_id)
+        added = stored.write(score_timed(batch, model, masked_columns()), batch_id)
 
         candidates = newest.read(before=batch_id).unionByName(added)
         latest = candidates.orderBy(F.desc("received_at"), "transaction_id").limit(NEWEST_KEPT)
@@ -69,7 +68,8 @@ def feed_dashboard(
             last_day = last_hours(stored.read().withColumnsRenamed(names), 24, now)
             figures.write(headline_figures(last_day, now), batch_id)
 
-    run_stream(messages, process, output, interval)
+    accepted = check_requests(messages).where(F.col("accepted") & (F.col("amt") <= MAX_AMOUNT))
+    run_on_first_arrivals(accepted, KEY, "message_id", process, output, interval)
     return stored.read()
 
 

@@ -13,18 +13,20 @@ from swipelens.functions.risk import confidence, risk_level
 from swipelens.functions.times import utc_now
 from swipelens.learning.model import FraudModel
 from swipelens.learning.training import serving_model_for
-from swipelens.operators.lookup import matching
 from swipelens.operators.running import number_rows
-from swipelens.operators.selection import first_per_key, named, small_frame
+from swipelens.operators.selection import named, small_frame
 from swipelens.scratch import materialize, new_folder
+from swipelens.sources.files import export
 from swipelens.sources.messages import decode_requests
 from swipelens.sources.prediction_table import append_predictions, create_if_absent, working_copy
 from swipelens.sources.stores import Snapshots, own_staging_folder
 from swipelens.sources.tables import read_predictions
-from swipelens.streaming.runner import run_stream, stream_table
+from swipelens.streaming.first_arrivals import run_on_first_arrivals
+from swipelens.streaming.runner import stream_table
 
 log = logging.getLogger(__name__)
 
+KEY = "transaction_id"
 # The service flags earlier than batch scoring does, trading false alarms for recall.
 LIVE_THRESHOLD = 0.4
 # The amounts that the table's decimal column can hold.
@@ -35,22 +37,16 @@ PROGRESS_SCHEMA = """total_predictions bigint, total_frauds bigint, last_id bigi
     batch_avg_amount double"""
 
 
-def score_unstored(
-    requests: DataFrame, model: FraudModel, columns: Mapping[str, Column], stored: DataFrame
-) -> DataFrame:
-    """Score the earliest request of each transaction id that is not stored yet.
+def score_timed(requests: DataFrame, model: FraudModel, columns: Mapping[str, Column]) -> DataFrame:
+    """Score and store a batch of requests, of which only the ids and ``columns`` are kept.
 
-    Only the ids and ``columns`` are kept. All requests of a batch wait for it to be scored, so
-    that is the ``processing_time_ms`` of each.
+    All requests of a batch wait for it to be scored, so that is the ``processing_time_ms`` of each.
     """
-    key, started = "transaction_id", time.monotonic()
-    scored = model.score(requests.dropna(subset=key), "message_id")
-    earliest = materialize(
-        first_per_key(scored.select("message_id", key, *named(columns)), [key], ["message_id"])
-    )
+    started = time.monotonic()
+    scored = model.score(requests, "message_id").select("message_id", KEY, *named(columns))
+    stored = materialize(scored)
     elapsed_ms = round(1000 * (time.monotonic() - started))
-    unstored = earliest.join(matching(stored, earliest, key), key, "left_anti")
-    return unstored.withColumn("processing_time_ms", F.lit(elapsed_ms))
+    return stored.withColumn("processing_time_ms", F.lit(elapsed_ms))
 
 
 def store_predictions(
@@ -58,14 +54,17 @@ def store_predictions(
 ) -> DataFrame:
     """Score a stream into the predictions table, and return the service's running totals.
 
-    A repeated batch appends only what is still missing. Its rows are recognised afterwards by
+    The ids that the table holds at the first start are read once; from then on the stream must be
+    its only writer. A repeated batch appends only what is still missing. Its rows are recognised by
     ids above those of the last finished batch, so the totals count them exactly once too.
     """
     spark = messages.sparkSession
     model = FraudModel.load_for_stream(spark, model_folder)
     create_if_absent(spark, table, f"{output}/predictions")
     progress = Snapshots(spark, f"{output}/progress", PROGRESS_SCHEMA)
+    stored_ids = f"{output}/stored_ids"
     if progress.latest_version() is None:
+        export(spark.table(table).select(KEY), stored_ids)
         nothing_yet = [F.lit(0).alias("total_predictions"), F.lit(0).alias("total_frauds")]
         last_id = or_zero(F.max("id")).alias("last_id")
         progress.write(spark.table(table).agg(last_id, *nothing_yet), version=-1)
@@ -76,8 +75,7 @@ def store_predictions(
             session.conf.set(setting, value)
         session.catalog.refreshTable(table)
         before = progress.read(before=batch_id).first()
-        requests = decode_requests(batch).where(F.col("amt").between(MIN_AMOUNT, MAX_AMOUNT))
-        scored = score_unstored(requests, model, _prediction_columns(), session.table(table))
+        scored = score_timed(batch, model, _prediction_columns())
         _append_with_ids(scored.withColumn(MODEL, F.lit(model.version)), table, before.last_id)
 
         added = session.table(table).where(F.col("id") > before.last_id)
@@ -94,7 +92,9 @@ def store_predictions(
         progress.write(small_frame(session, [after.asDict()], PROGRESS_SCHEMA), batch_id)
         log.info("Batch %d: %s", batch_id, after.asDict())
 
-    run_stream(messages, process, output, interval)
+    requests = decode_requests(messages).where(F.col("amt").between(MIN_AMOUNT, MAX_AMOUNT))
+    known = spark.readStream.schema(f"{KEY} string").parquet(stored_ids)
+    run_on_first_arrivals(requests, KEY, "message_id", process, output, interval, known)
     spark.catalog.refreshTable(table)
     return progress.read()
 
@@ -113,7 +113,9 @@ def store_stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _append_with_ids(scored: DataFrame, table: str, known_id: int) -> None:
     newer = scored.sparkSession.table(table).where(F.col("id") > known_id)
     last_id = newer.agg(F.coalesce(F.max("id"), F.lit(known_id))).first()[0]
-    numbered = number_rows(materialize(scored), "id", ["message_id"], start=last_id + 1)
+    if last_id > known_id:
+        scored = materialize(scored.join(newer, KEY, "left_anti"))
+    numbered = number_rows(scored, "id", ["message_id"], start=last_id + 1)
     now = utc_now()
     append_predictions(numbered.withColumns({"created_at": now, "updated_at": now}), table)
 

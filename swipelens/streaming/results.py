@@ -1,8 +1,9 @@
 """Answering every message of a request stream exactly once."""
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelens.evaluation.scores import MODEL, PROBABILITY
@@ -21,21 +22,28 @@ from swipelens.streaming.runner import run_stream, stream_table
 RESULTS_SCHEMA = """message_id bigint, transaction_id string, outcome string, reason string,
     fraud_probability double, is_fraud boolean, risk_level string, model_version string,
     scored_at timestamp_ntz, payload string, result_channel string, channel string"""
-# Senders name their channels freely, so a channel's folder gets a plain name of limited length.
-MAX_FOLDER_NAME = 100
+# How much of a channel's name is spelled out in the name of its folder.
+READABLE_NAME_LENGTH = 60
 SWAP_SCHEMA = "message_id bigint, model_version string, fraud_probability double, is_fraud boolean"
 
 
-def unanswered(batch: DataFrame, answers: BatchLog, batch_id: int) -> DataFrame:
+def unanswered(batch: DataFrame, batch_id: int, *answers: BatchLog) -> DataFrame:
     """One copy of each message that no earlier batch has answered, however long ago.
 
     Ids rise with arrival, so bounding them lets Parquet skip nearly all older answers.
     """
     lowest = batch.agg(F.min("message_id")).first()[0]
-    answered = answers.read(before=batch_id).where(F.col("message_id") >= F.lit(lowest))
+    earlier = (log.read(before=batch_id).select("message_id") for log in answers)
+    answered = reduce(DataFrame.union, earlier).where(F.col("message_id") >= F.lit(lowest))
     return batch.dropDuplicates(["message_id"]).join(answered, "message_id", "left_anti")
 
 
+def channel_folder(channel: Column) -> Column:
+    """A plain name that only this channel has, whatever its sender chose to call it."""
+    readable = F.left(F.regexp_replace(channel, r"[^\w.-]", "_"), F.lit(READABLE_NAME_LENGTH))
+    return F.concat(readable, F.lit("-"), F.sha2(channel, 256))
+
+
 def answer_messages(messages: DataFrame, model: FraudModel) -> DataFrame:
     """A score or an error record for each message."""
     checked = decode_requests(messages).withColumn("errors", transaction_errors())
@@ -47,7 +55,7 @@ def answer_messages(messages: DataFrame, model: FraudModel) -> DataFrame:
     return model.score(checked, "message_id").withColumns(
         {
             "result_channel": channel,
-            "channel": F.left(F.regexp_replace(channel, r"[^\w.-]", "_"), F.lit(MAX_FOLDER_NAME)),
+            "channel": channel_folder(channel),
             "outcome": outcome,
             "reason": reason,
             PROBABILITY: probability,
@@ -68,7 +76,7 @@ def publish_results(
     results = BatchLog(spark, f"{output}/results", RESULTS_SCHEMA, ["channel"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        results.write(answer_messages(unanswered(batch, results, batch_id), model), batch_id)
+        results.write(answer_messages(unanswered(batch, batch_id, results), model), batch_id)
 
     run_stream(messages, process, output, interval)
     return results.read()
@@ -89,9 +97,9 @@ def score_with_promoted_models(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scored = (
-            decode_requests(unanswered(batch, results, batch_id))
+            decode_requests(unanswered(batch, batch_id, results))
             .where(F.col("amt") > 0)
-            .withColumn("model", model_in_force(read_registry(), received))
+            .withColumn("model", model_in_force(read_registry(), batch, received))
             .withColumns({MODEL: model[MODEL], PROBABILITY: linear_probability(model, received)})
             .withColumn("is_fraud", F.col(PROBABILITY) > DECISION_THRESHOLD)
         )

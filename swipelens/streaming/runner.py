@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from swipelens.paths import is_file
 from swipelens.scratch import temporary_tables
@@ -14,6 +15,16 @@ from swipelens.sources.tables import SCHEMAS, table_path
 # cluster's shuffle partitions would commit thousands of nearly empty state stores per batch.
 STATE_PARTITIONS = 4
 
+# State that has an entry per transaction is kept off the heap, and only its changes are uploaded.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+BatchProcessor = Callable[[DataFrame, int], None]
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -34,14 +45,14 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
 
 
-def run_stream(
+def start_stream(
     stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
+    process: BatchProcessor,
     output: str,
     interval: str | None = None,
     mode: str = "append",
-) -> None:
-    """Process all that has arrived and return or, given an ``interval``, go on until stopped.
+) -> StreamingQuery:
+    """Start on all that has arrived or, given an ``interval``, on all that arrives until stopped.
 
     Progress is kept under ``output``. A batch that was cut short is handed to ``process`` again,
     with the same rows and id, so ``process`` must be safe to repeat.
@@ -52,16 +63,42 @@ def run_stream(
             process(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(process_and_tidy)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
+        .start()
     )
+
+
+def run_stream(
+    stream: DataFrame,
+    process: BatchProcessor,
+    output: str,
+    interval: str | None = None,
+    mode: str = "append",
+) -> None:
+    """Start a stream that has no state or only a few rows of it, and wait for its end."""
     # A stream keeps the settings that it starts with.
     state_layout = {} if mode == "append" else {"spark.sql.shuffle.partitions": STATE_PARTITIONS}
     with settings(stream.sparkSession, state_layout):
-        query = writer.start()
+        query = start_stream(stream, process, output, interval, mode)
+    _finish(query)
+
+
+def run_keyed_stream(
+    stream: DataFrame, process: BatchProcessor, output: str, interval: str | None = None
+) -> None:
+    """The same for a stream that aggregates by an unbounded key and reports the keys it touches."""
+    spark = stream.sparkSession
+    unchosen = {name: v for name, v in _LARGE_STATE.items() if spark.conf.get(name, None) is None}
+    with settings(spark, unchosen):
+        query = start_stream(stream, process, output, interval, "update")
+    _finish(query)
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -1,8 +1,8 @@
 """Live velocity and spending features of arriving transactions.
 
 A per-key state function would hand all of a busy card's rows and history to one task. The state
-is kept in two tables instead, and each batch is worked through with sliced running totals: one
-summary row per card, and the times of each card's last day of activity.
+is kept in two logs instead: one summary row per card, and the times of each card's last day of
+activity. A batch reads and writes only its own cards, and is worked through in slices.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +17,14 @@ from swipelens.operators.running import Max, Moments, Sum, running
 from swipelens.operators.selection import named
 from swipelens.operators.slices import Slices
 from swipelens.scratch import materialize, new_folder
-from swipelens.sources.stores import BatchLog, Snapshots
+from swipelens.sources.stores import BatchLog, KeyedLog
 from swipelens.sources.tables import ROW_ID, TIME
 from swipelens.streaming.runner import run_stream, stream_table
 
 FEATURES_SCHEMA = """row_id bigint, prior_count bigint, prior_amt_mean double,
     prior_amt_std double, is_late boolean, time_since_last_transaction double,
     transactions_last_hour bigint, transactions_last_day bigint"""
-CARDS_SCHEMA = f"cc_num string, rows bigint, amounts {Moments.TYPE}, latest bigint, active boolean"
+CARDS_SCHEMA = f"cc_num string, rows bigint, amounts {Moments.TYPE}, latest bigint"
 RECENT_SCHEMA = "cc_num string, time bigint, rows bigint"
 
 _CARD = ["cc_num"]
@@ -35,26 +35,29 @@ def track_velocity(transactions: DataFrame, output: str, interval: str | None =
     """Give each transaction features from its card's earlier arrivals. Batches come in id order."""
     spark = transactions.sparkSession
     features = BatchLog(spark, f"{output}/features", FEATURES_SCHEMA)
-    cards = Snapshots(spark, f"{output}/cards", CARDS_SCHEMA)
-    recent = Snapshots(spark, f"{output}/recent", RECENT_SCHEMA)
+    cards = KeyedLog(spark, f"{output}/cards", CARDS_SCHEMA, *_CARD)
+    recent = KeyedLog(spark, f"{output}/recent", RECENT_SCHEMA, *_CARD)
     arrivals = transactions.dropna(subset=[*_CARD, TIME]).select(
         ROW_ID, *_CARD, "amt", epoch_micros(F.col(TIME)).alias("time")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        known_cards, known_times = cards.read(before=batch_id), recent.read(before=batch_id)
-        updated, placed = concurrently(
-            spark,
-            lambda: cards.write(_updated_cards(batch, known_cards), batch_id),
-            lambda: materialize(_with_history(batch, known_cards)),
-        )
-        times = _times_with_cards(batch, known_times, updated)
-        counted = _with_trailing_counts(placed, times.where(F.col("active") & ~F.col("is_new")))
-        concurrently(
-            spark,
-            lambda: features.write(_features(counted), batch_id),
-            lambda: recent.write(times.where(_is_still_recent()), batch_id),
-        )
+        def still_recent(times: DataFrame) -> DataFrame:
+            latest = materialize(cards.newest(batch_id + 1).select(*_CARD, "latest"))
+            return attach(times, latest, _CARD, "time").where(_is_still_recent())
+
+        def write_features() -> None:
+            placed = materialize(_with_history(batch, known_cards))
+            counted = _with_trailing_counts(placed, recent.read(batch_id, batch))
+            features.write(_features(counted), batch_id)
+
+        def write_state() -> None:
+            cards.append(_updated_cards(batch, known_cards), batch_id)
+            times = batch.groupBy(*_CARD, "time").agg(F.count("*").alias("rows"))
+            recent.append(times, batch_id, still_recent)
+
+        known_cards = materialize(cards.newest(batch_id, batch))
+        concurrently(spark, write_features, write_state)
 
     run_stream(arrivals, process, output, interval)
     return features.read()
@@ -88,16 +91,9 @@ def _with_history(batch: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def _updated_cards(batch: DataFrame, cards: DataFrame) -> DataFrame:
-    """Every card's summary after the batch; ``active`` marks the cards that are in it."""
+    """The summaries, after the batch, of the cards that are in it."""
     added = batch.groupBy(*_CARD).agg(*named({n: part.of_rows() for n, part in _summary().items()}))
-    both = added.join(_as_known(cards), _CARD, "full")
-    return _merge_known(both.withColumn("active", F.col("rows").isNotNull()))
-
-
-def _times_with_cards(batch: DataFrame, recent: DataFrame, cards: DataFrame) -> DataFrame:
-    new = batch.groupBy(*_CARD, "time").count().withColumn("is_new", F.lit(True))
-    times = recent.withColumn("is_new", F.lit(False)).union(new)
-    return attach(times, cards.select(*_CARD, "latest", "active"), _CARD, "time")
+    return _merge_known(added.join(_as_known(cards), _CARD, "left"))
 
 
 def _is_still_recent() -> Column:

@@ -4,10 +4,18 @@ import pytest
 
 from swipelens import cli
 from swipelens.definitions import sql_definition
-from swipelens.scoring.files import score_files
+from swipelens.learning.model import FraudModel
+from swipelens.scoring.files import score_csv_files, score_files
 from swipelens.scoring.registry import score_in_production
+from swipelens.scoring.releases import (
+    open_registry,
+    open_results,
+    production_scorer,
+    promote,
+    release,
+)
 from swipelens.sources.tables import TIME, read_table, read_transactions, table_path
-from tests.support import auc_of, by_key, run_sql, stored_rows
+from tests.support import auc_of, by_key, rows_of, run_sql, stored_rows
 
 
 def test_files_are_written_back_with_a_prediction_or_an_error(
@@ -30,6 +38,54 @@ def test_files_are_written_back_with_a_prediction_or_an_error(
     assert auc_of(scored, "predicted_fraud_probability") > 0.85
 
 
+def test_every_delivered_record_gets_a_verdict(spark, small_dir):
+    records = run_sql(sql_definition("ingest_transaction_files"), small_dir)["line_id"].to_pylist()
+    assert by_key(score_csv_files(spark, small_dir), "line_id").keys() == set(records)
+
+
+def test_files_are_scored_against_past_transactions_at_the_tuned_threshold(
+    spark, medium_dir, history_model, tmp_path
+):
+    source, output = table_path(medium_dir, "transaction_files"), str(tmp_path / "scored")
+    with pytest.raises(ValueError, match="past transactions"):
+        score_files(spark, source, history_model, output)
+    past = read_transactions(spark, medium_dir)
+    written = score_files(spark, source, history_model, output, past, threshold=None)
+    scored = rows_of(written.where("NOT prediction_error"))
+    tuned = FraudModel.load(spark, history_model).metadata["threshold"]
+    assert all(r["predicted_is_fraud"] == (r["predicted_fraud_probability"] >= tuned) for r in scored)
+    assert auc_of(scored, "predicted_fraud_probability") > 0.8
+
+
+def test_a_release_takes_over_and_changes_no_written_result(
+    spark, awkward_dir, serving_model, tmp_path
+):
+    registry, results = open_registry(spark, f"{tmp_path}/registry"), open_results(spark, str(tmp_path))
+    before = by_key(registry.write(read_table(spark, awkward_dir, "model_registry")), "model_id")
+    with pytest.raises(LookupError):
+        promote(registry, "unknown")
+
+    transactions, process = read_transactions(spark, awkward_dir), production_scorer(registry, results)
+    process(transactions, 0)
+    for _ in range(2):
+        release(registry, serving_model)
+    for batch_id in (0, 1):
+        process(transactions, batch_id)
+
+    model, after = FraudModel.load(spark, serving_model), by_key(registry.read(), "model_id")
+    assert after.pop(model.version)["model_status"] == "production"
+    for key, entry in before.items():
+        if entry["model_status"] == "production":
+            entry |= {"model_status": "deprecated", "updated_at": after[key]["updated_at"]}
+    assert after == before
+
+    linear = score_in_production(transactions, read_table(spark, awkward_dir, "model_registry"))
+    for promoted, expected in ((False, linear), (True, model.score(transactions))):
+        written = results.read().where(f"after_promotion = {promoted}")
+        found, wanted = (dict(r.select("row_id", "fraud_probability").collect()) for r in (written, expected))
+        assert found == wanted
+
+
 def test_nothing_is_scored_without_a_production_model(spark, awkward_dir, caplog):
     registry = read_table(spark, awkward_dir, "model_registry").where(
         "model_status != 'production'"

@@ -2,9 +2,12 @@
 
 import json
 import os
+import re
+import statistics
 import time
+from collections import defaultdict
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
 from pathlib import Path
@@ -17,12 +20,19 @@ from pyspark.sql import functions as F
 from swipelens.definitions import sql_definition
 from swipelens.learning.model import FraudModel
 from swipelens.sources.prediction_table import working_copy
-from swipelens.sources.stores import Snapshots
-from swipelens.sources.tables import read_predictions, read_table
+from swipelens.sources.stores import KeyedLog, Snapshots
+from swipelens.sources.tables import TIME, read_predictions, read_table, read_transactions
 from swipelens.streaming import live_figures, masked_feed, runner
+from swipelens.streaming.card_history import score_stream_with_card_history, score_with_histories
 from swipelens.streaming.feedback import track_accuracy
-from swipelens.streaming.predictions import store_predictions
-from swipelens.streaming.results import answer_messages, publish_results, score_with_promoted_models
+from swipelens.streaming.first_arrivals import run_on_first_arrivals
+from swipelens.streaming.predictions import store_predictions, store_stream_predictions
+from swipelens.streaming.results import (
+    answer_messages,
+    publish_results,
+    score_message_stream,
+    score_with_promoted_models,
+)
 from swipelens.streaming.velocity import track_velocity
 from tests.support import (
     assert_matches_sql,
@@ -116,7 +126,9 @@ def test_verdicts_count_once_whenever_they_arrive(awkward_dir, stream_of, across
     assert_matches_sql(result, sql_definition("stream_feedback_accuracy"), awkward_dir)
 
 
-def test_card_histories_carry_over(awkward_dir, stream_of, across_a_crash):
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_card_histories_carry_over(awkward_dir, stream_of, across_a_crash, monkeypatch, compact_every):
+    monkeypatch.setattr(KeyedLog, "COMPACT_EVERY", compact_every)
     transactions = stream_of("card_transactions", "row_id")
     result = across_a_crash(lambda output: track_velocity(transactions, output))
     assert_matches_sql(result, sql_definition("stream_card_velocity"), awkward_dir)
@@ -241,3 +253,97 @@ def test_the_feed_shows_no_card_number(
         str(pq.read_table(path).to_pylist()) for path in Path(output).rglob("*.parquet")
     )
     assert "99000011112" not in written
+
+
+def test_channels_that_look_alike_get_separate_folders(spark, serving_model, tmp_path):
+    names = ["eu/pay", "eu:pay", "支付", "退款", "x" * 300 + "a", "x" * 300 + "b", "Pay", "pay"]
+    rows = [{"message_id": number, "channel_name": name} for number, name in enumerate(names)]
+    source = write_rows(tmp_path / "in.parquet", "stream_messages", rows)
+    messages = runner.read_stream(spark, source, "stream_messages")
+    publish_results(messages, serving_model, str(tmp_path / "out"))
+    assert len({path.name.lower() for path in tmp_path.rglob("channel=*")}) == len(names)
+
+
+def test_a_batch_is_told_its_new_keys_without_reading_earlier_output(spark, tmp_path):
+    batches = [[(3, "a"), (2, "a"), (1, "b"), (4, "old")], [(0, "a"), (5, "c")], [(5, "c")]]
+    for number, rows in enumerate(batches):
+        table = [{"id": id_, "transaction_id": key} for id_, key in rows]
+        path = write_rows(tmp_path / "in" / f"{number}.parquet", "realtime_predictions", table)
+        os.utime(path, (time.time() - 10 + number,) * 2)
+    write_rows(tmp_path / "known" / "0.parquet", "realtime_predictions", [{"transaction_id": "old"}])
+    stream, known = (
+        runner.read_stream(spark, str(tmp_path / name), "realtime_predictions", files_per_batch=1)
+        for name in ("in", "known")
+    )
+    handed = []
+
+    def note(batch, batch_id):
+        handed.append(sorted(batch.select("id", "transaction_id").collect()))
+
+    run_on_first_arrivals(stream, "transaction_id", "id", note, str(tmp_path / "out"), known=known)
+    assert handed == [[(1, "b"), (2, "a")], [(5, "c")], []]
+
+
+def written_time(request):
+    """The request's time with the offset it names, or its receipt if it names no real time."""
+    text = str(request["sent"].get(TIME))
+    try:
+        if re.fullmatch(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d.*", text):
+            return datetime.fromisoformat(text)
+    except ValueError:
+        pass
+    return request["received_at"]
+
+
+def test_live_features_follow_each_cards_whole_history(
+    spark, awkward_dir, tmp_path, decoded, history_model, stream_of, across_a_crash, monkeypatch
+):
+    monkeypatch.setattr(KeyedLog, "COMPACT_EVERY", 2)
+    messages = stream_of("stream_messages", "message_id", again=50)
+    job = partial(score_with_histories, messages, history_model, read_transactions(spark, awkward_dir))
+    results = by_key(across_a_crash(job), "message_id")
+    verdicts = run_sql(sql_definition("validate_scoring_requests"), awkward_dir).to_pylist()
+    assert results.keys() == {verdict["message_id"] for verdict in verdicts if verdict["accepted"]}
+    refused = by_key(spark.read.parquet(str(tmp_path / "output" / "refused")), "message_id")
+    assert refused.keys() == {verdict["message_id"] for verdict in verdicts} - results.keys()
+
+    times, amounts = defaultdict(list), defaultdict(list)
+    for row in stored_rows(awkward_dir, "card_transactions"):
+        times[row["cc_num"]] += [row[TIME].replace(tzinfo=UTC)] if row[TIME] else []
+        amounts[row["cc_num"]] += [] if row["amt"] is None else [row["amt"]]
+    for request in (request for request in decoded if request["message_id"] in results):
+        card, written = request["sent"]["cc_num"], written_time(request)
+        moment = written.replace(tzinfo=written.tzinfo or UTC)
+        previous = max((earlier for earlier in times[card] if earlier <= moment), default=None)
+        times[card].append(moment)
+        amounts[card].append(request["amt"])
+        expected = {
+            "transaction_time": previous and (moment - previous) / timedelta(hours=1),
+            "transaction_avg": statistics.fmean(amounts[card]),
+            "transaction_std": statistics.stdev(amounts[card]) if amounts[card][1:] else None,
+            "day": written.day,
+            "month": written.month,
+            "hour": written.hour,
+        }
+        row = results[request["message_id"]]
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+        assert row["age"] is not None and row["is_fraud"] == (row["fraud_probability"] > 0.4)
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (score_message_stream, "message_id"),
+        (store_stream_predictions, "transaction_id"),
+        (masked_feed.store_masked_transactions, "transaction_id"),
+    ],
+)
+def test_the_scoring_queries_answer_most_requests(spark, small_dir, query, key):
+    rows = by_key(query(spark, small_dir), key).values()
+    scored = [row for row in rows if row["fraud_probability"] is not None]
+    assert len(scored) > len(list(requests_in(small_dir))) / 2
+    assert all((row["risk_level"] == "LOW") == (row["fraud_probability"] < 0.3) for row in scored)
+
+
+def test_nothing_is_served_without_a_model(spark, empty_dir):
+    assert score_stream_with_card_history(spark, empty_dir).isEmpty()
