@@ -4,6 +4,8 @@ Every stage works on all that the one before it kept, and all but the last retur
 documents table. Other columns are dropped. An empty table passes through every stage empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from swipelens.llm.mixing import cycled_weights, mix_sources, repeat_copies, wit
 from swipelens.llm.secret_scan import redact_secrets
 from swipelens.llm.storage import stored
 from swipelens.scratch import temporary_tables
+from swipelens.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -83,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with temporary_tables(spark) as keep_for_next_stage:
                 docs = keep_for_next_stage(stored(stage(spark, docs, sf_dir)))
         return keep_for_caller(docs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    paths, spark = parser.parse_args(), build_session("corpus pipeline")
+    with temporary_tables(spark):
+        run(spark, paths.data_dir).write.parquet(paths.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,5 @@
 """Lists of unequal length, held as one flat array and the offsets at which each list starts."""
 
-from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -93,6 +91,7 @@ class Lockstep:
 
     The first items of all lists come first, then the second items, and so on. Longer lists lead,
     so the lists that are still running at a step are the first ones of the step before.
+    ``edges`` are the offsets of the steps.
     """
 
     def __init__(self, offsets: np.ndarray):
@@ -102,9 +101,6 @@ class Lockstep:
         self._places = self.edges[np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)]
         self._places += np.repeat(lanes, lengths)
 
-    def steps(self) -> Iterator[tuple[int, int]]:
-        return pairwise(self.edges.tolist())
-
     def pack(self, values: np.ndarray) -> np.ndarray:
         packed = np.empty_like(values)
         packed[self._places] = values

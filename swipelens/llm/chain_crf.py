@@ -6,6 +6,7 @@ on the number of labels alone.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -151,10 +152,10 @@ class ChainCrf:
         potentials = np.exp(self.emissions(features)).take(order.pack(chains.codes), axis=0)
         moves = np.exp(self.transitions)
         total = np.ones_like(moves)
-        steps = list(order.steps())
+        edges = order.edges.tolist()
 
         forward, previous = potentials.copy(), None
-        for start, end in steps:
+        for start, end in pairwise(edges):
             current = forward[start:end]
             if previous is not None:
                 current *= previous[: end - start].dot(moves)
@@ -162,7 +163,7 @@ class ChainCrf:
             previous = current
 
         backward = np.ones_like(potentials)
-        for (earlier, _), (start, end) in zip(steps[-2::-1], steps[::-1]):
+        for earlier, start, end in zip(edges[-3::-1], edges[-2::-1], edges[::-1]):
             message = (backward[start:end] * potentials[start:end]).dot(moves.T)
             backward[earlier : earlier + end - start] = message / message.dot(total)
 

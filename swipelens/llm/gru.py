@@ -215,7 +215,7 @@ class _Adam:
 
     def __init__(self, weights: Weights):
         self.weights, self.updates = weights, 0
-        self.moments = {n: np.zeros((2, *values.shape), np.float32) for n, values in weights.items()}
+        self.moments = {name: np.zeros_like([values] * 2) for name, values in weights.items()}
 
     def descend(self, gradients: Weights, rate: float) -> None:
         self.updates += 1

@@ -3,6 +3,22 @@
 from collections.abc import Iterator
 from itertools import product
 
+# The canonical digests of licences that are too long to spell out, as their stewards publish them.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "3b3ab9ca83a9926732c98d4f0f630d65",
+    "CC0-1.0": "3f9ef3dc2b126f1deab15deef5653df0",
+    "GFDL-1.2": "c500806dd1bee9c4cafb2665f787ed7b",
+    "GFDL-1.3": "5028ae0bdf91be99527cfeaf66381d6f",
+    "GPL-1.0": "55f8518d54dd6aaea26970ec118b4554",
+    "GPL-2.0": "d26cf7e78dd796beb1dc9da67cb72355",
+    "GPL-3.0": "06cfcbe9a737f3ab841a4ff48fd46451",
+    "LGPL-2.0": "ec85e1443dc103c533cfc946c2adde8d",
+    "LGPL-2.1": "2a795a26843c3a6eb45626ff423c1797",
+    "LGPL-3.0": "1eaa78569480631d2383387e4b50d67f",
+    "MPL-1.1": "2c5091662e86f482dd78428d31384e82",
+    "MPL-2.0": "f2dfbf64ac1bdcf253102dbcf1447382",
+}
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelens.llm.corpus import digest, read_documents, whole_text
-from swipelens.llm.known_licenses import known_texts
+from swipelens.llm.known_licenses import LONG_TEXT_DIGESTS, known_texts
 from swipelens.llm.storage import Lookup
 
 # Spellings that mean the same in a licence, as they read once spaces and hyphens are gone.
@@ -45,13 +45,30 @@ def canonical(text: Column) -> Column:
     return _respelled(F.regexp_replace(bare, _VERSION_WORD, ""), EQUIVALENT_SPELLINGS)
 
 
+def catalogue_of(wordings: DataFrame) -> DataFrame:
+    """The ``digest`` of each ``license`` and ``text``. A text of which nothing is left has none."""
+    lines = F.split(canonical(whole_text()), "\n")
+    digests = wordings.select("license", _digest_of(lines).alias("digest"))
+    return digests.where(F.col("digest") != digest(F.lit("")))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue of a folder of texts named after their licences, as SPDX publishes them."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "").alias("license")
+    files = spark.read.text(folder, wholetext=True)
+    return catalogue_of(files.select(name, F.col("value").alias("text")))
+
+
 def default_catalogue(spark: SparkSession) -> DataFrame:
     identifiers, texts = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    wordings = spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    digests = [bytes.fromhex(value) for value in LONG_TEXT_DIGESTS.values()]
+    long_texts = pa.table({"license": list(LONG_TEXT_DIGESTS), "digest": digests})
+    return catalogue_of(wordings).union(spark.createDataFrame(long_texts))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look each ``text`` up in a catalogue of ``license`` and ``text``, by default the built-in.
+    """Look each ``text`` up in a catalogue, by default the built-in one.
 
     One row comes back per document: ``doc_id``; ``whole_text_license``, if the entire text is a
     known one; ``licenses``, all that were found, sorted; ``matches``, where they stand by line
@@ -60,9 +77,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     nothing is left, matches nothing. If two licences share a wording, the first by name is given.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    wording = _digest_of(F.split(canonical(whole_text()), "\n")).alias("digest")
-    known = catalogue.groupBy(wording).agg(F.min("license").alias("license"))
-    known = Lookup.store(known.where(F.col("digest") != digest(F.lit(""))), "digest")
+    first_names = catalogue.groupBy("digest").agg(F.min("license").alias("license"))
+    known = Lookup.store(first_names, "digest")
 
     found = known.onto(_stretches(docs)).where(F.col("entire") | F.isnotnull("license"))
     match = F.struct("first_line", "last_line", "license")

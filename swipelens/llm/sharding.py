@@ -90,11 +90,14 @@ def assign_shards(
             queues = keep(stored(_queue_up(waiting, left, ring.only(room > 0), room, used_slots)))
             admitted.append(queues.where("admitted"))
             waiting = queues.where(~F.col("admitted"))
-            intake = admitted[-1].groupBy("shard").agg(F.count("*"), F.sum("weight"))
-            for shard, count, filled in intake.collect():
-                used_slots[shard] += count
-                room[shard] -= filled
-                left -= count
+            left = 0
+            tally = queues.groupBy("admitted", "shard").agg(F.count("*"), F.sum("weight"))
+            for got_in, shard, count, filled in tally.collect():
+                if got_in:
+                    used_slots[shard] += count
+                    room[shard] -= filled
+                else:
+                    left += count
     return unpacked(reduce(DataFrame.union, admitted), "shard", "slot")
 
 

@@ -91,7 +91,8 @@ def test_backpropagation_gives_the_slope_of_the_likelihood(network):
     gradients, _ = network.gradients(inputs, targets, network.blank_state(2))
     for name, values in network.weights.items():
         step = np.random.default_rng(2).normal(0, 1e-6, values.shape)
-        moved = (replace(network, weights=network.weights | {name: values + s}) for s in (step, -step))
+        changed = (network.weights | {name: values + sign * step} for sign in (1, -1))
+        moved = (replace(network, weights=weights) for weights in changed)
         up, down = (-sum(token_by_token(other, text) for text in texts) for other in moved)
         assert up - down == pytest.approx(2 * (gradients[name] * step).sum(), rel=1e-4)
 
@@ -104,7 +105,7 @@ def test_word_order_is_learned(spark, model):
     assert found[1]["score"] < found[0]["base_score"] < 4 * found[0]["score"]
 
 
-def test_rare_unknown_and_odd_tokens_are_counted_exactly(spark, model, counting_rows, cluster_sized):
+def test_rare_unknown_and_odd_tokens_are_counted(spark, model, counting_rows, cluster_sized):
     assert model.vocabulary.rare.table.count() > 100
     rows = documents([row["text"] for row in counting_rows[:20]] + ODD_TEXTS) * 2
     rows += documents(["n1 N2"], doc_id=[None])

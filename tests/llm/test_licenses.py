@@ -1,14 +1,19 @@
 """Licences are recognised in any layout, and not once a word differs. All holders are made up."""
 
 import textwrap
+from pathlib import Path
 
-from swipelens.llm.known_licenses import known_texts
-from swipelens.llm.licenses import license_scan, scan_licenses
+import pytest
+
+from swipelens.llm.known_licenses import LONG_TEXT_DIGESTS, known_texts
+from swipelens.llm.licenses import catalogue_of, license_scan, read_catalogue, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, frame, with_clashes
 from tests.support import by_key, physical_plan, stored_rows, table_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
-def longest_wording(identifier):
+def plain_wording(identifier):
     wordings = [text for name, text in known_texts() if name == identifier and len(text) > 200]
     return min(wordings, key=len).strip()
 
@@ -24,14 +29,14 @@ def test_every_known_wording_is_told_from_all_others(spark):
 
 
 def test_layout_spelling_and_copyright_lines_do_not_matter(spark):
-    mit, bsd = longest_wording("MIT"), longest_wording("BSD-3-Clause")
+    mit, bsd = plain_wording("MIT"), plain_wording("BSD-3-Clause")
     variants = {
         f"MIT Licence\r\n\r\nCopyright (c) 2031 Ada Example\r\n\r\n{mit.upper()}": "MIT",
         "© Example & Co.\n" + mit.replace("sublicense", "sub-licence").replace('"', "”"): "MIT",
         textwrap.fill(mit, 18, initial_indent="# ", subsequent_indent="# "): "MIT",
         bsd.replace("HOLDER", "OWNER").replace("1.", "*").replace("2.", "(2)"): "BSD-3-Clause",
         bsd.replace(" and ", " & "): "BSD-3-Clause",
-        longest_wording("Apache-2.0").replace("http:", "https:"): "Apache-2.0",
+        plain_wording("Apache-2.0").replace("http:", "https:"): "Apache-2.0",
         "licenced under the GPLv3": "GPL-3.0",
         "Licensed under the LGPL v2.1.": "LGPL-2.1",
         mit.replace("free of charge", "for a fee"): None,
@@ -44,8 +49,17 @@ def test_layout_spelling_and_copyright_lines_do_not_matter(spark):
     assert [row["licenses"] for row in found] == [[n] if n else [] for n in variants.values()]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = [name if (SYSTEM_LICENSES / name).exists() else name[:-2] for name in LONG_TEXT_DIGESTS]
+    texts = [textwrap.indent((SYSTEM_LICENSES / file).read_text().upper(), "// ") for file in files]
+    assert [row["whole_text_license"] for row in scanned(spark, texts)] == list(LONG_TEXT_DIGESTS)
+    (row,) = scanned(spark, texts[:1], read_catalogue(spark, str(SYSTEM_LICENSES)))
+    assert row["whole_text_license"] == files[0]
+
+
 def test_notices_are_found_inside_other_text(spark, cluster_sized):
-    header = textwrap.indent(f"Copyright 2031 Ada\n\n{longest_wording('MIT')}", " * ", bool)
+    header = textwrap.indent(f"Copyright 2031 Ada\n\n{plain_wording('MIT')}", " * ", bool)
     text = f"/*\n{header}\n */\n\nint x;\n// SPDX-License-Identifier: MPL-2.0\nint y;"
     (row,), last = scanned(spark, [text]), text.count("\n")
     assert (row["whole_text_license"], row["licenses"]) == (None, ["MIT", "MPL-2.0"])
@@ -60,7 +74,7 @@ def test_odd_rows_and_an_own_catalogue(spark):
     catalogue = table_of(spark, [{"license": name, "text": text} for name, text in entries])
     rows = documents([*ODD_TEXTS, "a\n" * 50_000]) * 2 + documents(["one"], doc_id=[None])
     docs = with_clashes(frame(spark, rows), "license", "lines", "matches")
-    found = by_key(scan_licenses(docs, catalogue), "doc_id")
+    found = by_key(scan_licenses(docs, catalogue_of(catalogue)), "doc_id")
     assert sum(row["n_rows"] for row in found.values()) == len(rows)
     assert {key: row["licenses"] for key, row in found.items() if row["licenses"]} == {5: ["Own-A"]}
     assert scan_licenses(frame(spark, [])).isEmpty()

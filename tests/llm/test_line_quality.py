@@ -23,6 +23,7 @@ def check_statistics(row, text):
 def test_statistics_of_odd_and_repetitive_texts(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices("aab#  \n\r", k=rng.randrange(400))) for _ in range(200)]
+    texts.append("a\nbc\n" * 40_000)
     rows = documents(texts + ODD_TEXTS * 2, doc_id=[None, 1, 2], source=[None, "web"])
     docs = with_clashes(frame(spark, rows), "n_words", "kept", "host", "lines", "removed")
     found = rows_of(QualityRules().assess(docs))
@@ -64,7 +65,8 @@ def test_lines_go_only_where_their_host_repeats_them(spark, cluster_sized):
 
 
 def test_most_of_a_corpus_is_kept(spark, medium_dir):
-    found, rows = by_key(line_quality(spark, medium_dir), "doc_id"), stored_rows(medium_dir, "documents")
+    found = by_key(line_quality(spark, medium_dir), "doc_id")
+    rows = stored_rows(medium_dir, "documents")
     for row in rows:
         check_statistics(found[row["doc_id"]], row["text"])
     sound = [row["kept"] for row in found.values() if not row["base_failed"]]

@@ -38,7 +38,8 @@ def check_mix(rows):
     sizes = {name: sum(row["size"] for row in own) for name, own in sources.items()}
     for name, target in reshared_targets(sizes).items():
         own = sources[name]
-        assert all((r["source_size"], r["target"]) == (sizes[name], pytest.approx(target)) for r in own)
+        (stated,) = {(row["source_size"], row["target"]) for row in own}
+        assert stated == (sizes[name], pytest.approx(target))
         missed_by = abs(sum(row["taken"] for row in own) - target)
         assert missed_by <= max(row["size"] for row in own) / 2 + 1e-6
 

@@ -31,7 +31,8 @@ def literals(text):
 
 
 def test_the_patterns_on_random_fragments():
-    pieces = [*"\"' =:\n😀ſK", "Token", "API_KEY", "ecret", "to", "en", "AKIA", "AB12CD", "0af3" * 4]
+    pieces = [*"\"' =:\n😀ſK", "Token", "API_KEY", "ecret", "to", "en"]
+    pieces += ["AKIA", "AB12CD", "0af3" * 4]
     rng = random.Random(0)
     for _ in range(5000):
         text = "".join(rng.choices(pieces, k=14))

@@ -52,7 +52,11 @@ def shingles_of(text, width):
 def check_texts(spark, rows, join):
     ids, sets = [row["doc_id"] for row in rows], [shingles_of(r["text"], join.width) for r in rows]
     least = Fraction(str(join.threshold))
-    degrees, components = by_all_pairs(ids, sets, lambda a, b: a and len(a & b) >= least * len(a | b))
+
+    def are_alike(a, b):
+        return a and len(a & b) >= least * len(a | b)
+
+    degrees, components = by_all_pairs(ids, sets, are_alike)
     found = join.link(with_clashes(frame(spark, rows), "n_shingles", "component_id", "block"))
     expected = zip(ids, map(len, sets), components, degrees)
     assert Counter(map(tuple, found.collect())) == Counter(expected)
@@ -86,7 +90,7 @@ def test_texts_link_exactly_as_all_pairs_do(spark, cluster_sized, tiny_batches,
 @pytest.mark.parametrize(("width", "threshold"), [(1, 0.8), (2, 0.3)])
 def test_small_sets_with_many_ties_at_the_threshold(spark, width, threshold):
     rng = random.Random(1)
-    texts = [" ".join(rng.choices("abcdefghijklmn", k=rng.randint(1, 16))) for _ in range(250)]
+    texts = [" ".join(rng.choices("abcdefghijklmn", k=rng.randint(1, 16))) for _ in range(400)]
     assert check_texts(spark, documents(texts), JaccardJoin(width, threshold)) > 50
 
 
