@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from swipelens.functions.json_text import literal
 from swipelens.functions.numbers import deviation, flag, is_whole, or_zero
-from swipelens.operators.lookup import attach
+from swipelens.operators.lookup import attach, total_bytes
 from swipelens.operators.quantiles import VALUE, WEIGHT, with_ranks
 from swipelens.operators.selection import named, stacked
 from swipelens.operators.slices import Slices
 from swipelens.operators.statistics import Quantile, Statistics, Wanted, table_statistics
-from swipelens.scratch import materialize
+from swipelens.scratch import measured
 from swipelens.sources.tables import ROW_ID, read_transactions
 
 # The risk weight of each purchase category; any other weighs 0.
@@ -78,22 +78,23 @@ def fit_amount_ranks(
     )
     group = [*by, "in_category", "category"]
     # Rows without an amount have no rank, but they keep a category from being a single row.
-    counts = materialize(
+    counts, totals = measured(
         transactions.select(*by, "amt", rankings)
         .groupBy(*group, or_zero(amount).alias(VALUE))
-        .agg(F.count(amount).alias(WEIGHT), F.count("*").alias("rows"))
+        .agg(F.count(amount).alias(WEIGHT), F.count("*").alias("rows")),
+        amounts=F.count("*"),
     )
-    ranked = with_ranks(counts, Slices.fit(counts, group, [VALUE]), group_rows="rows")
+    slices = Slices.fit(counts, group, [VALUE], totals["amounts"])
+    ranked = with_ranks(counts, slices, group_rows="rows")
     percentile = F.try_divide(F.col("below") + (F.col(WEIGHT) + 1) / 2, "total")
-    ranks = materialize(
-        ranked.where(~F.col("in_category") | (F.col("group_rows") > 1)).select(
-            *group, F.col(VALUE).alias("amt"), percentile.alias("rank")
-        )
+    ranks = ranked.where(~F.col("in_category") | (F.col("group_rows") > 1)).select(
+        *group, F.col(VALUE).alias("amt"), percentile.alias("rank")
     )
+    ranks, both = measured(ranks, size=total_bytes(ranks))
 
     def with_rank(rows: DataFrame, name: str, inside: bool, keys: list[str]) -> DataFrame:
         table = ranks.where(F.col("in_category") == inside).select(*keys, F.col("rank").alias(name))
-        return attach(rows, table, keys, ROW_ID, source=transactions)
+        return attach(rows, table, keys, ROW_ID, both["size"] or 0, source=transactions)
 
     def add_ranks(rows: DataFrame) -> DataFrame:
         rows = with_rank(rows, "amt_percentile", False, [*by, "amt"])

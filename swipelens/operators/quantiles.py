@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipelens.operators.running import Sum, running
 from swipelens.operators.slices import Slices
-from swipelens.scratch import materialize
+from swipelens.scratch import measured
 
 VALUE, WEIGHT = "value", "weight"
 
@@ -37,8 +37,8 @@ def ranked_values(
     frame: DataFrame, by: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
     """The ranked value counts of each group, from a single pass over ``frame``."""
-    counts = materialize(value_counts(frame, by, value, weight))
-    return with_ranks(counts, Slices.fit(counts, by, [VALUE]))
+    counts, totals = measured(value_counts(frame, by, value, weight), rows=F.count("*"))
+    return with_ranks(counts, Slices.fit(counts, by, [VALUE], totals["rows"]))
 
 
 def quantile(probability: float) -> Column:

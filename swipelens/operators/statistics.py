@@ -145,7 +145,9 @@ def _rank_brackets(frame: DataFrame, sketches: Mapping[str, Any]) -> DataFrame:
     snapped = _long_form(frame, columns, ())
     if most_values > min_slice_rows(frame.sparkSession):
         return ranked_values(snapped, [_COLUMN], VALUE)
-    return with_ranks(value_counts(snapped, [_COLUMN], VALUE), Slices([_COLUMN], [VALUE]))
+    # So few counts fit one task, which spares their ranking two more shuffles.
+    counts = value_counts(snapped, [_COLUMN], VALUE).coalesce(1)
+    return with_ranks(counts, Slices([_COLUMN], [VALUE]))
 
 
 def _snap(value: Column, edges: Sequence[float]) -> Column:
