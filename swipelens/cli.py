@@ -124,9 +124,10 @@ def _train(
     partitions: int = TRAINING_PARTITIONS,
 ):
     """Let classifiers compete on a feature recipe and save the winner."""
-    chosen = {"validation_end": validation_end, "undersample": undersample, "partitions": partitions}
+    chosen = {"validation_end": validation_end, "undersample": undersample}
     changes = {name: value for name, value in chosen.items() if value is not None}
-    contest = replace(training.CONTESTS[recipe], training_end=training_end, **changes)
+    changes |= {"training_end": training_end, "partitions": partitions}
+    contest = replace(training.CONTESTS[recipe], **changes)
     if training.train(_transactions(spark, source), contest, model).model is None:
         raise SystemExit("The training rows lack a class, so no model was saved")
 

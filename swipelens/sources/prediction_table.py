@@ -14,7 +14,7 @@ from swipelens.sources.tables import SCHEMAS
 
 PARTITION = "prediction_date"
 SCHEMA = f"{SCHEMAS['realtime_predictions']}, {PARTITION} date"
-# Holds the folders that stand in for purged days. Its name hides it from a read of the table's root.
+# Holds the folders that stand in for purged days. Its name hides it from a read of the root.
 REPLACEMENTS = "_purged"
 
 _folders_made_in_this_run: set[str] = set()

@@ -76,6 +76,7 @@ def serving_model(spark, medium_dir):
 def history_model(spark, medium_dir, tmp_path_factory):
     """A small saved model of the recipe that needs card histories."""
     folder = str(tmp_path_factory.mktemp("history-model"))
-    contest = replace(HISTORY_CONTEST, candidates={"small": RandomForest(5, 5)}, fixed_thresholds={})
+    candidates = {"small": RandomForest(num_trees=5, max_depth=5)}
+    contest = replace(HISTORY_CONTEST, candidates=candidates, fixed_thresholds={})
     train(read_transactions(spark, medium_dir), contest, folder)
     return folder

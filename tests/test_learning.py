@@ -148,7 +148,8 @@ def test_later_labels_row_order_and_settings_change_no_probability(spark, traini
 
 
 def test_boosting_waits_out_its_patience_and_then_refits_on_every_row(spark, dataset, tmp_path):
-    booster, sizes = BoostedTrees(max_depth=3, learning_rate=0.1, patience=15), dataset.training_sizes
+    booster = BoostedTrees(max_depth=3, learning_rate=0.1, patience=10)
+    sizes = dataset.training_sizes
     losses = booster.held_out_losses(dataset.vectors, sizes)
     best = min(losses, key=losses.get)
     assert best > 15 and max(losses) == best + booster.patience

@@ -69,7 +69,8 @@ def test_the_moments_of_the_most_slices_merge_in_linear_time(spark):
     assert time.monotonic() - started < 60
     values = np.arange(2 * MAX_SLICES) ** 2 % 97
     for moments, seen in ((last.earlier, values[:-1]), (last.all, values)):
-        assert moments == pytest.approx((len(seen), 1e9 + seen.mean(), seen.var() * len(seen)), 1e-9)
+        expected = len(seen), 1e9 + seen.mean(), seen.var() * len(seen)
+        assert moments == pytest.approx(expected, rel=1e-9)
 
 
 def test_text_is_numbered_by_code_point(spark, cluster_sized):

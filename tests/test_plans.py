@@ -89,7 +89,8 @@ def test_a_stage_owns_its_failure_and_the_earlier_export_survives(spark, tmp_pat
 
 
 def test_csv_files_and_json_arrays_in_any_layout_are_prepared_alike(spark, tmp_path):
-    changes = ({"amt": 10.0 + n, "street": f'{n} "Long"\nWay' if n < 2 else "Row"} for n in range(6))
+    streets = ['1 "Long"\nWay', "2\n\nWay", *["Row"] * 4]
+    changes = ({"amt": 10.0 + n, "street": street} for n, street in enumerate(streets))
     records = json.loads(json.dumps(payments(*changes), default=str))
     for folder in ("in.csv", "in.json"):
         (tmp_path / folder).mkdir()
@@ -123,7 +124,8 @@ def test_csv_files_and_json_arrays_in_any_layout_are_prepared_alike(spark, tmp_p
 )
 def test_a_malformed_file_fails_the_ingestion(spark, tmp_path, name, content):
     (tmp_path / name).write_text(content)
-    with pytest.raises(StageFailed, match="(?is)ingestion failed.*(malformed|complete array|FAILED_READ)"):
+    cause = "(?is)ingestion failed.*(malformed|complete array|FAILED_READ)"
+    with pytest.raises(StageFailed, match=cause):
         prepare(spark, str(tmp_path / name), str(tmp_path / "out"))
 
 

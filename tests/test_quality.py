@@ -119,7 +119,8 @@ def test_a_payload_is_readable_exactly_if_it_is_one_json_object(spark):
     messages = frame_of(spark, "stream_messages", rows)
     found = decode_requests(messages).select("payload", "readable").collect()
     assert [text for text, readable in found if readable != is_object(text)] == []
-    assert all(is_object(payloads[row.message_id]) for row in fingerprint_requests(messages).collect())
+    keyed = by_key(fingerprint_requests(messages), "message_id")
+    assert keyed and all(is_object(payloads[number]) for number in keyed)
 
 
 def test_fingerprints_ignore_spelling_but_not_content(spark):

@@ -53,19 +53,22 @@ def test_files_are_scored_against_past_transactions_at_the_tuned_threshold(
     written = score_files(spark, source, history_model, output, past, threshold=None)
     scored = rows_of(written.where("NOT prediction_error"))
     tuned = FraudModel.load(spark, history_model).metadata["threshold"]
-    assert all(r["predicted_is_fraud"] == (r["predicted_fraud_probability"] >= tuned) for r in scored)
+    for row in scored:
+        assert row["predicted_is_fraud"] == (row["predicted_fraud_probability"] >= tuned)
     assert auc_of(scored, "predicted_fraud_probability") > 0.8
 
 
 def test_a_release_takes_over_and_changes_no_written_result(
     spark, awkward_dir, serving_model, tmp_path
 ):
-    registry, results = open_registry(spark, f"{tmp_path}/registry"), open_results(spark, str(tmp_path))
+    registry = open_registry(spark, str(tmp_path / "registry"))
+    results = open_results(spark, str(tmp_path))
     before = by_key(registry.write(read_table(spark, awkward_dir, "model_registry")), "model_id")
     with pytest.raises(LookupError):
         promote(registry, "unknown")
 
-    transactions, process = read_transactions(spark, awkward_dir), production_scorer(registry, results)
+    transactions = read_transactions(spark, awkward_dir)
+    process = production_scorer(registry, results)
     process(transactions, 0)
     for _ in range(2):
         release(registry, serving_model)
@@ -82,8 +85,8 @@ def test_a_release_takes_over_and_changes_no_written_result(
     linear = score_in_production(transactions, read_table(spark, awkward_dir, "model_registry"))
     for promoted, expected in ((False, linear), (True, model.score(transactions))):
         written = results.read().where(f"after_promotion = {promoted}")
-        found, wanted = (dict(r.select("row_id", "fraud_probability").collect()) for r in (written, expected))
-        assert found == wanted
+        compared = ["row_id", "fraud_probability"]
+        assert dict(written.select(compared).collect()) == dict(expected.select(compared).collect())
 
 
 def test_nothing_is_scored_without_a_production_model(spark, awkward_dir, caplog):

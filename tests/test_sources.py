@@ -160,7 +160,7 @@ def test_repeated_writes_add_nothing_twice(spark, tmp_path):
     assert (log.read().count(), log.read(before=1).count(), table.read().count()) == (5, 2, 5)
 
 
-def test_a_keyed_log_keeps_its_answers_through_compactions_and_replays(spark, tmp_path, monkeypatch):
+def test_a_keyed_log_survives_compactions_and_replays(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedLog, "COMPACT_EVERY", 2)
     log, newest = KeyedLog(spark, str(tmp_path), "id bigint, batch int", "id"), {}
     for batch_id in range(6):

@@ -127,7 +127,9 @@ def test_verdicts_count_once_whenever_they_arrive(awkward_dir, stream_of, across
 
 
 @pytest.mark.parametrize("compact_every", [2, 16])
-def test_card_histories_carry_over(awkward_dir, stream_of, across_a_crash, monkeypatch, compact_every):
+def test_card_histories_carry_over(
+    awkward_dir, stream_of, across_a_crash, monkeypatch, compact_every
+):
     monkeypatch.setattr(KeyedLog, "COMPACT_EVERY", compact_every)
     transactions = stream_of("card_transactions", "row_id")
     result = across_a_crash(lambda output: track_velocity(transactions, output))
@@ -270,7 +272,8 @@ def test_a_batch_is_told_its_new_keys_without_reading_earlier_output(spark, tmp_
         table = [{"id": id_, "transaction_id": key} for id_, key in rows]
         path = write_rows(tmp_path / "in" / f"{number}.parquet", "realtime_predictions", table)
         os.utime(path, (time.time() - 10 + number,) * 2)
-    write_rows(tmp_path / "known" / "0.parquet", "realtime_predictions", [{"transaction_id": "old"}])
+    stored = [{"transaction_id": "old"}]
+    write_rows(tmp_path / "known" / "0.parquet", "realtime_predictions", stored)
     stream, known = (
         runner.read_stream(spark, str(tmp_path / name), "realtime_predictions", files_per_batch=1)
         for name in ("in", "known")
@@ -300,7 +303,8 @@ def test_live_features_follow_each_cards_whole_history(
 ):
     monkeypatch.setattr(KeyedLog, "COMPACT_EVERY", 2)
     messages = stream_of("stream_messages", "message_id", again=50)
-    job = partial(score_with_histories, messages, history_model, read_transactions(spark, awkward_dir))
+    past = read_transactions(spark, awkward_dir)
+    job = partial(score_with_histories, messages, history_model, past)
     results = by_key(across_a_crash(job), "message_id")
     verdicts = run_sql(sql_definition("validate_scoring_requests"), awkward_dir).to_pylist()
     assert results.keys() == {verdict["message_id"] for verdict in verdicts if verdict["accepted"]}
