@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelens.functions.numbers import decimal_ratio, or_zero, parse_double
+from swipelens.functions.numbers import decimal_ratio, flag, or_zero, parse_double
 from swipelens.functions.times import hours, truncate
 from swipelens.monitoring.periods import SCORED_AT, last_hours, report_time
 from swipelens.operators.running import number_rows
@@ -15,6 +15,7 @@ from swipelens.scratch import materialize
 from swipelens.sources.messages import with_json_object
 from swipelens.sources.tables import read_predictions
 
+RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 GRAINS = ("minute", "hour", "day")
 _LISTED = (SCORED_AT, "amount", "merchant_name", "category", "fraud_probability")
 
@@ -24,7 +25,7 @@ def exact_mean(column: str) -> Column:
     return decimal_ratio(F.sum(column), F.count(column))
 
 
-def risk_counts(levels: Sequence[str] = ("HIGH", "MEDIUM", "LOW")) -> dict[str, Column]:
+def risk_counts(levels: Sequence[str] = RISK_LEVELS) -> dict[str, Column]:
     return {
         f"{level.lower()}_risk_count": F.count_if(F.col("risk_level") == level) for level in levels
     }
@@ -40,22 +41,47 @@ def bucket_figures() -> list[Column]:
     ]
 
 
+def headline_sums(weight: Column, recent_weight: Column) -> dict[str, Column]:
+    """The sums behind the headline figures. A row counts by its weights, so it can be taken out."""
+    is_fraud = flag(F.col("is_fraud"))
+    values = {
+        "total_predictions": weight,
+        "total_frauds": weight * is_fraud,
+        "predictions_last_hour": recent_weight,
+        "frauds_last_hour": recent_weight * is_fraud,
+    }
+    for name, level in zip(risk_counts(), RISK_LEVELS):
+        values[name] = weight * flag(F.col("risk_level") == level)
+    for column in ("fraud_probability", "amount", "processing_time_ms"):
+        values[f"{column}_sum"] = weight * F.col(column)
+        values[f"{column}_count"] = weight * flag(F.isnotnull(column))
+    return {name: or_zero(F.sum(value)) for name, value in values.items()}
+
+
+def figures_from_sums(sums: DataFrame) -> DataFrame:
+    def mean(total: str, count: str, data_type: str) -> Column:
+        return or_zero(decimal_ratio(F.col(total), F.col(count).cast("bigint"))).cast(data_type)
+
+    def counts(*names: str) -> dict[str, Column]:
+        return {name: F.col(name).cast("bigint") for name in names}
+
+    figures = counts("total_predictions", "total_frauds")
+    figures["fraud_rate"] = mean("total_frauds", "total_predictions", "decimal(5,4)")
+    for name, column, data_type in (
+        ("avg_fraud_probability", "fraud_probability", "decimal(5,4)"),
+        ("avg_transaction_amount", "amount", "decimal(10,2)"),
+        ("avg_processing_time", "processing_time_ms", "decimal(12,2)"),
+    ):
+        figures[name] = mean(f"{column}_sum", f"{column}_count", data_type)
+    figures |= counts("predictions_last_hour", "frauds_last_hour", *risk_counts())
+    return sums.select(*named(figures))
+
+
 def headline_figures(predictions: DataFrame, now: datetime | None = None) -> DataFrame:
     """One row of totals, means and risk counts. A mean of nothing shows as 0."""
-    frauds, is_recent = F.count_if("is_fraud"), F.col("is_recent")
-    figures = {
-        "total_predictions": F.count("*"),
-        "total_frauds": frauds,
-        "fraud_rate": or_zero(decimal_ratio(frauds, F.count("*"))).cast("decimal(5,4)"),
-        "avg_fraud_probability": or_zero(exact_mean("fraud_probability")).cast("decimal(5,4)"),
-        "avg_transaction_amount": or_zero(exact_mean("amount")).cast("decimal(10,2)"),
-        "avg_processing_time": or_zero(exact_mean("processing_time_ms")).cast("decimal(12,2)"),
-        "predictions_last_hour": F.count_if(is_recent),
-        "frauds_last_hour": F.count_if(is_recent & F.col("is_fraud")),
-        **risk_counts(),
-    }
     an_hour_ago = report_time(predictions, now) - hours(1)
-    return predictions.withColumn("is_recent", F.col(SCORED_AT) > an_hour_ago).agg(*named(figures))
+    marked = predictions.withColumn("recent", flag(F.col(SCORED_AT) > an_hour_ago))
+    return figures_from_sums(marked.agg(*named(headline_sums(F.lit(1), F.col("recent")))))
 
 
 def newest(predictions: DataFrame, count: int) -> DataFrame:

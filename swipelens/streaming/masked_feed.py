@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelens.evaluation.scores import PROBABILITY
+from swipelens.functions.numbers import flag
 from swipelens.functions.risk import DECISION_THRESHOLD, display_status, risk_level
+from swipelens.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from swipelens.learning.model import FraudModel
 from swipelens.learning.training import serving_model_for
-from swipelens.monitoring.dashboard import headline_figures
-from swipelens.monitoring.periods import SCORED_AT, last_hours
+from swipelens.monitoring.dashboard import figures_from_sums, headline_sums
+from swipelens.operators.selection import named
 from swipelens.quality.requests import check_requests
 from swipelens.scratch import new_folder
-from swipelens.sources.prediction_table import PARTITION
 from swipelens.sources.stores import BatchLog, Snapshots
 from swipelens.streaming.first_arrivals import run_on_first_arrivals
 from swipelens.streaming.predictions import KEY, MAX_AMOUNT, score_timed
@@ -23,7 +24,8 @@ CARD_DIGITS_SHOWN = 4
 MASKED_SCHEMA = """transaction_id string, received_at timestamp_ntz, card_suffix string,
     customer_name string, merchant string, category string, gender string, city string,
     state string, amount decimal(10,2), fraud_probability decimal(8,6), is_fraud boolean,
-    risk_level string, display_status string, processing_time_ms int, received_date date"""
+    risk_level string, display_status string, processing_time_ms int, received_micros bigint,
+    received_date date"""
 FIGURES_SCHEMA = """total_predictions bigint, total_frauds bigint, fraud_rate decimal(5,4),
     avg_fraud_probability decimal(5,4), avg_transaction_amount decimal(10,2),
     avg_processing_time decimal(12,2), predictions_last_hour bigint, frauds_last_hour bigint,
@@ -42,6 +44,8 @@ def masked_columns() -> dict[str, Column]:
         "is_fraud": probability > DECISION_THRESHOLD,
         "risk_level": risk_level(probability),
         "display_status": display_status(probability),
+        # Unlike the time itself, this lets a filter skip Parquet's row groups.
+        "received_micros": epoch_micros(F.col("received_at")),
         "received_date": F.col("received_at").cast("date"),
     }
 
@@ -55,18 +59,20 @@ def feed_dashboard(
     stored = BatchLog(spark, f"{output}/transactions", MASKED_SCHEMA, ["received_date"])
     newest = Snapshots(spark, f"{output}/newest", MASKED_SCHEMA)
     figures = Snapshots(spark, f"{output}/figures", FIGURES_SCHEMA)
+    summed = ", ".join(f"{name} decimal(28,6)" for name in headline_sums(F.lit(1), F.lit(1)))
+    sums = Snapshots(spark, f"{output}/sums", summed)
     stored.create_if_absent()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         added = stored.write(score_timed(batch, model, masked_columns()), batch_id)
 
-        candidates = newest.read(before=batch_id).unionByName(added)
-        latest = candidates.orderBy(F.desc("received_at"), "transaction_id").limit(NEWEST_KEPT)
-        now = newest.write(latest, batch_id).agg(F.max("received_at")).first()[0]
-        if now is not None:
-            names = {"received_at": SCORED_AT, "received_date": PARTITION}
-            last_day = last_hours(stored.read().withColumnsRenamed(names), 24, now)
-            figures.write(headline_figures(last_day, now), batch_id)
+        shown = newest.read(before=batch_id)
+        latest = shown.unionByName(added).orderBy(F.desc("received_at"), KEY).limit(NEWEST_KEPT)
+        then, now = (_latest_time(rows) for rows in (shown, newest.write(latest, batch_id)))
+        change = _change_in_sums(stored.read(before=batch_id), added, then, now)
+        both = sums.read(before=batch_id).unionByName(change)
+        moved = both.agg(*(F.sum(name).alias(name) for name in both.columns))
+        figures.write(figures_from_sums(sums.write(moved, batch_id)), batch_id)
 
     accepted = check_requests(messages).where(F.col("accepted") & (F.col("amt") <= MAX_AMOUNT))
     run_on_first_arrivals(accepted, KEY, "message_id", process, output, interval)
@@ -77,4 +83,20 @@ def store_masked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled history, then validate, score, mask and store the arriving requests."""
     messages = stream_table(spark, data_dir, "stream_messages")
     stored = feed_dashboard(messages, serving_model_for(spark, data_dir), new_folder(spark, "feed"))
-    return stored.drop("processing_time_ms", "received_date")
+    return stored.drop("processing_time_ms", "received_micros", "received_date")
+
+
+def _latest_time(rows: DataFrame) -> Column:
+    return F.lit(rows.agg(F.max("received_micros")).first()[0]).cast("bigint")
+
+
+def _change_in_sums(earlier: DataFrame, added: DataFrame, then: Column, now: Column) -> DataFrame:
+    """What enters the last day and hour, less what leaves them. Only those rows are read."""
+    time, periods = F.col("received_micros"), (MICROS_PER_DAY, MICROS_PER_HOUR)
+    leaves_day, leaves_hour = ((time > then - span) & (time <= now - span) for span in periods)
+    leaving = earlier.where(leaves_day | leaves_hour).withColumn("counted", F.lit(True))
+    rows = leaving.unionByName(added, allowMissingColumns=True)
+    weights = (
+        flag(time > now - span) - flag(F.col("counted") & (time > then - span)) for span in periods
+    )
+    return rows.agg(*named(headline_sums(*weights)))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from swipelens.definitions import sql_definition
 from swipelens.learning.model import FraudModel
+from swipelens.monitoring.dashboard import headline_figures
+from swipelens.monitoring.periods import last_hours
 from swipelens.sources.prediction_table import working_copy
 from swipelens.sources.stores import KeyedLog, Snapshots
 from swipelens.sources.tables import TIME, read_predictions, read_table, read_transactions
@@ -251,12 +253,26 @@ def test_the_feed_shows_no_card_number(
     ] == times[:100]
     figures = Snapshots(spark, f"{output}/figures", masked_feed.FIGURES_SCHEMA).read().first()
     assert figures.total_predictions == sum(t > times[0] - timedelta(hours=24) for t in times)
+    as_predictions = feed.withColumnRenamed("received_at", "prediction_timestamp")
+    assert figures == headline_figures(last_hours(as_predictions, 24)).first()
     written = " ".join(
         str(pq.read_table(path).to_pylist()) for path in Path(output).rglob("*.parquet")
     )
     assert "99000011112" not in written
 
 
+def test_rows_leave_the_feeds_figures_as_time_passes(spark, small_dir, serving_model, tmp_path):
+    rows = sorted(stored_rows(small_dir, "stream_messages"), key=lambda row: row["received_at"])
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    for number, part in enumerate((rows[:-12], rows[-12:])):
+        write_rows(inbox / f"{number}.parquet", "stream_messages", part)
+        messages = runner.read_stream(spark, str(inbox), "stream_messages")
+        feed = masked_feed.feed_dashboard(messages, serving_model, output)
+    last_day = last_hours(feed.withColumnRenamed("received_at", "prediction_timestamp"), 24)
+    figures = Snapshots(spark, f"{output}/figures", masked_feed.FIGURES_SCHEMA).read()
+    assert figures.first() == headline_figures(last_day).first()
+
+
 def test_channels_that_look_alike_get_separate_folders(spark, serving_model, tmp_path):
     names = ["eu/pay", "eu:pay", "支付", "退款", "x" * 300 + "a", "x" * 300 + "b", "Pay", "pay"]
     rows = [{"message_id": number, "channel_name": name} for number, name in enumerate(names)]
