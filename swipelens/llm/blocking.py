@@ -64,12 +64,14 @@ def candidate_blocks(
     threshold: Fraction,
 ) -> DataFrame:
     """The classes of copies that may link to another, each with its ``block``."""
-    buckets = max(shuffle_partitions(texts.sparkSession), total_shingles // BUCKET_POSTINGS + 1)
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * (total_shingles // (tasks * BUCKET_POSTINGS) + 1)
     postings = _Postings(width, buckets, _popular_shingles(census, total_shingles))
     text_key = F.xxhash64("digest")
     keyed = texts.select(text_key.alias("node"), "text")
-    packed = map_chunks(keyed, postings.pack, "bucket bigint, postings binary")
-    shared = map_groups(packed, "bucket", _shared, "node bigint, shingle bigint, holders bigint")
+    packed = map_chunks(keyed, postings.pack, "bucket int, postings binary")
+    dealt = packed.repartitionById(tasks, "bucket")
+    shared = map_groups(dealt, "bucket", _shared, "node bigint, shingle bigint, holders bigint")
 
     sizes = classes.select(text_key.alias("node"), "n_shingles")
     widest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
