@@ -46,7 +46,7 @@ class JaccardJoin:
 
     width: int = 5
     threshold: float = 0.8
-    tile_texts: int = 1024
+    tile_texts: int = 512
     tile_shingles: int = 1 << 20
 
     def __post_init__(self):
@@ -128,20 +128,35 @@ def overlap_bounds(
 def _overlaps(
     hashes: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    sets, shared = as_lists(hashes, offsets), np.empty(len(left), np.int64)
+    sets, shared = as_lists(hashes, offsets), np.zeros(len(left), np.int64)
     for start, end in pairwise(run_offsets(left).tolist()):
         own = hashes[offsets[left[start]] : offsets[left[start] + 1]]
-        partners = sets.take(right[start:end])
-        sought = partners.values.to_numpy()
-        present = own.take(own.searchsorted(sought), mode="clip") == sought
-        shared[start:end] = sums(present, partners.offsets.to_numpy())
+        if len(own):
+            partners = sets.take(right[start:end])
+            sought = partners.values.to_numpy()
+            present = own.take(own.searchsorted(sought), mode="clip") == sought
+            shared[start:end] = sums(present, partners.offsets.to_numpy())
     return shared
 
 
+def _departures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets with each shingle that most of them hold turned into its absence, and vice versa.
+
+    Any two sets differ in the same shingles as before, but near copies shrink to their edits.
+    """
+    distinct, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    sets, usual = owners(offsets), 2 * counts >= len(offsets)
+    held = usual[codes]
+    lacking = np.ones((len(offsets) - 1, usual.sum()), bool)
+    lacking[sets[held], np.cumsum(usual)[codes[held]] - 1] = False
+    without, absent = np.nonzero(lacking)
+    sets = np.concatenate((sets[~held], without))
+    entries = np.sort(sets << 32 | np.concatenate((codes[~held], np.flatnonzero(usual)[absent])))
+    return distinct[entries & 0xFFFFFFFF], np.searchsorted(entries >> 32, np.arange(len(offsets)))
+
+
 def _similar(ratio: Fraction, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Pairs:
-    hashes = tile["shingles"].flatten().to_numpy().view(np.uint64)
-    sizes = list_lengths(tile["shingles"])
-    offsets, at_home = offsets_of(sizes), tile["at_home"].to_numpy(zero_copy_only=False)
+    sizes, at_home = list_lengths(tile["shingles"]), tile["at_home"].to_numpy(zero_copy_only=False)
 
     def reaching(overlap: np.ndarray) -> Pairs:
         union = sizes[left] + sizes[right] - overlap
@@ -150,9 +165,14 @@ def _similar(ratio: Fraction, tile: pa.RecordBatch, left: np.ndarray, right: np.
 
     # Two visitors meet again in the band of the smaller one.
     left, right = reaching(np.minimum(sizes[left], sizes[right]) * (at_home[left] | at_home[right]))
+    if not len(left):
+        return left, right
+    whole = tile["shingles"].flatten().to_numpy().view(np.uint64)
+    hashes, offsets = _departures(whole, offsets_of(sizes))
+    shed = sizes - np.diff(offsets)
     for measure in (overlap_bounds, _overlaps):
-        if len(left):
-            left, right = reaching(measure(hashes, offsets, left, right))
+        overlap = (shed[left] + shed[right]) // 2 + measure(hashes, offsets, left, right)
+        left, right = reaching(overlap)
     return left, right
 
 
