@@ -16,7 +16,6 @@ from swipelens.evaluation.ledger import evaluate_and_record, open_ledger
 from swipelens.evaluation.scores import usable_scores
 from swipelens.functions.risk import DECISION_THRESHOLD
 from swipelens.learning import training
-from swipelens.learning.dataset import TRAINING_PARTITIONS
 from swipelens.learning.periods import TRAINING_END
 from swipelens.monitoring.alerts import monitor, open_alerts
 from swipelens.monitoring.daily_summary import open_summary, upsert_days
@@ -121,7 +120,7 @@ def _train(
     training_end: date = TRAINING_END,
     validation_end: date | None = None,
     undersample: bool | None = None,
-    partitions: int = TRAINING_PARTITIONS,
+    partitions: int | None = None,
 ):
     """Let classifiers compete on a feature recipe and save the winner."""
     chosen = {"validation_end": validation_end, "undersample": undersample}
@@ -133,7 +132,7 @@ def _train(
 
 
 @command("train-serving")
-def _train_serving(spark, source: str, model: str, partitions: int = TRAINING_PARTITIONS):
+def _train_serving(spark, source: str, model: str, partitions: int | None = None):
     """Fit a small model for live scoring on all labelled transactions."""
     training.train_for_serving(_transactions(spark, source), model, partitions=partitions)
 
