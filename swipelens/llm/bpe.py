@@ -119,7 +119,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     becomes that token's id.
     """
     schema = "token_ids array<int>, packed_ids binary"
-    return with_results(docs, whole_text(), codec.encode, schema, 8 * MEGABYTE)
+    return with_results(docs, whole_text(), codec.encode, schema, 3 * MEGABYTE)
 
 
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
