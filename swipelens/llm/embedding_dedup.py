@@ -65,7 +65,7 @@ class EmbeddingDedup:
             usable = members.where(_has_direction(F.col("vector")))
             classes, totals = stored_with(copy_classes(usable, "vec_id", "vector"))
             hashing = StableHashing.planned(totals["rows"], self.threshold, self.recall, self.seed)
-            visits = stored(self._promising_visits(classes, hashing))
+            visits = _without_reunions(stored(self._promising_visits(classes, hashing)))
             found = compare_in_tiles(
                 classes.select("node", "copies", "vector").join(visits, "node"),
                 visits.withColumn("load", F.lit(2 / self.tile_vectors)),
@@ -99,6 +99,15 @@ class EmbeddingDedup:
         return matched.union(visits.where(F.isnotnull("count"))).select("node", *_GROUP)
 
 
+def _without_reunions(visits: DataFrame) -> DataFrame:
+    """Drop the buckets whose very members have all met in one of an earlier table."""
+    company = F.struct(F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("company")
+    meetings = visits.groupBy(*_GROUP).agg(company)
+    firsts = meetings.groupBy("company").agg(F.min(F.struct(*_GROUP)).alias("first"))
+    wanted = Lookup.store(firsts.select("first.*", F.lit(True).alias("wanted")), *_GROUP)
+    return stored(wanted.onto(visits).where("wanted").drop("wanted"))
+
+
 def _has_direction(vector: Column) -> Column:
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
     return (largest > 0) & (largest < float("inf")) & ~F.exists(vector, lambda part: part.isNull())
