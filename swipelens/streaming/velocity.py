@@ -16,7 +16,7 @@ from swipelens.operators.lookup import attach
 from swipelens.operators.running import Max, Moments, Sum, running
 from swipelens.operators.selection import named
 from swipelens.operators.slices import Slices
-from swipelens.scratch import materialize, new_folder
+from swipelens.scratch import materialize, measured, new_folder
 from swipelens.sources.stores import BatchLog, KeyedLog
 from swipelens.sources.tables import ROW_ID, TIME
 from swipelens.streaming.runner import run_stream, stream_table
@@ -47,8 +47,10 @@ def track_velocity(transactions: DataFrame, output: str, interval: str | None =
             return attach(times, latest, _CARD, "time").where(_is_still_recent())
 
         def write_features() -> None:
-            placed = materialize(_with_history(batch, known_cards))
-            counted = _with_trailing_counts(placed, recent.read(batch_id, batch))
+            clock = F.min(F.greatest("time", "latest"))
+            placed, earliest = measured(_with_history(batch, known_cards), clock=clock)
+            in_reach = F.col("time") > (earliest["clock"] or 0) - max(AGES.values())
+            counted = _with_trailing_counts(placed, recent.read(batch_id, batch).where(in_reach))
             features.write(_features(counted), batch_id)
 
         def write_state() -> None:

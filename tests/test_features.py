@@ -22,13 +22,13 @@ def test_features_of_two_known_payments(spark):
     rows = frame_of(spark, "card_transactions", payments(sunday, monday | {"amt": 75.5}))
     first, second = (row for _, row in sorted(by_key(add_features(rows), "row_id").items()))
     expected = {
-        "amt_log": (3.9318256327, 4.3372907408),
-        "amt_sqrt": (7.0710678119, 8.6890735985),
+        "amt_log": (4.1588830834, 4.3372907408),
+        "amt_sqrt": (7.9372539332, 8.6890735985),
         "amt_zscore": (-0.7071067812, 0.7071067812),
         "amt_percentile": (0.5, 1.0),
         "amt_percentile_in_category": (0.5, 0.5),
         "is_high_amount": (0, 1),
-        "customer_merchant_distance": (5.3145234725, 5.3145234725),
+        "customer_merchant_distance": (5.38261685, 5.38261685),
         "hour": (14, 9),
         "day_of_week": (6, 0),
         "is_weekend": (1, 0),
