@@ -9,8 +9,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelens.llm.bpe import BytePairCodec, decode_tokens, encode_texts
-from swipelens.llm.corpus import as_documents, read_documents, whole_text
+from swipelens.llm.bpe import BytePairCodec, encode_verified
+from swipelens.llm.corpus import as_documents, read_documents
 from swipelens.llm.jaccard import JaccardJoin
 from swipelens.llm.language_id import fit_language_tagger, keep_languages
 from swipelens.llm.mixing import cycled_weights, mix_sources, repeat_copies, with_word_sizes
@@ -57,16 +57,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     A null text is empty and has no ids.
     """
-    codec = BytePairCodec.load()
-    summed = as_documents(docs).withColumn("text_sha256", F.sha2(whole_text(), 256))
-    return decode_tokens(encode_texts(summed, codec), codec).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2("decoded_text", 256) == F.col("text_sha256")).alias("round_trips"),
-    )
+    encoded = encode_verified(as_documents(docs), BytePairCodec.load())
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [

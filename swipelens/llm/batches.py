@@ -100,3 +100,5 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 yield chunk
     if waiting:
         yield pa.concat_batches(waiting)
+    # Python workers outlive their tasks, and would otherwise sit on what the largest one needed.
+    pa.default_memory_pool().release_unused()

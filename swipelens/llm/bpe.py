@@ -81,6 +81,11 @@ class BytePairCodec:
         edges = pairwise(offsets[offsets_of(list_lengths(id_lists))].tolist())
         return [[str(content.data[start:end], "utf-8", "replace") for start, end in edges]]
 
+    def encode_and_verify(self, texts: pa.Array) -> Columns:
+        ids, _ = self.encode(texts)
+        (decoded,) = self.decode(ids)
+        return ids, pc.equal(pa.array(decoded, texts.type), texts)
+
     def _certain_cuts(self, content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """The word boundaries that the bytes next to them prove, which are most of them."""
         letter = (content | 0x20) - ord("a") < 26
@@ -122,6 +127,15 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return with_results(docs, whole_text(), codec.encode, schema, 3 * MEGABYTE)
 
 
+def encode_verified(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add ``token_ids`` likewise, and as ``round_trips`` whether they decode to the text.
+
+    One Python process does both, where encoding and then decoding would keep two per task.
+    """
+    schema = "token_ids array<int>, round_trips boolean"
+    return with_results(docs, whole_text(), codec.encode_and_verify, schema, 3 * MEGABYTE)
+
+
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded_text``, the text of every row's ``token_ids``, replacing a namesake.
 
