@@ -1,8 +1,9 @@
 """Submitting independent Spark jobs side by side, so that one's tail doesn't idle the cluster."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,3 +19,12 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         started = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in started]
+
+
+def in_step(spark: SparkSession, *runs: Iterator) -> Iterator[list]:
+    """Like ``zip``, but the iterators work out their next items side by side. None ends a run."""
+    while True:
+        items = concurrently(spark, *(partial(next, run, None) for run in runs))
+        if any(item is None for item in items):
+            return
+        yield items

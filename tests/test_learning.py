@@ -168,6 +168,16 @@ def test_boosting_waits_out_its_patience_and_then_refits_on_every_row(spark, dat
     assert scored.where("first != again").isEmpty() and auc_of(rows_of(scored), "again") > 0.9
 
 
+def test_a_folds_own_loss_does_not_choose_its_rounds(dataset):
+    # Labels are made up as noise in the last fold, so its loss is least after the first rounds.
+    fold = F.pmod(F.hash("row_id"), F.lit(40))
+    label = F.when(fold == 39, F.pmod(F.xxhash64("row_id"), F.lit(2))).otherwise(F.col("is_fraud"))
+    rows = dataset.vectors.withColumn("is_fraud", label)
+    booster = BoostedTrees(20, max_depth=2, learning_rate=0.1)
+    clean, noisy = booster.fit_without_each(rows, dataset.training_sizes, [fold < 13, fold == 39])
+    assert clean.rounds < noisy.rounds
+
+
 def test_both_candidates_of_the_main_contest_are_fully_grown(training):
     assert HISTORY_CONTEST.candidates["random_forest"].num_trees == 500
     assert training.model.metadata["trees"] >= 100
