@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: p-stable hashing proposes pairs and the exact cosine decides.
 
 Buckets are first joined on two-word sketches instead of vectors, so a vector travels only to the
-buckets where it may have a partner. Exact copies are compared as one, crowded buckets are cut into
-tiles, and a pair counts in the first table that brings it together.
+buckets where it may have a partner. Exact copies are compared as one, and the tight core of a crowd
+is linked by the bound of ``cliques``. The rest of a crowded bucket is cut into tiles, and a pair
+counts in the first table that brings it together.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from swipelens.llm.arrays import as_lists, list_lengths
 from swipelens.llm.batches import MEGABYTE, Columns, with_results
+from swipelens.llm.cliques import clique_links, vector_cliques
 from swipelens.llm.corpus import read_embeddings
 from swipelens.llm.linking import (
     Pairs,
@@ -65,14 +67,16 @@ class EmbeddingDedup:
             usable = members.where(_has_direction(F.col("vector")))
             classes, totals = stored_with(copy_classes(usable, "vec_id", "vector"))
             hashing = StableHashing.planned(totals["rows"], self.threshold, self.recall, self.seed)
-            visits = _without_reunions(stored(self._promising_visits(classes, hashing)))
+            visits = stored(self._promising_visits(classes, hashing))
+            cliques = vector_cliques(classes, visits.where(F.isnotnull("count")), self.threshold)
+            visits = stored(cliques.onto(_without_reunions(visits.drop("count")), source=visits))
             found = compare_in_tiles(
                 classes.select("node", "copies", "vector").join(visits, "node"),
                 visits.withColumn("load", F.lit(2 / self.tile_vectors)),
                 _GROUP,
                 partial(_close, hashing, self.threshold),
             )
-            duplicates = label_duplicates(classes, found)
+            duplicates = label_duplicates(classes, found.union(clique_links(classes, cliques)))
             keep(duplicates.table)
         kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
         labelled = with_components(members.drop("vector"), "vec_id", duplicates)
@@ -96,7 +100,7 @@ class EmbeddingDedup:
         distance = F.expr("bit_count(own.upper ^ other.upper) + bit_count(own.lower ^ other.lower)")
         neighbours = F.expr("own.bucket = other.bucket AND own.node != other.node")
         matched = own.join(other, neighbours & (distance <= hashing.max_sketch_distance), "semi")
-        return matched.union(visits.where(F.isnotnull("count"))).select("node", *_GROUP)
+        return matched.union(visits.where(F.isnotnull("count"))).select("node", *_GROUP, "count")
 
 
 def _without_reunions(visits: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def _without_reunions(visits: DataFrame) -> DataFrame:
     meetings = visits.groupBy(*_GROUP).agg(company)
     firsts = meetings.groupBy("company").agg(F.min(F.struct(*_GROUP)).alias("first"))
     wanted = Lookup.store(firsts.select("first.*", F.lit(True).alias("wanted")), *_GROUP)
-    return stored(wanted.onto(visits).where("wanted").drop("wanted"))
+    return wanted.onto(visits).where("wanted").drop("wanted")
 
 
 def _has_direction(vector: Column) -> Column:

@@ -2,11 +2,12 @@
 
 Texts of similar size meet in tiles. There each set is hashed into a bitmap, and the bits in which
 two bitmaps differ bound the sets' overlap from above (Sandes, Teodoro and Melo, 2020). Pairs that
-the bound leaves are decided by intersecting their sorted arrays. Two lossless steps keep the tiles
-few: exact copies are compared as one, and tiles are laid only inside the blocks of ``blocking``.
+the bound leaves are decided by intersecting their sorted arrays. Three lossless steps keep the
+tiles few: exact copies are compared as one, tiles are laid only inside the blocks of ``blocking``,
+and the tight core of a crowded block is linked by the bound of ``cliques``.
 
-The work is linear in the corpus, plus the square of each block's number of distinct texts, which
-is spread over tiles of bounded size. Shingles are told apart by 64-bit hashes.
+The work is linear in the corpus, plus each block's distinct texts times those outside its core,
+which is spread over tiles of bounded size. Shingles are told apart by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from swipelens.llm.arrays import as_lists, list_lengths, offsets_of, owners, run_offsets, sums
 from swipelens.llm.batches import Columns, with_results
 from swipelens.llm.blocking import CENSUS, candidate_blocks, least_overlap, take_census
+from swipelens.llm.cliques import clique_links, text_cliques
 from swipelens.llm.corpus import digest, packed_row, read_documents, unpacked, whole_text
 from swipelens.llm.linking import (
     Pairs,
@@ -95,14 +97,17 @@ class JaccardJoin:
         wanted = blocks.onto(texts.drop("doc_id")).where(F.isnotnull("block")).drop("digest")
         shingle = partial(_sets, width=self.width)
         sets = with_results(wanted.distinct(), F.col("text"), shingle, "shingles array<bigint>")
+        sets = stored(sets.drop("text"))
+        cliques = text_cliques(sets, self._ratio, self.tile_texts)
         # A text also visits the bands below its own that may hold a partner.
         size = F.col("n_shingles")
         bands = F.sequence(_band(least_overlap(size, self._ratio)), _band(size))
-        items = stored(sets.drop("text")).withColumn("band", F.explode(bands))
+        items = cliques.onto(sets).withColumn("band", F.explode(bands))
         items = items.withColumn("at_home", F.col("band") == _band(size))
         load = F.greatest(F.lit(2 / self.tile_texts), 2 * size / self.tile_shingles)
-        loads = items.select("block", "band", load.alias("load"))
-        return compare_in_tiles(items, loads, ["block", "band"], partial(_similar, self._ratio))
+        loads = items.select("block", "band", "clique", load.alias("load"))
+        found = compare_in_tiles(items, loads, ["block", "band"], partial(_similar, self._ratio))
+        return found.union(clique_links(sets, cliques))
 
 
 def overlap_bounds(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelens.functions.numbers import or_zero
+from swipelens.functions.numbers import holds, or_zero
 from swipelens.llm.arrays import run_offsets
 from swipelens.llm.batches import limit_batches
 from swipelens.llm.components import connected_components, local_roots
@@ -41,20 +41,24 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Offer every pair of a group's items to ``linked`` exactly once, and store what it accepts.
 
-    ``items`` has a row per class and group, and ``loads`` the same rows with only their group and
-    ``load``: the share of half a tile that the item fills. A group is cut into as many pieces as
-    it needs, and each pair of pieces is one tile.
+    Pairs within one ``clique`` are known to link and are left out. ``items`` has a row per class
+    and group, and ``loads`` the same rows with only their group, clique and ``load``: the share of
+    half a tile that the item fills. A group is cut into as many pieces as it needs, and each pair
+    of pieces is one tile. Its largest clique gets pieces of its own, which need not meet.
     """
     spark = items.sparkSession
-    needed = F.ceil(F.sum(F.least("load", F.lit(0.5)))).cast("int").alias("pieces")
-    cuts = Lookup.store(loads.groupBy(*groups).agg(needed).where(F.col("pieces") > 1), *groups)
-    pieces = F.coalesce("pieces", F.lit(1))
-    partners = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("partner")
+    is_settled = holds(F.col("clique") == F.col("settled"))
+    loose, closed = F.coalesce("loose_pieces", F.lit(1)), F.coalesce("closed_pieces", F.lit(0))
+    lot = F.hash("node")
+    piece = F.when(is_settled, loose + F.pmod(lot, closed)).otherwise(F.pmod(lot, loose))
+    meetings = F.when(is_settled, loose).otherwise(loose + closed)
+    partners = F.explode(F.when(meetings > 0, F.sequence(F.lit(0), meetings - 1))).alias("partner")
     tile = [*groups, "low", "high"]
     limit_batches(spark)
     return stored(
-        cuts.onto(items, source=loads)
-        .select("*", F.pmod(F.hash("node"), pieces).alias("piece"), partners)
+        _cuts(loads, groups)
+        .onto(items, source=loads)
+        .select(*items.columns, piece.alias("piece"), partners)
         .withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
         # A stated number, since tiles cost more than their bytes and must not be merged by size.
         .repartition(shuffle_partitions(spark), *tile)
@@ -102,6 +106,21 @@ def with_components(members: DataFrame, id_column: str, duplicates: Lookup) -> D
     )
 
 
+def _cuts(loads: DataFrame, groups: Sequence[str]) -> Lookup:
+    """For each group that overfills a piece, its ``settled`` clique and the numbers of pieces."""
+    parts = loads.groupBy(*groups, "clique").agg(F.sum(F.least("load", F.lit(0.5))).alias("load"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique"))).alias("largest")
+    totals = parts.groupBy(*groups).agg(F.sum("load").alias("total"), largest)
+    settled_load = or_zero(F.col("largest.load"))
+    cuts = totals.where(F.col("total") > 1).select(
+        *groups,
+        F.col("largest.clique").alias("settled"),
+        F.ceil(settled_load).cast("int").alias("closed_pieces"),
+        F.ceil(F.col("total") - settled_load).cast("int").alias("loose_pieces"),
+    )
+    return Lookup.store(cuts, *groups)
+
+
 def _compare(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], linked: PairFilter
 ) -> Iterator[pa.RecordBatch]:
@@ -128,7 +147,11 @@ def _links(tile: pa.RecordBatch, linked: PairFilter) -> np.ndarray | None:
     size = len(tile)
     on_diagonal = tile["low"][0] == tile["high"][0]
     sides = np.arange(size) if on_diagonal else tile["piece"].to_numpy()
-    left, right = linked(tile, *np.nonzero(sides[:, None] < sides))
+    undecided = sides[:, None] < sides
+    if tile["clique"].null_count < size:
+        cliques = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        undecided &= (cliques[:, None] != cliques) | (cliques < 0)
+    left, right = linked(tile, *np.nonzero(undecided))
     if not len(left):
         return None
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

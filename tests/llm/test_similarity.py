@@ -10,9 +10,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from swipelens.definitions import sql_definition
 from swipelens.llm import blocking
+from swipelens.llm.arrays import as_lists
+from swipelens.llm.cliques import text_cliques, vector_cliques
 from swipelens.llm.components import connected_components
 from swipelens.llm.embedding_dedup import EmbeddingDedup, embedding_near_dedup
 from swipelens.llm.jaccard import JaccardJoin, ngram_jaccard_join, overlap_bounds
@@ -94,6 +97,32 @@ def test_small_sets_with_many_ties_at_the_threshold(spark, width, threshold):
     assert check_texts(spark, documents(texts), JaccardJoin(width, threshold)) > 50
 
 
+def test_a_crowd_of_texts_links_exactly_in_its_core_and_at_its_fringe(spark):
+    rng = random.Random(3)
+    original = prose(rng, 132)
+    texts = [edited(rng, original, rng.choice([1, 1, 1, 2, 3])) for _ in range(260)]
+    texts += [" ".join(original.split()[:-cut]) for cut in range(1, 40)]
+    texts += [f"{original} {prose(rng, more)}" for more in range(1, 40)]
+    assert check_texts(spark, documents(texts + texts[::7]), JaccardJoin(tile_texts=40)) > 50_000
+
+
+def test_the_core_of_a_block_ends_at_half_the_slack(spark):
+    words = [f"w{n}" for n in range(120)]
+    texts = [" ".join(words[:size]) for size in [100] * 20 + [90, 112, 89, 113]]
+    hashes, offsets = shingle_sets(pa.array(texts), 1)
+    columns = {"node": range(24), "block": [7] * 24, "n_shingles": np.diff(offsets)}
+    sets = pa.table(columns | {"shingles": as_lists(hashes.view(np.int64), offsets)})
+    cliques = text_cliques(spark.createDataFrame(sets), Fraction(4, 5), crowd=10)
+    assert dict(cliques.table.collect()) == dict.fromkeys(range(22), 7)
+
+
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    copies, original = 100_000, prose(random.Random(4), 30)
+    text = F.concat_ws(" ", F.lit(original), "id").alias("text")
+    found = JaccardJoin().link(spark.range(copies).select(F.col("id").alias("doc_id"), text))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, copies - 1, copies)]
+
+
 def test_bitmaps_bound_the_overlap_from_above_and_closely():
     texts = tangled_texts()[:80]
     sets, (left, right) = [shingles_of(text, 5) for text in texts], np.triu_indices(len(texts), 1)
@@ -157,6 +186,29 @@ def test_vectors_link_as_all_pairs_do(spark, cluster_sized, tiny_batches):
     check_vectors(dedup.link(with_clashes(table, "vector", "kept", "bucket")), ids, vectors)
 
 
+def test_crowds_of_vectors_link_exactly_in_their_cores_and_between_them(spark):
+    rng = np.random.default_rng(2)
+    first = rng.normal(size=16)
+    centres = [first, at_cosine(rng, first, 0.87), rng.normal(size=16), rng.normal(size=12)]
+    cosines = [*rng.uniform(0.98, 1, 60), *rng.uniform(0.88, 0.98, 20)]
+    vectors = [at_cosine(rng, centre, cosine).tolist() for centre in centres for cosine in cosines]
+    vectors += vectors[::9] + [(centres[2] * scale).tolist() for scale in (1e300, 1e-160)]
+    ids = list(range(len(vectors)))
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
+    check_vectors(EmbeddingDedup(recall=1 - 1e-9, tile_vectors=32).link(table), ids, vectors)
+
+
+def test_the_core_of_a_crowd_ends_at_half_the_angle_whatever_its_buckets(spark):
+    half = math.acos(0.9) / 2
+    angles = [0, 0, 0, 0.999 * half, -0.999 * half, 1.001 * half, -1.001 * half]
+    vectors = [(n, [5 * math.cos(angle), 5 * math.sin(angle)]) for n, angle in enumerate(angles)]
+    classes = spark.createDataFrame(vectors, "node bigint, vector array<double>")
+    visits = [(n, 11, 6) for n in range(1, 7)] + [(n, 12, 4) for n in range(4)]
+    crowded = spark.createDataFrame(visits, "node bigint, bucket bigint, count bigint")
+    cliques = vector_cliques(classes, crowded, 0.9)
+    assert dict(cliques.table.collect()) == dict.fromkeys(range(5), 11)
+
+
 @pytest.mark.parametrize("vectors", [100, 10**5, 10**7])
 def test_pairs_at_the_threshold_collide_as_often_as_promised(vectors):
     rng, hashing = np.random.default_rng(1), StableHashing.planned(vectors, 0.9, 0.95, seed=0)
