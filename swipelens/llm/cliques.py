@@ -30,29 +30,23 @@ def text_cliques(sets: DataFrame, threshold: Fraction, crowd: int) -> Lookup:
     Two sets share at least the centre less what each lacks of it, and their union is at most the
     centre plus what each adds to it. Each may use up half of the slack that the threshold leaves.
     """
-    crowds = Lookup.store(sets.groupBy("block").count().where(F.col("count") > crowd), "block")
-    centres = (
-        crowds.onto(sets)
-        .where(F.pmod(F.xxhash64("node"), F.col("count")) < _VOTERS)
-        .select("block", "count", F.explode("shingles").alias("shingle"))
-        .groupBy("block", "count", "shingle")
-        .agg(F.count("*").alias("votes"))
-        .where(2 * F.col("votes") > F.least("count", F.lit(_VOTERS)))
-        .groupBy("block")
-        .agg(F.collect_list("shingle").alias("centre"))
-    )
-    size = F.size("centre").cast("bigint")
-    shared = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
-    lacking, added = size - F.col("shared"), F.col("n_shingles") - F.col("shared")
+    lacking, added = F.expr("centre_size - shared"), F.expr("n_shingles - shared")
     used = lacking * threshold.denominator + added * threshold.numerator
-    members = (
-        Lookup.store(centres, "block")
-        .onto(sets)
-        .where(F.isnotnull("centre"))
-        .withColumn("shared", shared)
-        .where(2 * used <= size * (threshold.denominator - threshold.numerator))
-    )
-    return Lookup.store(members.select("node", F.col("block").alias("clique")), "node")
+    slack = F.col("centre_size") * (threshold.denominator - threshold.numerator)
+    return _named_by_block(_against(_majorities(sets, crowd), sets).where(2 * used <= slack))
+
+
+def text_stars(sets: DataFrame, threshold: Fraction, crowd: int) -> Lookup:
+    """In each such block, the sets that link with the one nearest to its centre.
+
+    They are connected, though not all pairs of them link. So they can stand in for a clique where
+    only components are wanted, and they take in far more of a loose group.
+    """
+    union = F.expr("n_shingles + centre_size - shared")
+    nearest = F.max_by("shingles", F.struct(F.col("shared") / union, "node")).alias("centre")
+    hubs = _against(_majorities(sets, crowd), sets).groupBy("block").agg(nearest)
+    is_linked = F.col("shared") * threshold.denominator >= union * threshold.numerator
+    return _named_by_block(_against(Lookup.store(hubs, "block"), sets).where(is_linked))
 
 
 def vector_cliques(classes: DataFrame, crowded: DataFrame, cosine: float) -> Lookup:
@@ -89,6 +83,34 @@ def clique_links(classes: DataFrame, cliques: Lookup) -> DataFrame:
     return Lookup.store(totals, "clique").onto(members).select("node", "other", links)
 
 
+def _majorities(sets: DataFrame, crowd: int) -> Lookup:
+    crowds = Lookup.store(sets.groupBy("block").count().where(F.col("count") > crowd), "block")
+    centres = (
+        crowds.onto(sets)
+        .where(F.pmod(F.xxhash64("node"), F.col("count")) < _VOTERS)
+        .select("block", "count", F.explode("shingles").alias("shingle"))
+        .groupBy("block", "count", "shingle")
+        .agg(F.count("*").alias("votes"))
+        .where(2 * F.col("votes") > F.least("count", F.lit(_VOTERS)))
+        .groupBy("block")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    return Lookup.store(centres, "block")
+
+
+def _against(centres: Lookup, sets: DataFrame) -> DataFrame:
+    """The sets whose block has a centre, with its size and the number of shingles ``shared``."""
+    sizes = {
+        "centre_size": F.size("centre").cast("bigint"),
+        "shared": F.size(F.array_intersect("shingles", "centre")).cast("bigint"),
+    }
+    return centres.onto(sets).where(F.isnotnull("centre")).withColumns(sizes)
+
+
+def _named_by_block(members: DataFrame) -> Lookup:
+    return Lookup.store(members.select("node", F.col("block").alias("clique")), "node")
+
+
 def _crowds(visits: DataFrame) -> DataFrame:
     """Name a crowd after its largest bucket, also for the members that just miss that one."""
     largest = F.max(F.struct("count", "bucket"))["bucket"].alias("clique")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from swipelens.llm.arrays import as_lists, list_lengths, offsets_of, owners, run_offsets, sums
 from swipelens.llm.batches import Columns, with_results
 from swipelens.llm.blocking import CENSUS, candidate_blocks, least_overlap, take_census
-from swipelens.llm.cliques import clique_links, text_cliques
+from swipelens.llm.cliques import clique_links, text_cliques, text_stars
 from swipelens.llm.corpus import digest, packed_row, read_documents, unpacked, whole_text
 from swipelens.llm.linking import (
     Pairs,
@@ -61,13 +61,13 @@ class JaccardJoin:
         The component is named by the least id that links reach, and is null only if all those ids
         are. ``n_links`` counts the other rows that the row links with directly.
         """
-        census, duplicates = self._find_duplicates(docs)
+        census, duplicates = self._find_duplicates(docs, count_links=True)
         labelled = with_components(census.drop("repeated"), "doc_id", duplicates)
         return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The one row with the least id of each component, with all its columns."""
-        _, duplicates = self._find_duplicates(docs)
+        _, duplicates = self._find_duplicates(docs, count_links=False)
         rows = duplicates.onto(docs.select(packed_row(), digest(whole_text()).alias("digest")))
         first = F.struct(F.isnull("row.doc_id"), "row.doc_id", F.xxhash64(F.to_json("row")))
         leaders = rows.where("leads").groupBy("digest").agg(F.min_by("row", first).alias("row"))
@@ -77,7 +77,8 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _find_duplicates(self, docs: DataFrame) -> tuple[DataFrame, Lookup]:
+    def _find_duplicates(self, docs: DataFrame, count_links: bool) -> tuple[DataFrame, Lookup]:
+        """Without ``count_links`` the components are exact, but ``n_links`` may be too high."""
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         texts = texts.withColumn("digest", digest(F.col("text")))
         counted = with_results(texts, F.col("text"), partial(take_census, width=self.width), CENSUS)
@@ -88,17 +89,17 @@ class JaccardJoin:
             blocks = candidate_blocks(
                 texts, census, classes, totals["shingles"] or 0, self.width, self._ratio
             )
-            found = self._compare(texts, Lookup.store(blocks.drop("first_id"), "digest"))
-            duplicates = label_duplicates(classes, found)
+            by_digest = Lookup.store(blocks.drop("first_id"), "digest")
+            duplicates = label_duplicates(classes, self._compare(texts, by_digest, count_links))
             keep(duplicates.table)
             return keep(census), duplicates
 
-    def _compare(self, texts: DataFrame, blocks: Lookup) -> DataFrame:
+    def _compare(self, texts: DataFrame, blocks: Lookup, count_links: bool) -> DataFrame:
         wanted = blocks.onto(texts.drop("doc_id")).where(F.isnotnull("block")).drop("digest")
         shingle = partial(_sets, width=self.width)
         sets = with_results(wanted.distinct(), F.col("text"), shingle, "shingles array<bigint>")
         sets = stored(sets.drop("text"))
-        cliques = text_cliques(sets, self._ratio, self.tile_texts)
+        cliques = (text_cliques if count_links else text_stars)(sets, self._ratio, self.tile_texts)
         # A text also visits the bands below its own that may hold a partner.
         size = F.col("n_shingles")
         bands = F.sequence(_band(least_overlap(size, self._ratio)), _band(size))

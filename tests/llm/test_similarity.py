@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from swipelens.definitions import sql_definition
 from swipelens.llm import blocking
 from swipelens.llm.arrays import as_lists
-from swipelens.llm.cliques import text_cliques, vector_cliques
+from swipelens.llm.cliques import text_cliques, text_stars, vector_cliques
 from swipelens.llm.components import connected_components
 from swipelens.llm.embedding_dedup import EmbeddingDedup, embedding_near_dedup
 from swipelens.llm.jaccard import JaccardJoin, ngram_jaccard_join, overlap_bounds
@@ -106,14 +106,16 @@ def test_a_crowd_of_texts_links_exactly_in_its_core_and_at_its_fringe(spark):
     assert check_texts(spark, documents(texts + texts[::7]), JaccardJoin(tile_texts=40)) > 50_000
 
 
-def test_the_core_of_a_block_ends_at_half_the_slack(spark):
-    words = [f"w{n}" for n in range(120)]
-    texts = [" ".join(words[:size]) for size in [100] * 20 + [90, 112, 89, 113]]
+def test_a_blocks_clique_ends_at_half_the_slack_and_its_star_at_the_threshold(spark):
+    words = [f"w{n}" for n in range(130)]
+    texts = [" ".join(words[:n]) for n in [100] * 20 + [90, 112, 89, 113, 80, 125, 79, 126]]
     hashes, offsets = shingle_sets(pa.array(texts), 1)
-    columns = {"node": range(24), "block": [7] * 24, "n_shingles": np.diff(offsets)}
+    columns = {"node": range(28), "block": [7] * 28, "n_shingles": np.diff(offsets)}
     sets = pa.table(columns | {"shingles": as_lists(hashes.view(np.int64), offsets)})
     cliques = text_cliques(spark.createDataFrame(sets), Fraction(4, 5), crowd=10)
     assert dict(cliques.table.collect()) == dict.fromkeys(range(22), 7)
+    stars = text_stars(spark.createDataFrame(sets), Fraction(4, 5), crowd=10)
+    assert dict(stars.table.collect()) == dict.fromkeys(range(26), 7)
 
 
 def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
@@ -143,6 +145,17 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, None, 1, 7, 8, 9])
 
 
+def test_a_loose_crowd_is_deduplicated_as_by_all_pairs(spark):
+    rng = random.Random(5)
+    original = prose(rng, 100)
+    texts = [edited(rng, original, rng.choice([1, 1, 2, 2, 3, 4])) for _ in range(200)]
+    texts += [edited(rng, text, 2) for text in texts[:60]] + texts[::11] + tangled_texts()
+    sets = [shingles_of(text, 5) for text in texts]
+    _, firsts = by_all_pairs(range(len(sets)), sets, lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    kept = JaccardJoin(tile_texts=24).deduplicate(frame(spark, documents(texts)))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(firsts))
+
+
 def test_the_join_of_a_corpus_equals_its_definition(spark, medium_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(table_path(medium_dir, "documents")).create_view("documents")
