@@ -52,7 +52,8 @@ _IDENTIFIER = re.compile(r"[A-Za-z_.]+")
 _SHORTEST_LITERAL = 6
 _FULL_STRENGTH_BITS = 100
 _RESULTS = """
-    secrets array<struct<kind: string, start: bigint, end: bigint, name: string, score: double>>,
+    secrets array<struct<
+        kind: string, start: bigint, end: bigint, name: string, score: double, lead: bigint>>,
     redacted_text string"""
 
 
@@ -62,6 +63,7 @@ class Secret(NamedTuple):
     end: int
     name: str | None = None
     score: float = 1.0
+    lead: int = 0
 
 
 def scan_secrets(docs: DataFrame, min_score: float = 0.55) -> DataFrame:
@@ -71,6 +73,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.55) -> DataFrame:
     different kinds may overlap. A literal is listed, with the name it reaches, if it scores at
     least ``min_score`` and the patterns have not found all of it. ``redacted_text`` has a mask
     for each stretch of secrets, and is null where there is none, as for null and empty texts.
+    A pattern's match begins ``lead`` code points before its secret; those are not masked.
     """
     scan = partial(_scan_texts, min_score=min_score)
     return with_results(docs, whole_text(), scan, _RESULTS, MEGABYTE)
@@ -88,7 +91,9 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.55) -> DataFrame:
 
 def find_secrets(text: str, min_score: float = 0.55) -> list[Secret]:
     found = [
-        Secret(kind, *match.span(match.lastindex))
+        Secret(
+            kind, *match.span(match.lastindex), lead=match.start(match.lastindex) - match.start()
+        )
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
@@ -153,9 +158,15 @@ def _scan_texts(chunk: pa.Array, min_score: float) -> Columns:
 
 
 def _listed(secrets: Column) -> Column:
-    fields = "kind", "start", "end"
-    each = F.transform(secrets, lambda secret: F.concat_ws(":", *(secret[n] for n in fields)))
-    return F.array_join(each, ",")
+    """The whole matches, names and signs included, by start and then by kind."""
+
+    def whole(secret: Column) -> Column:
+        start = secret["start"] - secret["lead"]
+        place = F.array_position(F.lit([*PATTERNS, LITERAL]), secret["kind"])
+        text = F.concat_ws(":", secret["kind"], start, secret["end"])
+        return F.struct(start.alias("start"), place.alias("place"), text.alias("text"))
+
+    return F.array_join(F.sort_array(F.transform(secrets, whole))["text"], ",")
 
 
 def _of_kinds(*kinds: str) -> Column:

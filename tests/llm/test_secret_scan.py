@@ -14,13 +14,13 @@ from tests.support import by_key, rows_of, stored_rows
 VALUE = "Zx9!vQ2#mLp7&Rt4"
 
 
-def by_patterns(text):
+def by_patterns(text, group=2):
     names = "|".join(
         "".join(f"[{letter}{letter.upper()}]" for letter in name)
         for name in ("password", "passwd", "secret", "token", "api_key", "apikey")
     )
     assigned = re.finditer(rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text)
-    found = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 8]
+    found = [("assign", *m.span(group)) for m in assigned if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -119,10 +119,20 @@ def test_redaction_covers_overlapping_spans_and_nothing_else(spark):
     assert redact_secrets(frame(spark, [])).isEmpty()
 
 
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    text = f"😀 Token = '{'0f' * 16}' {'b' * 31}apikey:AKIA{'X7' * 6} pwd = '{VALUE}'"
+    frame(spark, documents([text])).write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_scan(spark, str(tmp_path)).first()
+    base = "assign:2:43,hex:11:43,hex:45:77,assign:76:99,access:83:99"
+    assert (report.n_assign, report.n_access, report.n_hex) == (2, 1, 2)
+    assert report.spans == f"{base},literal:107:123"
+    assert report.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
 def test_the_report_on_a_corpus(spark, medium_dir):
     found = by_key(secret_scan(spark, medium_dir), "doc_id")
     for row in stored_rows(medium_dir, "documents"):
-        spans, report = by_patterns(row["text"]), found.pop(row["doc_id"])
+        spans, report = by_patterns(row["text"], group=0), found.pop(row["doc_id"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert report["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert report["spans"] == listed
