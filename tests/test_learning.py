@@ -18,7 +18,7 @@ from swipelens.learning.anomalies import (
     two_stage_scores,
 )
 from swipelens.learning.baseline import BASELINE_FEATURES, fit_baseline, fit_logistic_baseline
-from swipelens.learning.classifiers import BoostedTrees, RandomForest, with_probability
+from swipelens.learning.classifiers import BoostedTrees, Logistic, RandomForest, with_probability
 from swipelens.learning.importance import feature_importance_review, rank_importances
 from swipelens.learning.isolation_trees import grow, path_lengths
 from swipelens.learning.model import FraudModel
@@ -40,6 +40,7 @@ from swipelens.learning.tuning import (
     tune_boosted_trees,
     tune_random_forest,
 )
+from swipelens.scratch import measured
 from swipelens.session import settings
 from swipelens.sources.tables import TIME, read_transactions
 from tests.support import auc_of, by_key, rows_of, run_sql, stored_rows, write_tables
@@ -220,6 +221,12 @@ def test_the_best_validation_auc_wins_the_comparison(spark, medium_dir, history_
     assert auc_of(test) > 0.85
 
 
+def test_a_logistic_model_scores_in_a_session_that_has_observed_a_query(spark, dataset):
+    measured(spark.range(3), rows=F.count("*"))
+    model = Logistic().fit(dataset.vectors, dataset.training_sizes)
+    assert auc_of(rows_of(with_probability(dataset.later, model, "fraud_probability"))) > 0.7
+
+
 def test_the_baseline_reaches_the_optimum_found_in_memory(transactions, history_rows):
     usable = history_rows.dropna(subset=list(BASELINE_FEATURES))
     early, raw = (usable[TIME] < CUT_OFF).to_numpy(), usable[
