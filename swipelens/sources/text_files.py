@@ -18,6 +18,9 @@ CSV_OPTIONS = {
 }
 
 _FILE = "_metadata.file_path"
+# JSON never holds this character unescaped, so a file is one line and is parsed from memory. With
+# ``multiLine``, Spark would go back to the file for the digits of every number it reads as text.
+_AS_ONE_LINE = {"multiLine": False, "lineSep": "\x1e"}
 
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -50,10 +53,11 @@ def read_json_records(
     opening = _first(F.col("value").rlike(r"\A\uFEFF?\s*\["))
     parts = []
     for (is_array,), files in _files_by_layout(spark.read.text(path, lineSep="{"), opening):
+        strict = {"mode": "FAILFAST", "primitivesAsString": True} | options
         if is_array:
             _require_one_array(spark, files)
-        strict = {"mode": "FAILFAST", "multiLine": is_array, "primitivesAsString": True}
-        parts.append(spark.read.options(**strict | options).json(files, schema))
+            strict |= _AS_ONE_LINE
+        parts.append(spark.read.options(**strict).json(files, schema))
     return _combined(spark, parts) if parts or not schema else spark.createDataFrame([], schema)
 
 

@@ -55,6 +55,20 @@ def test_json_members_are_found_by_exact_name(spark, tmp_path):
         ingest_json(spark, str(tmp_path / "absent.json"))
 
 
+def test_a_json_array_is_not_read_again_for_each_of_its_numbers(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    records = ",\r\n".join(f'{{"row_id": {n},\n"zip": 1.10}}' for n in range(3000))
+    path = str(tmp_path / "records.json")
+    table_of(spark, [{"value": f"[{records}]"}]).write.text(path)
+    before = bytes_read()
+    loaded = ingest_json(spark, path)
+    assert bytes_read() - before < 10 * len(records)
+    assert dict(loaded.select("row_id", "zip").collect()) == dict.fromkeys(range(3000), "1.10")
+
+
 def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
     exported = export(table_of(spark, [{"names": ["a", "b"]}]), str(tmp_path / "out.csv"))
     assert exported.first().names == '["a","b"]'
