@@ -12,12 +12,16 @@ from swipelens.plans.deliveries import prepare_delivered_files, prepare_delivery
 from swipelens.plans.preparation import PERSONAL_COLUMNS, file_job, prepare, run_custom_stages
 from swipelens.plans.splits import export_with_splits
 from swipelens.plans.stages import Stage, StageFailed, report_table
+from swipelens.quality.cleaning import clean
 from swipelens.quality.validation import InvalidInput
+from swipelens.session import BROADCAST_BYTES, MIN_SLICE_ROWS, settings
 from swipelens.sources.files import read_json
 from swipelens.sources.tables import read_table, read_transactions
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     by_key,
+    frame_of,
     payments,
     rows_of,
     run_sql,
@@ -138,6 +142,24 @@ def test_the_masked_export_holds_past_only_features_of_cleaned_rows(spark, awkwa
     assert_matches_sql(features, sql_definition("past_only_features"), cleaned_dir)
 
 
+def test_the_masked_export_stores_no_table_between_its_own_stages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("swipelens.plans.stages.measured", lambda *_, **__: pytest.fail("stored"))
+    data_dir = write_tables(tmp_path, card_transactions=payments({}, {}, {}))
+    exported = run_custom_stages(spark, data_dir).select("card_prior_count", "zip", "lat")
+    assert sorted(map(tuple, exported.collect())) == [(n, "012", 47.2) for n in range(3)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_a_large_table_loses_the_same_repeats_as_a_small_one(spark, broadcast_bytes):
+    repeats = [{"trans_num": "t1", "amt": 5.0}, {"trans_num": None}, {"trans_num": None, "job": ""}]
+    rows = payments(*[{}] * 20, *repeats * 2)
+    transactions = frame_of(spark, "card_transactions", rows + rows[:3])
+    with settings(spark, {MIN_SLICE_ROWS: 2, BROADCAST_BYTES: broadcast_bytes}):
+        large = clean(transactions)
+    assert large.duplicates_removed == 7
+    assert_same_rows(rows_of(large.rows), rows_of(clean(transactions).rows), tolerance=0)
+
+
 def test_each_delivered_file_is_prepared_as_if_it_were_alone(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "transaction_files")
     report = prepare_delivery(lines, str(tmp_path / "out")).orderBy("stage_no").collect()
