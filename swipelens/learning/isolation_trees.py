@@ -43,7 +43,7 @@ def path_lengths(tree: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
     """Each row's path length, as a multiple of the expected one."""
     leaves = len(tree["length"])
     values, starts = rows.ravel(), np.arange(0, rows.size, rows.shape[1])
-    node = np.ones(len(rows), dtype=np.intp)
+    node, feature = np.ones(len(rows), dtype=np.intp), tree["feature"].astype(np.intp)
     for _ in range(leaves.bit_length() - 1):
-        node = 2 * node + (values[starts + tree["feature"][node]] > tree["cut"][node])
-    return tree["length"][node - leaves]
+        node += node + (values.take(starts + feature.take(node)) > tree["cut"].take(node))
+    return tree["length"].take(node - leaves)
