@@ -53,7 +53,9 @@ def parse_clock_time(text: Column) -> Column:
 
 def zone_offset_micros(text: Column) -> Column:
     """By how much the clock of an ISO 8601 time is ahead of UTC; 0 if it names no offset."""
-    offset = F.regexp_extract(text, r"([+-]\d\d:\d\d)\z", 1).try_cast("interval hour to minute")
+    written = F.regexp_extract(text, r"([+-]\d\d:\d\d)\z", 1)
+    # A cast that fails costs an exception, and most times name no offset.
+    offset = F.when(written != "", written.try_cast("interval hour to minute"))
     return F.coalesce(F.call_function("div", offset, F.expr(_MICROSECOND)), F.lit(0))
 
 

@@ -12,7 +12,14 @@ from swipelens.functions.json_text import with_exact_numbers
 from swipelens.functions.numbers import band, parse_double, parse_whole, percentage
 from swipelens.functions.risk import display_status, risk_level
 from swipelens.functions.text import csv_fields, csv_value, currency, percent, quotes_are_closed
-from swipelens.functions.times import completed_years, epoch_micros, from_epoch_micros, parse_date
+from swipelens.functions.times import (
+    MICROS_PER_HOUR,
+    completed_years,
+    epoch_micros,
+    from_epoch_micros,
+    parse_date,
+    zone_offset_micros,
+)
 from tests.support import table_of
 
 
@@ -118,3 +125,9 @@ def test_chi_square_tail_equals_the_poisson_sum(spark, freedom):
     statistics = [freedom * factor for factor in (0.01, 0.9, 1.0, 1.02, 3.0, 1000.0)]
     tails = {statistic: pytest.approx(tail(statistic), abs=1e-9) for statistic in statistics}
     check(spark, lambda statistic: chi_square_tail(statistic, F.lit(freedom)), tails)
+
+
+def test_a_time_without_a_usable_offset_counts_as_utc(spark):
+    hours = {"+05:30": 5.5, "-08:00": -8, "+00:00": 0, "Z": 0, "": 0, "+01:99": 0, "+1": 0}
+    offsets = {f"2025-01-01T10:00:00{zone}": n * MICROS_PER_HOUR for zone, n in hours.items()}
+    check(spark, zone_offset_micros, offsets | {"": 0, None: 0})

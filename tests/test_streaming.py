@@ -24,7 +24,7 @@ from swipelens.monitoring.periods import last_hours
 from swipelens.sources.prediction_table import working_copy
 from swipelens.sources.stores import KeyedLog, Snapshots
 from swipelens.sources.tables import TIME, read_predictions, read_table, read_transactions
-from swipelens.streaming import live_figures, masked_feed, runner
+from swipelens.streaming import card_history, live_figures, masked_feed, runner
 from swipelens.streaming.card_history import score_stream_with_card_history, score_with_histories
 from swipelens.streaming.feedback import track_accuracy
 from swipelens.streaming.first_arrivals import run_on_first_arrivals
@@ -350,6 +350,29 @@ def test_live_features_follow_each_cards_whole_history(
         assert row["age"] is not None and row["is_fraud"] == (row["fraud_probability"] > 0.4)
 
 
+def test_a_scored_batch_carries_payloads_only_for_its_quarantine(
+    spark, awkward_dir, tmp_path, history_model, monkeypatch
+):
+    stored, original = [], card_history.materialize
+
+    def noted(frame):
+        table = original(frame)
+        stored.extend(table.collect() if "payload" in table.columns else [])
+        return table
+
+    monkeypatch.setattr(card_history, "materialize", noted)
+    past = read_transactions(spark, awkward_dir)
+    messages = runner.stream_table(spark, awkward_dir, "stream_messages")
+    score_with_histories(messages, history_model, past, str(tmp_path))
+    assert {row.payload for row in stored if row.accepted} == {None}
+    assert "street" not in stored[0]
+    arrived = stored_rows(awkward_dir, "stream_messages")
+    sent = {row["message_id"]: row["payload"] for row in arrived}
+    refused = spark.read.parquet(str(tmp_path / "refused")).select("message_id", "payload")
+    expected = {row.message_id: sent[row.message_id] for row in stored if not row.accepted}
+    assert expected and dict(refused.collect()) == expected
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [
