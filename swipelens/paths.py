prepare_training_features: write the feature table once

Symptom: The job stored its finished feature table, then read and encoded every column again to export it.
Evidence: On 1,000,000 transactions that copy was the second largest stage, 24 of 150 CPU seconds.
Fix: The export renames the job's own stored table to a new Parquet path on the same file system. CSV, other storage and an existing export still get a copy, and each stage keeps its own time and failures.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1366 -> 1002 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.65 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 5943 -> 3692 s, shuffle 25.98 -> 25.99 GB, spill 0.00 -> 0.00 GB, read 42.89 -> 29.29 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1198 -> 893 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.63 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 372 -> 372 MB.

@@ -1,5 +1,6 @@
 """Path questions answered by the Hadoop file system, so they work on HDFS and object stores."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +39,19 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location, written)) < len(file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a folder an unused path on its own file system, and say whether that was possible."""
+    file_system, old = hadoop_path(spark, source)
+    target_system, new = hadoop_path(spark, target)
+    if not file_system.getUri().equals(target_system.getUri()) or file_system.exists(new):
+        return False
+    try:
+        return file_system.mkdirs(new.getParent()) and file_system.rename(old, new)
+    except Py4JJavaError:
+        # One file system may span mounts or encryption zones, between which it cannot rename.
+        return False
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that is the source, holds it or lies inside it."""
     read, written = (qualified(spark, path).rstrip("/") + "/" for path in (source, output))

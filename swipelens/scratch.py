@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from swipelens.paths import hadoop_path
+from swipelens.paths import hadoop_path, rename
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,6 +71,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             file_system.delete(location, True)
 
 
+def move_table(table: DataFrame, path: str) -> bool:
+    """Keep a table of the current ``temporary_tables`` block for good, under an unused ``path``.
+
+    Says whether that was possible. If so, its rows must be read from ``path`` from now on.
+    """
+    tables = _scope.get() or {}
+    if table not in tables or not rename(table.sparkSession, tables[table], path):
+        return False
+    del tables[table]
+    return True
+
+
 def _in_scope(table: DataFrame, path: str, scope: dict[DataFrame, str] | None) -> DataFrame:
     if scope is not None:
         scope[table] = path

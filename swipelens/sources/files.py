@@ -15,7 +15,7 @@ from swipelens.functions.numbers import finite, parse_double, parse_whole
 from swipelens.functions.times import from_epoch_micros, parse_clock_time
 from swipelens.operators.selection import small_frame
 from swipelens.paths import exists, holds_other_files
-from swipelens.scratch import materialize, measured, temporary_tables
+from swipelens.scratch import materialize, measured, move_table, temporary_tables
 from swipelens.session import tuned
 from swipelens.sources.tables import FIELD_NAMES, LABEL, ROW_ID, TRANSACTION_TYPES
 from swipelens.sources.text_files import CSV_OPTIONS, read_csv, read_json_records
@@ -103,11 +103,16 @@ def with_absent_columns(transactions: DataFrame) -> DataFrame:
     )
 
 
-def export(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def export(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), disposable: bool = False
+) -> DataFrame:
     """Write CSV if the path ends in ``.csv`` and Parquet otherwise, replacing an earlier export.
 
     An earlier export is left alone until all new rows have been computed and stored. In CSV,
     arrays and structs are written as JSON. Returns the exported rows as read back.
+
+    A ``disposable`` frame is a stored working table that nobody reads afterwards. Where possible,
+    its files become the export instead of being written again.
     """
     file_format, options = ("csv", CSV_OPTIONS) if extension(path) == "csv" else ("parquet", {})
     if file_format == "csv":
@@ -116,9 +121,13 @@ def export(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
         )
         frame = frame.withColumns({name: F.to_json(f"`{name}`") for name in nested})
     spark = frame.sparkSession
-    with temporary_tables(spark):
-        writer = _replacing(materialize(frame) if exists(spark, f"{path}/*") else frame, path)
-        writer.options(**options).save(path, file_format, partitionBy=[*partition_by])
+    is_ready = disposable and file_format == "parquet" and not partition_by
+    moved = is_ready and move_table(frame, path)
+    if not moved:
+        store_first = not is_ready and exists(spark, f"{path}/*")
+        with temporary_tables(spark):
+            writer = _replacing(materialize(frame) if store_first else frame, path)
+            writer.options(**options).save(path, file_format, partitionBy=[*partition_by])
     reader = spark.read.schema(frame.schema).options(**options, multiLine=True)
     return reader.format(file_format).load(path)
 

@@ -2,6 +2,7 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from swipelens.learning.classifiers import RandomForest
 from swipelens.learning.training import HISTORY_CONTEST, serving_model_for, train
@@ -40,6 +41,23 @@ def cluster_sized(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The column names of each table that Spark writes during the test."""
+    tables = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            tables.append(writer._df.columns)
+            write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return tables
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from swipelens.definitions import sql_definition
 from swipelens.plans.deliveries import prepare_delivered_files, prepare_delivery
-from swipelens.plans.preparation import PERSONAL_COLUMNS, file_job, prepare, run_custom_stages
+from swipelens.plans.preparation import (
+    PERSONAL_COLUMNS,
+    file_job,
+    preparation_job,
+    prepare,
+    run_custom_stages,
+)
 from swipelens.plans.splits import export_with_splits
 from swipelens.plans.stages import Stage, StageFailed, report_table
 from swipelens.quality.cleaning import clean
 from swipelens.quality.validation import InvalidInput
+from swipelens.scratch import materialize, temporary_tables
 from swipelens.session import BROADCAST_BYTES, MIN_SLICE_ROWS, settings
 from swipelens.sources.files import read_json
 from swipelens.sources.tables import read_table, read_transactions
@@ -92,6 +99,39 @@ def test_a_stage_owns_its_failure_and_the_earlier_export_survives(spark, tmp_pat
     assert earlier.count() == 2
 
 
+def test_the_feature_table_is_copied_only_over_an_earlier_export(spark, tmp_path, written):
+    gaps = [dict.fromkeys(names) for names in (["cc_num", "trans_num"], ["merchant", "amt"])]
+    rows = payments({"amt": 5.0}, {}, {"row_id": 1}, *gaps)
+    source = write_rows(tmp_path / "in.parquet", "card_transactions", rows * 2)
+    exports = []
+    for writes in (1, 2):
+        written.clear()
+        result = prepare(spark, source, str(tmp_path / "new" / "out"), aggregations=True)
+        assert sum("composite_risk_score" in columns for columns in written) == writes
+        assert [report.row_count for report in result.reports] == [10, 10, 5, 5, 5]
+        exports.append(rows_of(result.rows))
+    assert_same_rows(*exports)
+
+
+def test_a_failing_feature_is_not_blamed_on_the_export(spark, tmp_path, monkeypatch):
+    def fragile(rows, *_, **__):
+        return rows.withColumn("x", F.col("city").cast("int"))
+
+    monkeypatch.setattr("swipelens.plans.preparation.add_features", fragile)
+    source = write_rows(tmp_path / "in.parquet", "card_transactions", payments({}, {}))
+    with pytest.raises(StageFailed, match="Stage feature_engineering failed"):
+        file_job(spark, source, str(tmp_path / "out")).without("cleaning").run()
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_job_leaves_its_callers_working_table_in_place(spark, tmp_path):
+    with temporary_tables(spark):
+        table = materialize(frame_of(spark, "card_transactions", payments({}, {})))
+        job = preparation_job(lambda: table, str(tmp_path / "out"))
+        exported = job.without("cleaning").without("feature_engineering").run().rows
+        assert_same_rows(rows_of(exported), rows_of(table))
+
+
 def test_csv_files_and_json_arrays_in_any_layout_are_prepared_alike(spark, tmp_path):
     streets = ['1 "Long"\nWay', "2\n\nWay", *["Row"] * 4]
     changes = ({"amt": 10.0 + n, "street": street} for n, street in enumerate(streets))

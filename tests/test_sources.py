@@ -45,6 +45,38 @@ def test_a_failing_export_leaves_the_earlier_one(spark, tmp_path):
     assert earlier.count() == 3
 
 
+@pytest.mark.parametrize("rows", [0, 3])
+@pytest.mark.parametrize(("name", "writes"), [("out", 1), ("out.csv", 2)])
+def test_a_disposable_table_becomes_a_parquet_export(spark, tmp_path, written, name, writes, rows):
+    with temporary_tables(spark):
+        exported = export(materialize(spark.range(rows)), str(tmp_path / name), disposable=True)
+    assert (exported.count(), len(written)) == (rows, writes)
+
+
+@pytest.mark.parametrize("work", ["file://{folder}/work", "viewfs://{mounts}/work"])
+def test_a_disposable_table_is_copied_to_other_storage(spark, tmp_path, monkeypatch, written, work):
+    mounts = tmp_path.name.replace("_", "-")
+    for name in ("work", "exports"):
+        (tmp_path / name).mkdir()
+        link = f"fs.viewfs.mounttable.{mounts}.link./{name}"
+        spark._jsc.hadoopConfiguration().set(link, (tmp_path / name).as_uri())
+    folder = work.format(folder=tmp_path, mounts=mounts)
+    monkeypatch.setattr("swipelens.scratch.shared_folder", lambda _: folder)
+    with temporary_tables(spark):
+        table = materialize(spark.range(3))
+        exported = export(table, f"viewfs://{mounts}/exports/out", disposable=True)
+    assert (exported.count(), len(written)) == (3, 2)
+
+
+def test_a_disposable_table_never_replaces_other_files(spark, tmp_path):
+    notes = tmp_path / "notes"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with temporary_tables(spark), pytest.raises(FileExistsError):
+            export(materialize(spark.range(1)), str(path), disposable=True)
+    assert list(tmp_path.iterdir()) == [notes] and notes.read_text() == "keep me"
+
+
 def test_json_members_are_found_by_exact_name(spark, tmp_path):
     record = {"row_id": 2**63 - 1, "AMT": 5, "first": "", "zip": "007", "lat": 0.1, "job": None}
     (tmp_path / "a.json").write_text(json.dumps([record] * 2))
