@@ -13,6 +13,7 @@ from swipelens.features.location import geo_features
 from swipelens.features.velocity import add_velocity, card_velocity_features
 from swipelens.learning.scaling import STANDARD, Scaler
 from swipelens.operators.statistics import table_statistics
+from swipelens.session import BROADCAST_BYTES, settings
 from tests.support import by_key, frame_of, payments, physical_plan
 
 
@@ -60,6 +61,23 @@ def test_trailing_periods_include_their_start_but_not_the_same_instant(spark):
     assert [row.is_rapid_transaction for row in found] == [0, 1, 0, 1, 0]
 
 
+@pytest.mark.parametrize("row_count", [0, 30, 1000])
+def test_velocity_does_not_depend_on_the_stated_row_count(spark, cluster_sized, row_count):
+    times = [None, *(datetime(2024, 1, 1) + timedelta(minutes=25 * n) for n in range(9))]
+    cards = ("busy", "busy", None)
+    changes = ({"trans_date_trans_time": time, "cc_num": card} for time in times for card in cards)
+    rows = frame_of(spark, "card_transactions", payments(*changes))
+    assert by_key(add_velocity(rows, row_count), "row_id") == by_key(add_velocity(rows), "row_id")
+
+
+def test_card_statistics_are_broadcast_only_within_the_limit(spark):
+    rows = frame_of(spark, "card_transactions", payments({}, {"cc_num": "other"}, {"cc_num": None}))
+    add_statistics = CARD.fit(rows)
+    for limit, join in ((100, "SortMergeJoin"), (1000, "BroadcastHashJoin")):
+        with settings(spark, {BROADCAST_BYTES: limit}):
+            assert join in physical_plan(add_statistics(rows))
+
+
 def test_statistics_can_come_from_a_separate_history(spark):
     history = payments({"amt": 10.0}, {"amt": 30.0}, {"cc_num": "other", "amt": 99.0})
     arrivals = payments({"cc_num": "other"}, {"cc_num": "never seen"})

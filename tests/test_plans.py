@@ -14,6 +14,7 @@ from swipelens.plans.preparation import (
     file_job,
     preparation_job,
     prepare,
+    prepare_training_features,
     run_custom_stages,
 )
 from swipelens.plans.splits import export_with_splits
@@ -113,6 +114,27 @@ def test_the_feature_table_is_copied_only_over_an_earlier_export(spark, tmp_path
     assert_same_rows(*exports)
 
 
+def test_known_counts_and_sizes_are_not_scanned_for(spark, awkward_dir, monkeypatch):
+    frame_type, counted = type(spark.range(0)), []
+    count = frame_type.count
+    monkeypatch.setattr(frame_type, "count", lambda frame: counted.append(frame) or count(frame))
+    monkeypatch.setattr("swipelens.operators.lookup.total_bytes", lambda _: pytest.fail("scanned"))
+    with settings(spark, {MIN_SLICE_ROWS: 4}):
+        exported = prepare_training_features(spark, awkward_dir)
+    assert len(counted) == 1
+    assert_matches_sql(exported, sql_definition("prepare_training_features"), awkward_dir)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_cleaning_counts_rows_that_no_stage_has_counted(spark, tmp_path, copies):
+    rows = frame_of(spark, "card_transactions", payments({}, {"trans_num": None}) * copies)
+    job = preparation_job(lambda: rows, str(tmp_path)).without("validation")
+    job = job.without("feature_engineering").without("export")
+    for result in (job.run(), job.without("ingestion").run(rows)):
+        assert result.reports[-1].row_count == copies
+        assert f"'duplicates_removed': {copies}," in result.reports[-1].message
+
+
 def test_a_failing_feature_is_not_blamed_on_the_export(spark, tmp_path, monkeypatch):
     def fragile(rows, *_, **__):
         return rows.withColumn("x", F.col("city").cast("int"))
