ingest_json_records: read JSON arrays twice, not three times

Symptom: Every file was scanned to its end only to learn whether it starts with an array, before being verified and then parsed.
Evidence: On 1,000,000 records that scan read 607 MB and 1,000,105 rows, and the verification ran as four jobs in turn.
Fix: If the largest file is an array, the read that verifies arrays also tells each file's layout, in one job. Otherwise the scan in pieces stays, so no file larger than the largest array is held whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 632 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 20.04 -> 13.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 138 -> 34 MB; at 6 GB of input CPU 2995 -> 2745 s, shuffle 16.43 -> 16.43 GB, spill 0.00 -> 0.00 GB, read 120.52 -> 84.07 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 138 -> 34 MB; with hot keys, at 1 GB of input CPU 669 -> 606 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 20.05 -> 13.97 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 138 -> 34 MB.

@@ -1,7 +1,9 @@
 """Reading CSV and JSON files without being told their layout. Malformed files fail the read."""
 
 import re
+import string
 from functools import reduce
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-_FILE = "_metadata.file_path"
+Layouts = list[tuple[tuple, list[str]]]
+
+_FILE, _BLOCK_START = "_metadata.file_path", "_metadata.file_block_start"
 # JSON never holds this character unescaped, so a file is one line and is parsed from memory. With
 # ``multiLine``, Spark would go back to the file for the digits of every number it reads as text.
 _AS_ONE_LINE = {"multiLine": False, "lineSep": "\x1e"}
@@ -50,39 +54,91 @@ def read_json_records(
 
     An array is parsed whole by one task, so very large deliveries should come as lines.
     """
-    opening = _first(F.col("value").rlike(r"\A\uFEFF?\s*\["))
     parts = []
-    for (is_array,), files in _files_by_layout(spark.read.text(path, lineSep="{"), opening):
+    for (is_array,), files in _json_layouts(spark, path):
         strict = {"mode": "FAILFAST", "primitivesAsString": True} | options
         if is_array:
-            _require_one_array(spark, files)
             strict |= _AS_ONE_LINE
         parts.append(spark.read.options(**strict).json(files, schema))
     return _combined(spark, parts) if parts or not schema else spark.createDataFrame([], schema)
 
 
+def _json_layouts(spark: SparkSession, path: str) -> Layouts:
+    """The files that hold a complete array, and those that hold lines.
+
+    Arrays are read whole to be checked. If the largest file is one, that read can take all files
+    and tell their layout too. Otherwise a scan in pieces first sets apart the files of lines,
+    which may not fit in memory.
+    """
+    if _largest_is_array(spark, path):
+        return _require_one_array(spark, [path])
+    layouts = _files_by_layout(spark.read.text(path, lineSep="{"), _first(_opens_array()))
+    for (is_array,), files in layouts:
+        if is_array:
+            _require_one_array(spark, files)
+    return layouts
+
+
+def _largest_is_array(spark: SparkSession, path: str) -> bool:
+    """Told from the listing and the start of one file.
+
+    Files with different suffixes may be compressed differently, so their sizes prove nothing.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    sizes = dict(listing.select(_FILE, "_metadata.file_size").collect())
+    if len({PurePosixPath(file).suffix for file in sizes}) != 1:
+        return False
+    pieces = spark.read.text(_exactly(max(sizes, key=sizes.get)), lineSep="{")
+    # A single task stops at the first piece; tasks for later blocks would each read to their end.
+    start = pieces.where(F.col(_BLOCK_START) == 0).coalesce(1).limit(1)
+    return any(is_array for (is_array,), _ in _files_by_layout(start, _first(_opens_array())))
+
+
+def _content() -> Column:
+    return F.ltrim("value", F.lit("\ufeff"))
+
+
+def _opens_array() -> Column:
+    return F.ltrim(_content(), F.lit(string.whitespace)).startswith("[")
+
+
 def _first(value: Column) -> Column:
     return F.min_by(value, "position")
 
 
-def _files_by_layout(pieces: DataFrame, *traits: Column) -> list[tuple[tuple, list[str]]]:
+def _files_by_layout(pieces: DataFrame, *traits: Column) -> Layouts:
     """The files that agree in some aggregates of their text: one name each, as in any listing."""
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    position = F.struct(_BLOCK_START, F.monotonically_increasing_id())
     placed = pieces.select("value", F.col(_FILE).alias("file"), position.alias("position"))
+    return _grouped(placed.groupBy("file").agg(*traits).collect())
+
+
+def _require_one_array(spark: SparkSession, files: list[str]) -> Layouts:
+    """The files by whether they open an array. Those that do must hold just that one, complete.
+
+    Spark's reader would ignore whatever follows the first array.
+    """
+    texts = spark.read.text(files, wholetext=True).select(
+        "value", F.col(_FILE).alias("file"), _opens_array().alias("is_array")
+    )
+    array = F.when(F.col("is_array"), _content())
+    parsed = with_json_array(texts, "records", array, "any_member string")
+    found = parsed.select("file", "is_array", F.isnotnull("records").alias("sound")).collect()
+    if unsound := [row.file for row in found if row.is_array and not row.sound]:
+        raise ValueError(f"Cannot load {unsound[0]}: it is not one complete array of records")
+    return _grouped([(row.file, row.is_array) for row in found])
+
+
+def _grouped(files_with_traits: list[tuple]) -> Layouts:
     layouts: dict[tuple, list[str]] = {}
-    for file, *layout in sorted(placed.groupBy("file").agg(*traits).collect()):
-        exactly_this = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
-        layouts.setdefault(tuple(layout), []).append(exactly_this)
+    for file, *layout in sorted(files_with_traits):
+        layouts.setdefault(tuple(layout), []).append(_exactly(file))
     return list(layouts.items())
 
 
-def _require_one_array(spark: SparkSession, files: list[str]) -> None:
-    """Spark's reader would ignore whatever follows the first array."""
-    texts = spark.read.text(files, wholetext=True).select("value", F.col(_FILE).alias("file"))
-    content = F.ltrim("value", F.lit("\ufeff"))
-    parsed = with_json_array(texts, "records", content, "any_member string")
-    if unsound := parsed.where(F.isnull("records")).select("file").first():
-        raise ValueError(f"Cannot load {unsound.file}: it is not one complete array of records")
+def _exactly(file: str) -> str:
+    """The path pattern that matches only the file with this URI."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
 
 
 def _combined(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:

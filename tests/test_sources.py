@@ -1,5 +1,6 @@
 """Loading, exporting and the stored table layouts."""
 
+import gzip
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -87,20 +88,91 @@ def test_json_members_are_found_by_exact_name(spark, tmp_path):
         ingest_json(spark, str(tmp_path / "absent.json"))
 
 
-def test_a_json_array_is_not_read_again_for_each_of_its_numbers(spark, tmp_path):
-    def bytes_read():
-        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-        return sum(entry.getBytesRead() for entry in statistics)
+def bytes_read(spark):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(entry.getBytesRead() for entry in statistics)
+
 
+def test_a_json_array_is_not_read_again_for_each_of_its_numbers(spark, tmp_path):
     records = ",\r\n".join(f'{{"row_id": {n},\n"zip": 1.10}}' for n in range(3000))
     path = str(tmp_path / "records.json")
     table_of(spark, [{"value": f"[{records}]"}]).write.text(path)
-    before = bytes_read()
+    before = bytes_read(spark)
     loaded = ingest_json(spark, path)
-    assert bytes_read() - before < 10 * len(records)
+    assert bytes_read(spark) - before < 10 * len(records)
     assert dict(loaded.select("row_id", "zip").collect()) == dict.fromkeys(range(3000), "1.10")
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_json_arrays_are_read_once_to_be_checked_and_once_to_be_loaded(spark, tmp_path, files):
+    text = json.dumps([{"row_id": number, "job": "x" * 100} for number in range(5000)])
+    for number in range(files):
+        (tmp_path / f"{number}.json").write_text(text)
+    before = bytes_read(spark)
+    loaded = ingest_json(spark, str(tmp_path))
+    assert bytes_read(spark) - before < 2.5 * files * len(text)
+    assert loaded.count() == 5000 * files
+
+
+def test_only_the_start_of_the_largest_json_file_is_probed(spark, tmp_path):
+    text = "\n".join(json.dumps({"row_id": number, "job": "x" * 1000}) for number in range(5000))
+    (tmp_path / "lines.json").write_text(text)
+    before = bytes_read(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": len(text) // 4}):
+        loaded = ingest_json(spark, str(tmp_path))
+    assert bytes_read(spark) - before < 2.5 * len(text)
+    assert loaded.count() == 5000
+
+
+@pytest.mark.parametrize("largest", ["a [1]%.json", "lines.json"])
+def test_mixed_json_layouts_load_alike_whichever_file_is_largest(spark, tmp_path, largest):
+    records = [{"row_id": 1, "job": "}\n{["}, {"row_id": 1, "job": ""}, {"row_id": None}, {}]
+    texts = {
+        "a [1]%.json": "\ufeff \r\n" + json.dumps(records, indent=0),
+        "lines.json": "\r\n".join(map(json.dumps, records)),
+        "no records.json": "[]",
+        "blank.json": " \n",
+        "empty.json": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text + " " * 1000 * (name == largest), encoding="utf-8")
+    expected = [{"row_id": None, "job": None} | record for record in records * 2]
+    assert_same_rows(rows_of(ingest_json(spark, str(tmp_path)).select("row_id", "job")), expected)
+
+
+# Arrays that are made up and deliberately malformed for the test.
+@pytest.mark.parametrize("broken", ['[{"amt": 1}', '[{"amt": 1}] [{"amt": 2}]', "[] junk"])
+@pytest.mark.parametrize("largest", ['[{"amt": 1}]', '{"amt": 1}'])
+def test_a_malformed_array_among_other_files_is_named(spark, tmp_path, largest, broken):
+    (tmp_path / "largest.json").write_text(largest + " " * 100)
+    (tmp_path / "broken.json").write_text(broken)
+    with pytest.raises(ValueError, match="broken.json: it is not one complete array"):
+        ingest_json(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("name", "pack"), [("b.json", bytes), ("b.json.gz", gzip.compress)])
+def test_json_lines_larger_than_every_array_are_not_read_whole(
+    spark, tmp_path, monkeypatch, name, pack
+):
+    def recording(reader, paths, wholetext=False, **options):
+        texts = read_text(reader, paths, wholetext, **options)
+        if wholetext:
+            read_whole.update(Path(file).name for file in texts.inputFiles())
+        return texts
+
+    read_text, read_whole = type(spark.read).text, set()
+    monkeypatch.setattr(type(spark.read), "text", recording)
+    (tmp_path / "a.json").write_text(json.dumps([{"row_id": 1}] * 50))
+    (tmp_path / name).write_bytes(pack(b'{"job": "{[{[{["}\n' * 500))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        assert ingest_json(spark, str(tmp_path)).count() == 550
+    assert read_whole == {"a.json"}
+
+
+def test_a_folder_without_json_files_loads_as_an_empty_table(spark, tmp_path):
+    assert ingest_json(spark, str(tmp_path)).isEmpty()
+
+
 def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
     exported = export(table_of(spark, [{"names": ["a", "b"]}]), str(tmp_path / "out.csv"))
     assert exported.first().names == '["a","b"]'
