@@ -34,6 +34,27 @@ def test_cleaning_reports_what_it_did_and_carries_other_columns(spark):
     assert cleaning.rows.columns == [*rows.columns, "odd.name"]
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_cleaning_writes_whole_rows_once(spark, written, copies):
+    gaps = dict.fromkeys(["trans_num", "cc_num", "amt", "category"])
+    flawed = [{"amt": -10.0}, {"row_id": 0, "amt": 30.0, "category": " "}, gaps]
+    rows = payments(*flawed, {"lat": 95.0, "amt": 20.0}) * copies
+    cleaned, changes = clean(frame_of(spark, "card_transactions", rows)).store()
+    assert sum("street" in columns for columns in written) == 1
+
+    found = min(copies, 1)
+    expected = [(0, 10.0, "GROCERY_POS"), (0, 30.0, ""), (2, 20.0, "GROCERY_POS")]
+    assert sorted(cleaned.select("row_id", "amt", "category").collect()) == expected * found
+    assert changes == {
+        "duplicates_removed": 4 * found,
+        "bad_coordinates_removed": found,
+        "rows_filled": found,
+        "negative_amounts_fixed": found,
+        "amounts_capped": 0,
+        "rows_kept": 3 * found,
+    }
+
+
 def test_the_cleaning_report_accounts_for_every_row(spark, awkward_dir):
     report = cleaning_report(spark, awkward_dir).first()
     removed = report.duplicates_removed + report.bad_coordinates_removed
